@@ -1,0 +1,22 @@
+"""Lookup joins with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A broadcast lookup this size fits comfortably in every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialise a small derived table and broadcast it only if its row count is
+    within ``max_rows``; otherwise it joins by shuffle."""
+    df = df.cache()
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    return big.join(bounded_broadcast(small, max_rows), on=on, how=how)
