@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep truth, scores and features current."""
