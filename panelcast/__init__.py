@@ -6,6 +6,17 @@ chain them (``plans``) and Structured Streaming jobs that keep their results cur
 (``streaming``).
 """
 
-from panelcast.spec import PanelSpec, DEFAULT_SPEC
+import sys
+
+from panelcast.spec import DEFAULT_SPEC, PanelSpec
+
+# Python functions that run on executors (Pandas UDFs) are shipped by value, so the
+# executors need not have this package installed.
+try:
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
 
 __all__ = ["PanelSpec", "DEFAULT_SPEC"]

@@ -122,3 +122,9 @@ def feature_tables(spark: SparkSession, data_dir: str, expanding: str = "causal"
     """Build and write both feature tables; return their rows without raw features."""
     tables = build_feature_tables(spark, data_dir, expanding=expanding)
     return tables.read_stacked(spark).select(*OUTPUT_COLUMNS)
+
+
+def feature_tables_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature tables whose category and code means are the single running mean taken
+    down the label-sorted table, as the original feature job computed them."""
+    return feature_tables(spark, data_dir, expanding="global")

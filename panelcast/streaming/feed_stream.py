@@ -20,7 +20,7 @@ FEED_SCHEMA = ("seq bigint, id string, ts_index bigint, y_target double, weight
                "published_at timestamp")
 
 
-def table_stream(spark: SparkSession, folder: str, schema: str, pattern: str, files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, schema, pattern: str, files_per_trigger: int = 1) -> DataFrame:
     """Parquet files of ``folder`` whose names match ``pattern``, read as a stream, a
     few files per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
