@@ -28,14 +28,16 @@ class InputStats:
     position: int
     input: str          # reported name
     column: str         # column holding the values (unique per position)
-    median: float
-    q25: float
-    q75: float
-    min_value: float
-    max_value: float
+    median: float | None
+    q25: float | None
+    q75: float | None
+    min_value: float | None
+    max_value: float | None
 
     @property
     def scale(self) -> float:
+        if self.q25 is None or self.q75 is None:
+            return 1.0
         s = self.q75 - self.q25
         return 1.0 if s == 0 else s
 
@@ -52,7 +54,8 @@ class PreprocessState:
 def fit_preprocess(train: DataFrame, columns: list[str], names: list[str] | None = None,
                    exact: bool = True, accuracy: int = 10_000) -> PreprocessState:
     """Exact (linearly interpolated) or approximate quartiles, min and max of each input
-    over ``train``, in one aggregate. An input with no value at all is an error."""
+    over ``train``, in one aggregate. An input with no train value keeps NULL statistics
+    and is scaled to 0 everywhere, so it does not enter the model."""
     names = names or columns
     aggs = []
     for i, c in enumerate(columns):
@@ -63,23 +66,25 @@ def fit_preprocess(train: DataFrame, columns: list[str], names: list[str] | None
     row = train.agg(*aggs).collect()[0]
     out = []
     for i, (c, n) in enumerate(zip(columns, names)):
-        q = row[f"_q{i}"]
-        if q is None or q[1] is None:
-            raise ValueError(f"input {n!r} has no value in the train table")
-        out.append(InputStats(i + 1, n, c, float(q[1]), float(q[0]), float(q[2]),
-                              float(row[f"_lo{i}"]), float(row[f"_hi{i}"])))
+        q = row[f"_q{i}"] or [None, None, None]
+        num = lambda v: None if v is None else float(v)
+        out.append(InputStats(i + 1, n, c, num(q[1]), num(q[0]), num(q[2]), num(row[f"_lo{i}"]), num(row[f"_hi{i}"])))
     return PreprocessState(out)
 
 
 def imputed(s: InputStats) -> Column:
-    return F.coalesce(F.col(s.column).cast("double"), F.lit(s.median))
+    return F.coalesce(F.col(s.column).cast("double"), F.lit(s.median).cast("double"))
 
 
 def clipped(s: InputStats) -> Column:
+    if s.min_value is None or s.max_value is None:
+        return imputed(s)
     return clamp(imputed(s), F.lit(s.min_value), F.lit(s.max_value))
 
 
 def scaled(s: InputStats, clip: bool = True) -> Column:
+    if s.median is None:
+        return F.lit(0.0)
     base = clipped(s) if clip else imputed(s)
     return (base - F.lit(s.median)) / F.lit(s.scale)
 
@@ -95,8 +100,10 @@ def clip_counts(df: DataFrame, state: PreprocessState) -> DataFrame:
     aggs = []
     for s in state.inputs:
         v = imputed(s)
-        aggs += [F.count_if(v < F.lit(s.min_value)).alias(f"_b{s.position}"),
-                 F.count_if(v > F.lit(s.max_value)).alias(f"_a{s.position}")]
+        lo = F.lit(s.min_value).cast("double")
+        hi = F.lit(s.max_value).cast("double")
+        aggs += [F.count_if(F.coalesce(v < lo, F.lit(False))).alias(f"_b{s.position}"),
+                 F.count_if(F.coalesce(v > hi, F.lit(False))).alias(f"_a{s.position}")]
     row = df.agg(*aggs)
     return row.select(F.inline(F.array(*[
         F.struct(F.lit(s.position).alias("position"), F.lit(s.input).alias("input"),

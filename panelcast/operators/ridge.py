@@ -60,7 +60,8 @@ def solve_ridge(gram_rows, p: int, alpha: float) -> np.ndarray:
         g[r["j"], r["i"]] = r["value"]
     a = g[:p + 1, :p + 1].copy()
     rhs = g[:p + 1, p + 1]
-    if a[0, 0] == 0:
+    if a[0, 0] <= 0:
+        # No positive weight: nothing to fit.
         return np.zeros(p + 1)
     a[np.arange(1, p + 1), np.arange(1, p + 1)] += alpha
     try:

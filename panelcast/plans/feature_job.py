@@ -71,6 +71,7 @@ class FeatureTables:
     """Paths of a written pair of feature tables."""
     root: str
     flag: str = DEFAULT_SPEC.flag
+    schema: object = None
 
     @property
     def train_path(self) -> str:
@@ -88,7 +89,7 @@ class FeatureTables:
             return spark.createDataFrame([], schema)
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        schema = spark.read.parquet(self.root).drop(self.flag).schema
+        schema = self.schema or spark.read.parquet(self.root).drop(self.flag).schema
         return self._read(spark, self.train_path, schema), self._read(spark, self.test_path, schema)
 
     def read_stacked(self, spark: SparkSession) -> DataFrame:
@@ -100,7 +101,7 @@ def write_feature_tables(features: DataFrame, out_dir: str, spec: PanelSpec = DE
     """Write the clean train rows and all test rows as two tables with one schema,
     replacing earlier output, in a single pass partitioned by the flag."""
     write_table(clean_features(features, spec), out_dir, partition_by=[spec.flag])
-    return FeatureTables(out_dir, spec.flag)
+    return FeatureTables(out_dir, spec.flag, features.drop(spec.flag).schema)
 
 
 def build_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,

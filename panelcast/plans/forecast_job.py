@@ -49,8 +49,8 @@ class Forecaster:
     encodings: dict[str, DataFrame]
     state: PreprocessState
     model: RidgeModel
-    y_min: float
-    y_max: float
+    y_min: float | None
+    y_max: float | None
     names: list[str]
     columns: list[str]
 
@@ -69,7 +69,9 @@ class Forecaster:
 
     def predict(self, df: DataFrame, id_col: str = "id") -> DataFrame:
         x = self.scaled(df, keep=[id_col])
-        pred = clamp(self.model.predict(self.x_columns), F.lit(self.y_min), F.lit(self.y_max))
+        pred = self.model.predict(self.x_columns)
+        if self.y_min is not None and self.y_max is not None:
+            pred = clamp(pred, F.lit(self.y_min), F.lit(self.y_max))
         return x.select(id_col, pred.alias("prediction"))
 
     def save(self, path: str) -> None:
@@ -99,7 +101,7 @@ def fit_forecaster(train: DataFrame, alpha: float = ALPHA, exact: bool = True,
     """Fit on the clean train feature table; returns the model and its Gram matrix."""
     enc = {key: bounded_broadcast(target_mean_table(train, key, spec)) for key, _ in ENCODED}
     names, cols = model_inputs(train.columns)
-    stub = Forecaster(enc, PreprocessState(), RidgeModel(0.0, [], []), 0.0, 0.0, names, cols)
+    stub = Forecaster(enc, PreprocessState(), RidgeModel(0.0, [], []), None, None, names, cols)
     encoded = stub.encode(train)
     state = fit_preprocess(encoded, cols, names, exact=exact)
     bounds = train.agg(F.min(spec.target).alias("lo"), F.max(spec.target).alias("hi")).first()
@@ -108,7 +110,9 @@ def fit_forecaster(train: DataFrame, alpha: float = ALPHA, exact: bool = True,
     gram = gram_matrix(x, stub.x_columns, spec.target, spec.weight)
     model = fit_ridge_from_gram(gram, names, alpha)
     lo, hi = bounds["lo"], bounds["hi"]
-    f = Forecaster(enc, state, model, float(lo) if lo is not None else 0.0, float(hi) if hi is not None else 0.0,
+    if lo is None:
+        log.warning("the clean train table is empty; every prediction is 0")
+    f = Forecaster(enc, state, model, None if lo is None else float(lo), None if hi is None else float(hi),
                    names, cols)
     return f, gram
 
@@ -185,9 +189,9 @@ def prediction_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lo, hi = run.forecaster.y_min, run.forecaster.y_max
     p = F.col("prediction")
     return run.predictions().agg(
-        F.lit(lo).alias("y_min"), F.lit(hi).alias("y_max"), F.min(p).alias("pred_min"), F.max(p).alias("pred_max"),
-        F.count(F.lit(1)).alias("n_predictions"), F.count_if(p == F.lit(lo)).alias("n_at_min"),
-        F.count_if(p == F.lit(hi)).alias("n_at_max"))
+        F.lit(lo).cast("double").alias("y_min"), F.lit(hi).cast("double").alias("y_max"), F.min(p).alias("pred_min"), F.max(p).alias("pred_max"),
+        F.count(F.lit(1)).alias("n_predictions"), F.count_if(F.coalesce(p == F.lit(lo), F.lit(False))).alias("n_at_min"),
+        F.count_if(F.coalesce(p == F.lit(hi), F.lit(False))).alias("n_at_max"))
 
 
 def input_clip_counts(spark: SparkSession, data_dir: str) -> DataFrame:

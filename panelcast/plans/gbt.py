@@ -70,7 +70,9 @@ def _per_series(x_cols: list[str], lo: float, hi: float, min_rows: int):
             return pd.DataFrame({"id": pd.Series([], dtype=str), "prediction": pd.Series([], dtype=float)})
         base, stumps = fit_stumps(train[x_cols].to_numpy(float), train["y_target"].to_numpy(float),
                                   train["weight"].to_numpy(float))
-        p = np.clip(predict_stumps(test[x_cols].to_numpy(float), base, stumps), lo, hi)
+        p = predict_stumps(test[x_cols].to_numpy(float), base, stumps)
+        if lo is not None:
+            p = np.clip(p, lo, hi)
         return pd.DataFrame({"id": test["id"].astype(str), "prediction": p})
     return run
 
@@ -89,9 +91,14 @@ def per_group_gbt(spark: SparkSession, data_dir: str, min_rows: int = MIN_ROWS)
     assembler = VectorAssembler(inputCols=x_cols, outputCol="_features")
     gbt = GBTRegressor(featuresCol="_features", labelCol=SPEC.target, weightCol=SPEC.weight,
                        maxIter=GLOBAL_ROUNDS, maxDepth=3, stepSize=LEARNING_RATE, seed=7)
-    global_model = gbt.fit(assembler.transform(tr.where(F.col(SPEC.weight) > 0)))
-    glob = global_model.transform(assembler.transform(te)).select(
-        SPEC.id, clamp(F.col("prediction"), F.lit(f.y_min), F.lit(f.y_max)).alias("_g"))
+    weighted = tr.where(F.col(SPEC.weight) > 0)
+    if weighted.limit(1).count() == 0:
+        # Nothing to learn from: the global fallback is the ridge forecast.
+        glob = f.predict(run.test).select(SPEC.id, F.col("prediction").alias("_g"))
+    else:
+        global_model = gbt.fit(assembler.transform(weighted))
+        glob = global_model.transform(assembler.transform(te)).select(
+            SPEC.id, clamp(F.col("prediction"), F.lit(f.y_min), F.lit(f.y_max)).alias("_g"))
     return (glob.join(local, SPEC.id, "left")
             .select(SPEC.id, F.coalesce(F.col("prediction"), F.col("_g")).alias("prediction"),
                     F.when(F.col("prediction").isNotNull(), "series").otherwise("global").alias("model")))

@@ -58,10 +58,12 @@ def _recursion(params: list[tuple], lo: float, hi: float, spec: PanelSpec):
                 continue
             score = float(r.s_static)
             for name, med, mn, mx, scale, beta in params:
+                if med is None:
+                    continue
                 v = value(hist, name)
-                v = med if v is None else min(max(v, mn), mx)
+                v = med if v is None else (v if mn is None else min(max(v, mn), mx))
                 score += beta * (v - med) / scale
-            p = min(max(score, lo), hi)
+            p = score if lo is None else min(max(score, lo), hi)
             ids.append(r.s_id)
             preds.append(p)
             hist.append(p)
