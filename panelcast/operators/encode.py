@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import null_as_text
-from panelcast.operators.joins import lookup_join
+from panelcast.operators.joins import Lookup, checked_lookup, lookup_join
 from panelcast.operators.running import with_global_position
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
@@ -21,10 +21,11 @@ def target_mean_table(train: DataFrame, col: str, spec: PanelSpec = DEFAULT_SPEC
             .agg(F.avg(spec.target).alias("mean_target"), F.count(F.lit(1)).alias("n_rows")))
 
 
-def apply_target_mean(df: DataFrame, table: DataFrame, col: str, name: str, default: float = 0.0) -> DataFrame:
+def apply_target_mean(df: DataFrame, table: DataFrame | Lookup, col: str, name: str, default: float = 0.0) -> DataFrame:
     """Write the key's train mean to ``name``; unseen and NULL keys get ``default``."""
-    lk = table.select(col, F.col("mean_target").alias("_enc"))
-    out = lookup_join(df.drop(name) if name in df.columns else df, lk, on=[col], how="left")
+    lk = table if isinstance(table, Lookup) else checked_lookup(table)
+    proj = lk.df.select(col, F.col("mean_target").alias("_enc"))
+    out = lk.join(df.drop(name) if name in df.columns else df, [col], "left", df=proj)
     return out.withColumn(name, F.coalesce(F.col("_enc"), F.lit(default))).drop("_enc")
 
 
@@ -56,9 +57,10 @@ def label_vocabulary(frames: list[DataFrame], cols) -> DataFrame:
 def label_encode(df: DataFrame, vocabulary: DataFrame, cols) -> DataFrame:
     """Replace each column by its label in ``vocabulary``."""
     out = df
+    vocab = vocabulary if isinstance(vocabulary, Lookup) else checked_lookup(vocabulary)
     for c in cols:
-        lk = vocabulary.where(F.col("column_name") == c).select(F.col("value").alias("_v"), F.col("label").alias("_l"))
-        out = (lookup_join(out.withColumn("_v", null_as_text(c)), lk, on=["_v"], how="left")
+        lk = vocab.df.where(F.col("column_name") == c).select(F.col("value").alias("_v"), F.col("label").alias("_l"))
+        out = (vocab.join(out.withColumn("_v", null_as_text(c)), ["_v"], "left", df=lk)
                .withColumn(c, F.col("_l")).drop("_v", "_l"))
     return out
 

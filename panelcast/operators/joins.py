@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,33 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise a small derived table and broadcast it only if its row count is
-    within ``max_rows``; otherwise it joins by shuffle."""
+@dataclass
+class Lookup:
+    """A materialised derived table whose row count has been checked once."""
+    df: DataFrame
+    small: bool
+
+    def side(self, df: DataFrame | None = None) -> DataFrame:
+        d = self.df if df is None else df
+        return F.broadcast(d) if self.small else d
+
+    def join(self, big: DataFrame, on, how: str = "left", df: DataFrame | None = None) -> DataFrame:
+        """Join ``big`` with this lookup (or a projection ``df`` of it)."""
+        return big.join(self.side(df), on=on, how=how)
+
+
+def checked_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Lookup:
+    """Materialise a small derived table and decide once whether it may be broadcast."""
     df = df.cache()
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return Lookup(df, df.count() <= max_rows)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The table broadcast if its row count is within ``max_rows``, else as it is."""
+    return checked_lookup(df, max_rows).side()
 
 
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
+def lookup_join(big: DataFrame, small: DataFrame | Lookup, on, how: str = "left",
                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    return big.join(bounded_broadcast(small, max_rows), on=on, how=how)
+    lk = small if isinstance(small, Lookup) else checked_lookup(small, max_rows)
+    return lk.join(big, on, how)

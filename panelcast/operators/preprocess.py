@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from panelcast.functions.columns import clamp
+from panelcast.operators.quantiles import exact_quantiles
 
 STATE_SCHEMA = StructType([
     StructField("position", IntegerType()), StructField("input", StringType()),
@@ -54,20 +55,28 @@ class PreprocessState:
 def fit_preprocess(train: DataFrame, columns: list[str], names: list[str] | None = None,
                    exact: bool = True, accuracy: int = 10_000) -> PreprocessState:
     """Exact (linearly interpolated) or approximate quartiles, min and max of each input
-    over ``train``, in one aggregate. An input with no train value keeps NULL statistics
-    and is scaled to 0 everywhere, so it does not enter the model."""
+    over ``train``. An input with no train value keeps NULL statistics and is scaled
+    to 0 everywhere, so it does not enter the model.
+
+    Exact quartiles of a large table come from a distributed selection (see
+    ``operators.quantiles``), never from one task holding a whole column.
+    """
     names = names or columns
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
-        q = (F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-             else F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy))
-        aggs += [q.alias(f"_q{i}"), F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
-    row = train.agg(*aggs).collect()[0]
+        aggs += [F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
+        if not exact:
+            aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"_q{i}"))
+    row = train.agg(*aggs).first()
+    if exact:
+        qs = exact_quantiles(train, columns, [0.25, 0.5, 0.75], n_rows=row["_rows"])
+    else:
+        qs = {c: (row[f"_q{i}"] or [None, None, None]) for i, c in enumerate(columns)}
+    num = lambda v: None if v is None else float(v)
     out = []
     for i, (c, n) in enumerate(zip(columns, names)):
-        q = row[f"_q{i}"] or [None, None, None]
-        num = lambda v: None if v is None else float(v)
+        q = qs[c]
         out.append(InputStats(i + 1, n, c, num(q[1]), num(q[0]), num(q[2]), num(row[f"_lo{i}"]), num(row[f"_hi{i}"])))
     return PreprocessState(out)
 
@@ -89,10 +98,26 @@ def scaled(s: InputStats, clip: bool = True) -> Column:
     return (base - F.lit(s.median)) / F.lit(s.scale)
 
 
+def _lit(v: float) -> str:
+    return f"{float(v)!r}D"
+
+
+def scaled_sql(s: InputStats, clip: bool = True) -> str:
+    """The scaled input as one SQL expression, so a wide projection is built with a
+    single call rather than one per column function."""
+    if s.median is None:
+        return "0.0D"
+    v = f"coalesce(CAST(`{s.column}` AS DOUBLE), {_lit(s.median)})"
+    if clip and s.min_value is not None and s.max_value is not None:
+        v = f"least(greatest({v}, {_lit(s.min_value)}), {_lit(s.max_value)})"
+    return f"(({v}) - {_lit(s.median)}) / {_lit(s.scale)}"
+
+
 def transform(df: DataFrame, state: PreprocessState, keep: list[str], clip: bool = True,
               prefix: str = "x") -> DataFrame:
     """Impute, clip and scale every input: columns ``x1 … xN`` plus ``keep``."""
-    return df.select(*keep, *[scaled(s, clip).alias(f"{prefix}{s.position}") for s in state.inputs])
+    exprs = [f"`{k}`" for k in keep] + [f"{scaled_sql(s, clip)} AS {prefix}{s.position}" for s in state.inputs]
+    return df.selectExpr(*exprs)
 
 
 def clip_counts(df: DataFrame, state: PreprocessState) -> DataFrame:

@@ -77,11 +77,9 @@ class RidgeModel:
     names: list[str]
 
     def predict(self, x_cols: list[str]) -> Column:
-        terms = [F.lit(self.intercept)] + [F.col(c) * F.lit(float(b)) for c, b in zip(x_cols, self.coefficients)]
-        out = terms[0]
-        for t in terms[1:]:
-            out = out + t
-        return out
+        """b + x.beta as one SQL expression."""
+        terms = [f"{float(self.intercept)!r}D"] + [f"`{c}` * {float(b)!r}D" for c, b in zip(x_cols, self.coefficients)]
+        return F.expr(" + ".join(terms))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(0, "intercept", float(self.intercept))]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import clamp
 from panelcast.operators.encode import apply_target_mean, target_mean_table
 from panelcast.operators.encode import target_mean_lookup as stacked_mean_lookup
-from panelcast.operators.joins import bounded_broadcast
+from panelcast.operators.joins import Lookup, checked_lookup
 from panelcast.operators.preprocess import InputStats, PreprocessState, clip_counts, fit_preprocess, transform
 from panelcast.operators.ridge import RidgeModel, fit_ridge_from_gram, gram_matrix
 from panelcast.plans.feature_job import FeatureTables, build_feature_tables
@@ -46,7 +46,7 @@ def model_inputs(feature_columns: list[str]) -> tuple[list[str], list[str]]:
 
 @dataclass
 class Forecaster:
-    encodings: dict[str, DataFrame]
+    encodings: dict[str, Lookup]
     state: PreprocessState
     model: RidgeModel
     y_min: float | None
@@ -75,11 +75,11 @@ class Forecaster:
         return x.select(id_col, pred.alias("prediction"))
 
     def save(self, path: str) -> None:
-        spark = next(iter(self.encodings.values())).sparkSession
+        spark = next(iter(self.encodings.values())).df.sparkSession
         self.state.to_frame(spark).write.mode("overwrite").parquet(f"{path}/state")
         self.model.to_frame(spark).write.mode("overwrite").parquet(f"{path}/coefficients")
         for key, t in self.encodings.items():
-            t.write.mode("overwrite").parquet(f"{path}/encoding_{key}")
+            t.df.write.mode("overwrite").parquet(f"{path}/encoding_{key}")
         meta = {"y_min": self.y_min, "y_max": self.y_max, "columns": self.columns}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/meta")
 
@@ -92,14 +92,14 @@ class Forecaster:
                                             r["q75"], r["min_value"], r["max_value"]) for r in st])
         co = spark.read.parquet(f"{path}/coefficients").orderBy("position").collect()
         model = RidgeModel(co[0]["coefficient"], [r["coefficient"] for r in co[1:]], [r["input"] for r in co[1:]])
-        enc = {k: bounded_broadcast(spark.read.parquet(f"{path}/encoding_{k}")) for k, _ in ENCODED}
+        enc = {k: checked_lookup(spark.read.parquet(f"{path}/encoding_{k}")) for k, _ in ENCODED}
         return Forecaster(enc, state, model, meta["y_min"], meta["y_max"], [s.input for s in state.inputs], cols)
 
 
 def fit_forecaster(train: DataFrame, alpha: float = ALPHA, exact: bool = True,
                    spec: PanelSpec = DEFAULT_SPEC) -> tuple[Forecaster, DataFrame]:
     """Fit on the clean train feature table; returns the model and its Gram matrix."""
-    enc = {key: bounded_broadcast(target_mean_table(train, key, spec)) for key, _ in ENCODED}
+    enc = {key: checked_lookup(target_mean_table(train, key, spec)) for key, _ in ENCODED}
     names, cols = model_inputs(train.columns)
     stub = Forecaster(enc, PreprocessState(), RidgeModel(0.0, [], []), None, None, names, cols)
     encoded = stub.encode(train)

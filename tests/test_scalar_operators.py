@@ -103,3 +103,16 @@ def test_weighted_rmse(spark):
     assert math.isclose(r["wrmse"], math.sqrt(3)) and r["n_rows"] == 2
     zero = spark.createDataFrame([(1.0, 0.0)], "err double, w double")
     assert zero.agg(*wrmse(F.col("err"), F.col("w"))).first()["wrmse"] is None
+
+
+def test_selected_quantiles_equal_the_aggregate(spark):
+    from panelcast.operators.quantiles import exact_quantiles, exact_quantiles_by_selection
+    rows = [(float(v), None if v % 3 == 0 else float(v * v)) for v in range(1, 40)] + [(5.0, 5.0)] * 4
+    df = spark.createDataFrame(rows, "a double, b double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    sel = exact_quantiles_by_selection(df, ["a", "b"], probs)
+    agg = exact_quantiles(df, ["a", "b"], probs)
+    for c in ("a", "b"):
+        assert all(math.isclose(x, y, abs_tol=1e-12) for x, y in zip(sel[c], agg[c]))
+    none = exact_quantiles_by_selection(df.where("a > 100"), ["a"], [0.5])
+    assert none == {"a": [None]}
