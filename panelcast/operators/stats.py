@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from panelcast.functions.columns import safe_div
 from panelcast.operators.profile import rows_from_struct_list
+from panelcast.operators.quantiles import exact_quantiles
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 
@@ -147,26 +148,33 @@ def lag_one_autocorrelation(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Da
 
 def feature_drift(train: DataFrame, test: DataFrame, features: list[str]) -> DataFrame:
     """Per feature: coverage, mean and exact median in train and test, and the share of
-    test values outside the train range."""
-    def side(df, tag):
-        aggs = []
+    test values outside the train range. Medians use the distributed exact selection
+    for large tables."""
+    spark = train.sparkSession
+
+    def side(df):
+        aggs = [F.count(F.lit(1)).alias("_rows")]
         for i, c in enumerate(features):
             aggs += [F.count(c).alias(f"_n{i}"), F.avg(c).alias(f"_m{i}"),
-                     F.percentile(F.col(c), 0.5).alias(f"_md{i}"),
                      F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-        return df.agg(*aggs).select(*[F.col(x).alias(f"{tag}{x}") for x in
-                                      [f"_{s}{i}" for i in range(len(features)) for s in ("n", "m", "md", "lo", "hi")]])
-    tr = side(train, "tr").withColumn("_k", F.lit(1))
-    bounds = F.broadcast(tr.select("_k", *[c for c in tr.columns if c.startswith("tr_lo") or c.startswith("tr_hi")]))
-    outs = (test.withColumn("_k", F.lit(1)).join(bounds, "_k")
-            .agg(*[F.count_if(F.col(c).isNotNull() & (F.col(f"tr_lo{i}").isNull() | (F.col(c) < F.col(f"tr_lo{i}"))
-                                                      | (F.col(c) > F.col(f"tr_hi{i}")))).alias(f"_o{i}")
-                   for i, c in enumerate(features)]).withColumn("_k", F.lit(1)))
-    te = side(test, "te").withColumn("_k", F.lit(1))
-    row = tr.join(te, "_k").join(outs, "_k")
-    return rows_from_struct_list(row, [
-        F.struct(F.lit(c).alias("feature"), F.col(f"tr_n{i}").alias("train_n"), F.col(f"te_n{i}").alias("test_n"),
-                 F.col(f"tr_m{i}").alias("train_mean"), F.col(f"te_m{i}").alias("test_mean"),
-                 F.col(f"tr_md{i}").alias("train_median"), F.col(f"te_md{i}").alias("test_median"),
-                 F.when(F.col(f"te_n{i}") > 0, F.col(f"_o{i}") / F.col(f"te_n{i}")).alias("out_of_range_share"))
-        for i, c in enumerate(features)])
+        row = df.agg(*aggs).first()
+        med = exact_quantiles(df, features, [0.5], n_rows=row["_rows"])
+        return row, med
+
+    tr, tr_med = side(train)
+    te, te_med = side(test)
+    bounds = []
+    for i, c in enumerate(features):
+        lo, hi = tr[f"_lo{i}"], tr[f"_hi{i}"]
+        v = F.col(c)
+        outside = v.isNotNull() if lo is None else v.isNotNull() & ((v < F.lit(lo)) | (v > F.lit(hi)))
+        bounds.append(F.count_if(outside).alias(f"_o{i}"))
+    outs = test.agg(*bounds).first()
+    rows = []
+    for i, c in enumerate(features):
+        tn = te[f"_n{i}"]
+        rows.append((c, tr[f"_n{i}"], tn, tr[f"_m{i}"], te[f"_m{i}"], tr_med[c][0], te_med[c][0],
+                     (outs[f"_o{i}"] / tn) if tn else None))
+    return spark.createDataFrame(rows, "feature string, train_n bigint, test_n bigint, train_mean double, "
+                                       "test_mean double, train_median double, test_median double, "
+                                       "out_of_range_share double")

@@ -2,9 +2,9 @@
 
 Panel rows, or realised targets from the feed, arrive in micro-batches through
 ``foreachBatch``. Each batch is first recorded idempotently (rows by id, messages by
-sequence number), so replays after a restart change nothing; the feature tables are
-then recomputed from the recorded rows and merged into versioned tables keyed by id:
-rows that changed or appeared replace their old version, rows that left are removed.
+sequence number), so replays after a restart change nothing; then only the series
+the batch touched, and the rows whose expanding means moved, are recomputed and
+merged by id into the feature rows (see ``streaming.incremental``).
 """
 
 from __future__ import annotations
@@ -20,31 +20,12 @@ from panelcast.sources.panel_io import nan_as_null, read_raw
 from panelcast.sources.store import VersionedTable
 from panelcast.spec import DEFAULT_SPEC
 from panelcast.streaming.feed_stream import feed_stream, run_to_end, table_stream
+from panelcast.streaming.incremental import IncrementalFeatures
 from panelcast.streaming.truth_store import TruthStore
 
 SPEC = DEFAULT_SPEC
 
 
-def merge_by_key(table: VersionedTable, new: DataFrame, key: str = "id") -> int:
-    """Make ``table`` equal ``new`` by replacing changed rows and removing departed
-    ones; returns how many rows changed. Unchanged rows are carried over as they are."""
-    spark = new.sparkSession
-    cur = table.read(spark)
-    version = (table.latest(spark) or 0) + 1
-    if cur is None:
-        table.write(new, version)
-        return -1
-    changed = new.exceptAll(cur.select(*new.columns)).cache()
-    n = changed.count()
-    removed = cur.select(key).join(new.select(key), key, "left_anti")
-    drop = changed.select(key).unionByName(removed)
-    merged = cur.join(drop, key, "left_anti").unionByName(changed)
-    if n or removed.limit(1).count():
-        table.write(merged, version)
-    changed.unpersist()
-    return n
-
-
 class RowLog:
     """Every panel row once per id, appended batch by batch."""
 
@@ -64,69 +45,64 @@ class RowLog:
         self.table.write(new, (self.table.latest(spark) or 0) + 1)
 
 
-class FeatureStore:
-    """Train and test feature tables as versioned tables keyed by id."""
-
-    def __init__(self, root: str):
-        self.train = VersionedTable(f"{root}/train")
-        self.test = VersionedTable(f"{root}/test")
-
-    def refresh(self, features: DataFrame) -> None:
-        clean = clean_features(features, SPEC)
-        merge_by_key(self.train, clean.where(F.col(SPEC.flag) == 0).drop(SPEC.flag))
-        merge_by_key(self.test, clean.where(F.col(SPEC.flag) == 1).drop(SPEC.flag))
-
-    def read_stacked(self, spark: SparkSession) -> DataFrame:
-        tr, te = self.train.read(spark), self.test.read(spark)
-        return tr.withColumn(SPEC.flag, F.lit(0)).unionByName(te.withColumn(SPEC.flag, F.lit(1)))
-
-
 def panel_stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature tables kept current while train and test panel rows stream in."""
+    """Feature tables kept current while train and test panel rows stream in.
+
+    Each batch records its new rows (once per id), then recomputes only the series it
+    touched and the rows whose expanding means moved, and merges them by id.
+    """
     root = fresh_dir(spark, "panel-stream")
-    train_schema = read_raw(spark, data_dir, TRAIN_TABLE).schema
-    test_schema = read_raw(spark, data_dir, TEST_TABLE).schema
+    train_schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{TRAIN_TABLE}*.parquet").schema
+    test_schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{TEST_TABLE}*.parquet").schema
     logs = {TRAIN_TABLE: RowLog(f"{root}/log_train", train_schema), TEST_TABLE: RowLog(f"{root}/log_test", test_schema)}
-    store = FeatureStore(f"{root}/features")
+    features = IncrementalFeatures(f"{root}/features")
 
     def handler(name):
         def apply(batch: DataFrame, _batch_id: int) -> None:
+            touched = batch.select(*SPEC.keys).distinct().cache()
             logs[name].append(batch)
             train = nan_as_null(logs[TRAIN_TABLE].read(spark))
             test = nan_as_null(logs[TEST_TABLE].read(spark))
-            store.refresh(stacked_features(train, test, SPEC))
+            features.update(train, test, touched)
+            touched.unpersist()
         return apply
 
     for name, schema in ((TRAIN_TABLE, train_schema), (TEST_TABLE, test_schema)):
         stream = table_stream(spark, data_dir, schema, f"{name}*.parquet")
         run_to_end(stream, handler(name), f"{root}/checkpoint_{name}")
-    return store.read_stacked(spark).select(*OUTPUT_COLUMNS)
+    return features.read_clean(spark).select(*OUTPUT_COLUMNS)
 
 
 def revealed_stacked(train: DataFrame, test: DataFrame, truth: DataFrame) -> DataFrame:
-    """Stacked features in which each test row carries its published truth."""
+    """Stacked features in which each test row carries its published truth (batch form)."""
     t = truth.select(SPEC.id, F.col("y_target").alias(SPEC.target), F.col("weight").alias(SPEC.weight))
     test_t = test.drop(SPEC.target, SPEC.weight).join(t, SPEC.id, "left")
     return stacked_features(train, test_t, SPEC)
 
 
-def _revealed_store(spark: SparkSession, data_dir: str, root: str) -> FeatureStore:
+def _revealed_store(spark: SparkSession, data_dir: str, root: str) -> IncrementalFeatures:
+    from panelcast.operators.panel import distinct_ids
     train, test = load_panels(spark, data_dir)
+    train, test = distinct_ids(train, SPEC), distinct_ids(test, SPEC).drop(SPEC.target, SPEC.weight)
     truth = TruthStore(f"{root}/truth")
-    store = FeatureStore(f"{root}/features")
+    features = IncrementalFeatures(f"{root}/features")
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
+        ids = batch.select(SPEC.id).distinct().cache()
         truth.merge(batch)
-        store.refresh(revealed_stacked(train, test, truth.read(spark)))
+        t = truth.read(spark).select(SPEC.id, F.col("y_target").alias(SPEC.target), F.col("weight").alias(SPEC.weight))
+        touched = test.join(ids, SPEC.id, "left_semi").select(*SPEC.keys).distinct()
+        features.update(train, test.join(t, SPEC.id, "left"), touched)
+        ids.unpersist()
 
     run_to_end(feed_stream(spark, data_dir), apply, f"{root}/checkpoint")
-    return store
+    return features
 
 
 def revealed_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test features recomputed as realised targets are published."""
     root = fresh_dir(spark, "revealed")
-    return _revealed_store(spark, data_dir, root).read_stacked(spark).select(*OUTPUT_COLUMNS)
+    return _revealed_store(spark, data_dir, root).read_clean(spark).select(*OUTPUT_COLUMNS)
 
 
 def live_one_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +110,5 @@ def live_one_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.plans.forecast_job import run_forecast
     run = run_forecast(spark, data_dir)
     root = fresh_dir(spark, "live-forecast")
-    store = _revealed_store(spark, data_dir, root)
-    test = store.test.read(spark)
+    test = _revealed_store(spark, data_dir, root).read_test(spark)
     return run.forecaster.predict(test)

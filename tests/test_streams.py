@@ -63,3 +63,42 @@ def test_daily_counts_stream_counts_each_message_once(spark, sf001):
     got = _rows(daily_counts(log.read(spark)))
     expected = _rows(daily_counts(spark.read.parquet(os.path.join(sf001, "target_feed.parquet"))))
     assert got == expected
+
+
+def _split(src_dir, name, dest, parts):
+    t = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
+    n = t.num_rows
+    for i in range(parts):
+        a, b = round(i * n / parts), round((i + 1) * n / parts)
+        pq.write_table(t.slice(a, b - a), os.path.join(dest, f"{name}_{i:03d}.parquet"))
+
+
+def _rounded(df, cols):
+    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.select(*cols).collect())
+
+
+def test_streamed_panel_features_equal_the_batch_tables(spark, sf001):
+    from panelcast.plans.feature_job import feature_tables
+    from panelcast.streaming.feature_stream import panel_stream_features
+    src = tempfile.mkdtemp(prefix="panel-")
+    for name in ("train_panel", "test_panel"):
+        _split(sf001, name, src, 3)
+    expected = feature_tables(spark, sf001)
+    got = panel_stream_features(spark, src)
+    assert _rounded(got, expected.columns) == _rounded(expected, expected.columns)
+
+
+def test_revealed_features_equal_a_batch_recompute(spark, sf001):
+    import shutil
+    from panelcast.operators.panel import distinct_ids
+    from panelcast.plans.feature_job import OUTPUT_COLUMNS, clean_features, load_panels
+    from panelcast.streaming.feature_stream import revealed_lag_features, revealed_stacked
+    src = tempfile.mkdtemp(prefix="reveal-")
+    for name in ("train_panel", "test_panel"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), src)
+    _split(sf001, "target_feed", src, 3)
+    got = revealed_lag_features(spark, src)
+    train, test = load_panels(spark, sf001)
+    truth = latest_truth(spark.read.parquet(os.path.join(sf001, "target_feed.parquet")))
+    expected = clean_features(revealed_stacked(distinct_ids(train), distinct_ids(test), truth)).select(*OUTPUT_COLUMNS)
+    assert _rounded(got, OUTPUT_COLUMNS) == _rounded(expected, OUTPUT_COLUMNS)
