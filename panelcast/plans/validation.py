@@ -8,6 +8,8 @@ scaled inputs do not depend on the penalty.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -49,15 +51,22 @@ def walk_forward_fold(spark: SparkSession, panel: DataFrame, cutoff: int, span:
 
 
 def walk_forward_cv(spark: SparkSession, data_dir: str, cutoffs=CUTOFFS, span: int = SPAN, gap: int = 0) -> DataFrame:
-    """Walk-forward validation of the whole feature and ridge forecast."""
+    """Walk-forward validation of the whole feature and ridge forecast.
+
+    Folds are independent, so their Spark jobs are submitted from parallel threads
+    and share the cluster; each fold yields one summary row.
+    """
+    from concurrent.futures import ThreadPoolExecutor
     panel = distinct_ids(read_panel(spark, data_dir, TRAIN_TABLE), SPEC).cache()
-    out = None
-    for c in cutoffs:
+
+    def one(c):
         fold = walk_forward_fold(spark, panel, c, span, gap)
-        rows = fold.collect()          # one row per fold
-        df = spark.createDataFrame(rows, fold.schema)
-        out = df if out is None else out.unionByName(df)
-    return out
+        return fold.schema, fold.collect()
+
+    with ThreadPoolExecutor(max_workers=max(1, len(cutoffs))) as pool:
+        results = list(pool.map(one, cutoffs))
+    schema = results[0][0]
+    return spark.createDataFrame([r for _, rows in results for r in rows], schema)
 
 
 def ridge_alpha_grid(spark: SparkSession, data_dir: str, alphas=ALPHAS, split: int = 850) -> DataFrame:
@@ -71,13 +80,21 @@ def ridge_alpha_grid(spark: SparkSession, data_dir: str, alphas=ALPHAS, split: i
     base, gram = fit_forecaster(fit_rows)
     gram = gram.cache()
     n_fit = fit_rows.count()
-    truth = held.select(SPEC.id, SPEC.target, SPEC.weight)
+    # All penalties are scored in one pass over the held-out rows.
+    x = base.scaled(held, keep=[SPEC.id, SPEC.target, SPEC.weight])
+    y, w = F.col(SPEC.target), F.col(SPEC.weight)
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(w).alias("ws")]
+    for i, a in enumerate(alphas):
+        p = fit_ridge_from_gram(gram, base.names, a).predict(base.x_columns)
+        if base.y_min is not None:
+            p = F.least(F.greatest(p, F.lit(base.y_min)), F.lit(base.y_max))
+        aggs.append(F.sum(w * (y - p) * (y - p)).alias(f"se{i}"))
+    r = x.agg(*aggs).first()
     rows = []
-    for a in alphas:
-        model = fit_ridge_from_gram(gram, base.names, a)
-        f = Forecaster(base.encodings, base.state, model, base.y_min, base.y_max, base.names, base.columns)
-        r = _score(f.predict(held), truth).first()
-        rows.append((float(a), n_fit, r["n_rows"], r["weight_sum"], r["wrmse"]))
+    for i, a in enumerate(alphas):
+        ws = r["ws"]
+        score = math.sqrt(r[f"se{i}"] / ws) if ws else None
+        rows.append((float(a), n_fit, r["n"], ws, score))
     schema = StructType([StructField("alpha", DoubleType()), StructField("n_fit", LongType()),
                          StructField("n_scored", LongType()), StructField("weight_sum", DoubleType()),
                          StructField("wrmse", DoubleType())])
