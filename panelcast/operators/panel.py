@@ -26,17 +26,16 @@ def stack_train_test(train: DataFrame, test: DataFrame, spec: PanelSpec = DEFAUL
 
 
 def copartition_series(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Hash-partition by the series keys once; repeated-id removal and every series
-    window downstream then reuse this single exchange."""
+    """Hash-partition by the series keys once; every series window downstream reuses
+    this single exchange."""
     return df.repartition(*spec.keys)
 
 
-def drop_repeated_ids(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Keep one row per (flag, id) inside series partitions: copies share every key,
-    so this needs no exchange beyond the series one."""
-    part = [*spec.keys, spec.id] + ([spec.flag] if spec.flag in df.columns else [])
-    w = Window.partitionBy(*part).orderBy(spec.time)
-    return df.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
+def collapse_copies(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per (flag, id). An aggregate, so copies collapse map-side before any
+    exchange: even an id stored a billion times costs one row per input partition."""
+    part = [spec.id] + ([spec.flag] if spec.flag in df.columns else [])
+    return df.dropDuplicates(part)
 
 
 def split_train_test(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:

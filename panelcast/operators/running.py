@@ -16,6 +16,7 @@ from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 PID = "_pid"
 LOCAL = "_local"
+TIE = "_tie"
 # monotonically_increasing_id() puts the partition index in the upper 31 bits.
 _PARTITION_SHIFT = 33
 
@@ -27,7 +28,12 @@ def ranged(df: DataFrame, order: list[Column], partitions: int | None = None) ->
     from panelcast.session import shared_dir
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # A unique tie-breaker lets the range partitioner split runs of equal keys, so a
+    # value shared by a third of the rows still spreads over many partitions.
+    order = [*order, F.col(TIE)]
+    out = (df.withColumn(TIE, F.monotonically_increasing_id())
+           .repartitionByRange(n, *order).sortWithinPartitions(*order)
+           .drop(TIE)
            .withColumn(PID, F.spark_partition_id())
            .withColumn(LOCAL, F.monotonically_increasing_id()))
     out = out.withColumn(LOCAL, F.col(LOCAL) - F.shiftleft(F.col(PID).cast("long"), _PARTITION_SHIFT))

@@ -1,9 +1,10 @@
 """Raw train and test panels -> train and test feature tables.
 
-One lazy plan: scan (NaN as NULL) -> stack under an ``is_test`` flag -> one hash
-exchange on the series keys, which serves repeated-id removal and every lag, rolling
-and trend column -> expanding target means from small (key, step) aggregates joined
-back -> the clean-train filter. Both tables are written by one job, partitioned on
+One lazy plan: scan (NaN as NULL) -> stack under an ``is_test`` flag -> collapse
+repeated ids with an aggregate (combined map-side, so a hot group of copies never
+reaches one task) -> one hash exchange on the series keys, which serves every lag,
+rolling and trend column -> expanding target means from small (key, step)
+aggregates joined back -> the clean-train filter. Both tables are written by one job, partitioned on
 the flag, and read back from storage, which also cuts the lineage.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from panelcast.functions.columns import all_present
 from panelcast.operators.features import add_expanding_means, add_series_features
-from panelcast.operators.panel import copartition_series, drop_repeated_ids, stack_train_test
+from panelcast.operators.panel import collapse_copies, copartition_series, stack_train_test
 from panelcast.session import fresh_dir
 from panelcast.sources.panel_io import read_panel, write_table
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
@@ -32,7 +33,7 @@ def load_panels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def stacked_panel(train: DataFrame, test: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Train and test under one flag, one row per id, hash-partitioned by series."""
-    return drop_repeated_ids(copartition_series(stack_train_test(train, test, spec), spec), spec)
+    return copartition_series(collapse_copies(stack_train_test(train, test, spec), spec), spec)
 
 
 def stacked_features(train: DataFrame, test: DataFrame, spec: PanelSpec = DEFAULT_SPEC,

@@ -99,10 +99,10 @@ def sequential_predictions(model: Forecaster, train: DataFrame, test: DataFrame,
 def sequential_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive forecast of every test id; written as a submission CSV."""
     from panelcast.plans.feature_job import load_panels
-    from panelcast.operators.panel import copartition_series, drop_repeated_ids
+    from panelcast.operators.panel import collapse_copies, copartition_series
     run = run_forecast(spark, data_dir)
     train, test = load_panels(spark, data_dir)
-    raw_train = drop_repeated_ids(copartition_series(train, SPEC), SPEC)
+    raw_train = copartition_series(collapse_copies(train, SPEC), SPEC)
     preds = sequential_predictions(run.forecaster, raw_train, run.test)
     out = fresh_dir(spark, "sequential")
     write_submission_csv(preds, out)

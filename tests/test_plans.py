@@ -14,7 +14,9 @@ def test_series_windows_share_one_exchange(spark, sf001):
     train, test = load_panels(spark, sf001)
     feats = add_series_features(stacked_panel(train, test))
     plan = _plan(feats)
-    assert plan.count("Exchange hashpartitioning") == 1
+    # One exchange collapses copies by id, one serves every series window.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "hashpartitioning(code#" in plan
     assert "SinglePartition" not in plan
 
 
