@@ -42,7 +42,7 @@ def stacked_features(train: DataFrame, test: DataFrame, spec: PanelSpec = DEFAUL
 
     ``expanding='causal'`` gives means over strictly earlier steps of the same key;
     ``expanding='global'`` reproduces the single running mean down the label-sorted
-    table that the original feature job computed.
+    table: the legacy definition, kept for parity with feature tables saved under it.
     """
     raw_cols = list(train.columns)
     stacked = stacked_panel(train, test, spec)
@@ -128,5 +128,5 @@ def feature_tables(spark: SparkSession, data_dir: str, expanding: str = "causal"
 
 def feature_tables_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature tables whose category and code means are the single running mean taken
-    down the label-sorted table, as the original feature job computed them."""
+    down the label-sorted table (the legacy definition, for parity with saved tables)."""
     return feature_tables(spark, data_dir, expanding="global")
