@@ -32,11 +32,17 @@ def feed_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1,
     return table_stream(spark, data_dir, FEED_SCHEMA, pattern, files_per_trigger)
 
 
+def start_stream(stream: DataFrame, handler, checkpoint: str, processing_time: str | None = None):
+    """Start a ``foreachBatch`` query: continuous with ``processing_time`` (e.g. '1 minute'),
+    otherwise over what is available now."""
+    w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
+    return w.start()
+
+
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available, batch by batch, then stop."""
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    start_stream(stream, handler, checkpoint).awaitTermination()
 
 
 def stream_truth(spark: SparkSession, stream: DataFrame, root: str) -> TruthStore:
@@ -91,26 +97,29 @@ def feed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_counts(log.read(spark))
 
 
-def daily_scores(messages: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per UTC day with any publication: the weighted RMSE of ``predictions`` over the
-    ids whose truth is known by the end of that day, each with its truth as of then.
+def id_day_deltas(messages: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per (id, UTC day with a message of that id): the change that day brings to the
+    weight sum, the weighted squared error and the id count of the running score.
 
-    Per id, the winning message is tracked as a running maximum in publication
-    order; its change on a day is a delta to the day's sums. Daily deltas are then
-    accumulated over days, a table with one row per day.
+    An id's winning message is tracked as a running maximum in publication order; the
+    delta is its contribution at the end of the day minus that at the end of the
+    id's previous day with a message.
     """
     m = messages.dropDuplicates(["seq"]).withColumn("day", utc_day("published_at"))
-    days = m.select("day").distinct()
-    scored = m.join(predictions, "id")
     key = F.struct("revision", "published_at", "seq", "y_target", "weight")
-    per_id = scored.groupBy("id", "day").agg(F.max(key).alias("_best_today"), F.first("prediction").alias("_p"))
+    per_id = (m.join(predictions, "id").groupBy("id", "day")
+              .agg(F.max(key).alias("_best_today"), F.first("prediction").alias("_p")))
     w_id = Window.partitionBy("id").orderBy("day")
     run = per_id.withColumn("_best", F.max("_best_today").over(w_id.rowsBetween(Window.unboundedPreceding, 0)))
     err = F.col("_best.y_target") - F.col("_p")
     run = run.withColumn("_sw", F.col("_best.weight")).withColumn("_se", F.col("_best.weight") * err * err)
     prev = lambda c: F.coalesce(F.lag(c, 1).over(w_id), F.lit(0.0))
-    deltas = run.select("day", (F.col("_sw") - prev("_sw")).alias("_dw"), (F.col("_se") - prev("_se")).alias("_de"),
-                        F.when(F.lag("_sw", 1).over(w_id).isNull(), 1).otherwise(0).alias("_dn"))
+    return run.select("id", "day", (F.col("_sw") - prev("_sw")).alias("_dw"), (F.col("_se") - prev("_se")).alias("_de"),
+                      F.when(F.lag("_sw", 1).over(w_id).isNull(), 1).otherwise(0).alias("_dn"))
+
+
+def cumulate_days(days: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Running score per day from per-(id, day) deltas; one row per day in ``days``."""
     per_day = deltas.groupBy("day").agg(F.sum("_dw").alias("_dw"), F.sum("_de").alias("_de"), F.sum("_dn").alias("_dn"))
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     full = days.join(per_day, "day", "left").na.fill(0, ["_dw", "_de", "_dn"])
@@ -120,12 +129,58 @@ def daily_scores(messages: DataFrame, predictions: DataFrame) -> DataFrame:
                       F.sqrt(F.when(F.col("weight_sum") != 0, F.col("_se") / F.col("weight_sum"))).alias("wrmse"))
 
 
+def daily_scores(messages: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per UTC day with any publication: the weighted RMSE of ``predictions`` over the
+    ids whose truth is known by the end of that day, each with its truth as of then."""
+    days = messages.select(utc_day("published_at").alias("day")).distinct()
+    return cumulate_days(days, id_day_deltas(messages, predictions))
+
+
+class LiveScore:
+    """Per-(id, day) score deltas and publication days, updated batch by batch: a batch
+    recomputes the deltas of the ids it mentions only, from their recorded messages."""
+
+    def __init__(self, root: str):
+        self.deltas = VersionedTable(f"{root}/deltas")
+        self.days = VersionedTable(f"{root}/days")
+
+    def update(self, log: "MessageLog", batch: DataFrame, predictions: DataFrame) -> None:
+        spark = batch.sparkSession
+        ids = batch.select("id").distinct()
+        new = id_day_deltas(log.read(spark).join(ids, "id", "left_semi"), predictions)
+        cur = self.deltas.read(spark)
+        merged = new if cur is None else cur.join(ids, "id", "left_anti").unionByName(new)
+        days = batch.select(utc_day("published_at").alias("day"))
+        old_days = self.days.read(spark)
+        all_days = (days if old_days is None else old_days.unionByName(days)).distinct()
+        version = (self.deltas.latest(spark) or 0) + 1
+        self.deltas.write(merged, version)
+        self.days.write(all_days, version)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        deltas, days = self.deltas.read(spark), self.days.read(spark)
+        if deltas is None:
+            return spark.createDataFrame([], "day date, n_ids bigint, weight_sum double, wrmse double")
+        return cumulate_days(days, deltas)
+
+
 def live_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The submission's daily weighted error as realised targets stream in; each batch
+    updates only the ids it mentions, and a late correction moves the days from its
+    publication on."""
     from panelcast.plans.forecast_job import run_forecast
     from panelcast.operators.panel import distinct_ids
     from panelcast.sources.panel_io import read_panel
     root = fresh_dir(spark, "live-score")
-    log = stream_message_log(spark, feed_stream(spark, data_dir), root)
-    preds = run_forecast(spark, data_dir).predictions()
     test_ids = distinct_ids(read_panel(spark, data_dir, "test_panel")).select("id")
-    return daily_scores(log.read(spark), preds.join(test_ids, "id", "left_semi"))
+    run_forecast(spark, data_dir).predictions().join(test_ids, "id", "left_semi").write.parquet(f"{root}/predictions")
+    preds = spark.read.parquet(f"{root}/predictions")
+    log = MessageLog(f"{root}/log")
+    score = LiveScore(f"{root}/score")
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        log.append(batch)
+        score.update(log, batch, preds)
+
+    run_to_end(feed_stream(spark, data_dir), apply, f"{root}/checkpoint")
+    return score.read(spark)

@@ -102,3 +102,16 @@ def test_revealed_features_equal_a_batch_recompute(spark, sf001):
     truth = latest_truth(spark.read.parquet(os.path.join(sf001, "target_feed.parquet")))
     expected = clean_features(revealed_stacked(distinct_ids(train), distinct_ids(test), truth)).select(*OUTPUT_COLUMNS)
     assert _rounded(got, OUTPUT_COLUMNS) == _rounded(expected, OUTPUT_COLUMNS)
+
+
+def test_live_scores_do_not_depend_on_batching(spark, sf001):
+    import shutil
+    from panelcast.streaming.feed_stream import live_score_stream
+    src = tempfile.mkdtemp(prefix="live-")
+    for name in ("train_panel", "test_panel"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), src)
+    _split_feed(sf001, src, 4)
+    one = live_score_stream(spark, sf001)
+    many = live_score_stream(spark, src)
+    cols = one.columns
+    assert _rounded(many, cols) == _rounded(one, cols)
