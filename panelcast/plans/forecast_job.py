@@ -207,3 +207,21 @@ def target_mean_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_mean_lookup_frame(train: DataFrame) -> DataFrame:
     return stacked_mean_lookup(train, [k for k, _ in ENCODED])
+
+
+def train_fit_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample fit of the forecaster over time: per time step of the clean train
+    rows, their count, weight and the weighted RMSE and bias of the fitted model.
+    A rising error towards the end of training warns of drift before the test period."""
+    run = run_forecast(spark, data_dir)
+    f = run.forecaster
+    x = f.scaled(run.train, keep=["id", "ts_index", "y_target", "weight"])
+    p = f.model.predict(f.x_columns)
+    if f.y_min is not None:
+        p = clamp(p, F.lit(f.y_min), F.lit(f.y_max))
+    err = F.col("y_target") - F.col("prediction")
+    w = F.col("weight")
+    return (x.withColumn("prediction", p).groupBy("ts_index")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(w).alias("weight_sum"),
+                 F.sqrt(F.when(F.sum(w) != 0, F.sum(w * err * err) / F.sum(w))).alias("wrmse"),
+                 F.when(F.sum(w) != 0, F.sum(w * (F.col("prediction") - F.col("y_target"))) / F.sum(w)).alias("bias")))

@@ -65,3 +65,18 @@ def test_recursive_forecast_agrees_on_the_first_step(spark, sf001, run):
     b = one.set_index("id").prediction.reindex(firsts)
     assert len(seq) == len(one)
     assert np.allclose(a.to_numpy(), b.to_numpy(), rtol=1e-9, atol=1e-12)
+
+
+def test_in_sample_fit_by_step(spark, sf001, run):
+    from panelcast.plans.forecast_job import train_fit_by_step
+    train = run.train.toPandas()
+    _, pred = _brute_force(train, train)
+    got = train_fit_by_step(spark, sf001).toPandas().set_index("ts_index").sort_index()
+    t = train.assign(p=train.id.map(pred))
+    for ts, g in t.groupby("ts_index"):
+        ws = g.weight.sum()
+        exp = np.sqrt((g.weight * (g.y_target - g.p) ** 2).sum() / ws) if ws else np.nan
+        row = got.loc[ts]
+        assert row.n_rows == len(g)
+        assert (np.isnan(exp) and np.isnan(row.wrmse)) or np.isclose(row.wrmse, exp, rtol=1e-9, atol=1e-12)
+    assert len(got) == t.ts_index.nunique()
