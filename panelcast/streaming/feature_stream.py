@@ -17,7 +17,7 @@ from panelcast.plans.feature_job import (OUTPUT_COLUMNS, TEST_TABLE, TRAIN_TABLE
                                          stacked_features)
 from panelcast.session import fresh_dir
 from panelcast.sources.panel_io import nan_as_null, read_raw
-from panelcast.sources.store import VersionedTable
+from panelcast.sources.store import AppendLog
 from panelcast.spec import DEFAULT_SPEC
 from panelcast.streaming.feed_stream import feed_stream, run_to_end, table_stream
 from panelcast.streaming.incremental import IncrementalFeatures
@@ -30,19 +30,15 @@ class RowLog:
     """Every panel row once per id, appended batch by batch."""
 
     def __init__(self, root: str, schema):
-        self.table = VersionedTable(root)
-        self.schema = schema
+        self.log = AppendLog(root, schema)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        vs = self.table.versions(spark)
-        if not vs:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(*[self.table.path(v) for v in vs])
+        return self.log.read(spark)
 
     def append(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
         new = batch.dropDuplicates([SPEC.id]).join(self.read(spark).select(SPEC.id), SPEC.id, "left_anti")
-        self.table.write(new, (self.table.latest(spark) or 0) + 1)
+        self.log.append(new, (self.log.latest(spark) or 0) + 1)
 
 
 def panel_stream_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import utc_day
 from panelcast.operators.truth import wrmse
 from panelcast.session import fresh_dir
-from panelcast.sources.store import VersionedTable
+from panelcast.sources.store import AppendLog, VersionedTable
 from panelcast.streaming.truth_store import FEED_COLUMNS, TruthStore
 
 FEED_SCHEMA = ("seq bigint, id string, ts_index bigint, y_target double, weight double, revision int, "
@@ -61,20 +61,15 @@ class MessageLog:
     """Every distinct feed message once, appended batch by batch."""
 
     def __init__(self, root: str):
-        self.table = VersionedTable(root)
+        self.log = AppendLog(root, FEED_SCHEMA)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        vs = self.table.versions(spark)
-        if not vs:
-            return spark.createDataFrame([], FEED_SCHEMA)
-        return spark.read.schema(FEED_SCHEMA).parquet(*[self.table.path(v) for v in vs])
+        return self.log.read(spark)
 
     def append(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
-        new = batch.select(*FEED_COLUMNS).dropDuplicates(["seq"]).join(
-            self.read(spark).select("seq"), "seq", "left_anti")
-        version = (self.table.latest(spark) or 0) + 1
-        self.table.write(new, version)
+        new = batch.select(*FEED_COLUMNS).dropDuplicates(["seq"]).join(self.read(spark).select("seq"), "seq", "left_anti")
+        self.log.append(new, (self.log.latest(spark) or 0) + 1)
 
 
 def stream_message_log(spark: SparkSession, stream: DataFrame, root: str) -> MessageLog:

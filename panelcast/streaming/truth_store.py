@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.truth import TRUTH_COLUMNS, latest_truth
-from panelcast.sources.store import VersionedTable
+from panelcast.sources.store import AppendLog, VersionedTable
 
 TRUTH_SCHEMA = ("id string, seq bigint, ts_index bigint, y_target double, weight double, revision int, "
                 "published_at timestamp, n_messages bigint")
@@ -25,17 +25,17 @@ class TruthStore:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.truth = VersionedTable(f"{self.root}/truth")
-        self.log = VersionedTable(f"{self.root}/applied")
+        self.log = AppendLog(f"{self.root}/applied", "seq bigint, id string")
 
     def read(self, spark: SparkSession) -> DataFrame:
         t = self.truth.read(spark)
         return t if t is not None else spark.createDataFrame([], TRUTH_SCHEMA)
 
     def applied(self, spark: SparkSession) -> DataFrame | None:
-        vs = self.truth.versions(spark)
-        if not vs:
-            return None
-        return spark.read.parquet(*[self.log.path(v) for v in vs if v in set(self.log.versions(spark))])
+        """Sequence numbers of committed merges (a log written by a merge that died
+        before its truth version counts not and is overwritten by the next merge)."""
+        current = self.truth.latest(spark)
+        return None if current is None else self.log.read(spark, upto=current)
 
     def merge(self, messages: DataFrame) -> int:
         """Apply a batch of feed messages; returns the number of new messages."""
@@ -62,7 +62,7 @@ class TruthStore:
                               (F.coalesce(F.col("c.n_messages"), F.lit(0)) +
                                F.coalesce(F.col("n.n_messages"), F.lit(0))).alias("n_messages"))
         version = (self.truth.latest(spark) or 0) + 1
-        self.log.write(msgs.select("seq", "id"), version)
+        self.log.append(msgs.select("seq", "id"), version)
         self.truth.write(merged.select(*TRUTH_COLUMNS), version)
         msgs.unpersist()
         return n_new

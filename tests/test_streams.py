@@ -115,3 +115,12 @@ def test_live_scores_do_not_depend_on_batching(spark, sf001):
     many = live_score_stream(spark, src)
     cols = one.columns
     assert _rounded(many, cols) == _rounded(one, cols)
+
+
+def test_append_log_compacts_without_losing_rows(spark):
+    from panelcast.sources.store import AppendLog
+    log = AppendLog(tempfile.mkdtemp(prefix="log-"), "k bigint", compact_every=3)
+    for v in range(1, 8):
+        log.append(spark.createDataFrame([(v,), (v + 100,)], "k bigint"), v)
+    assert sorted(r["k"] for r in log.read(spark).collect()) == sorted(list(range(1, 8)) + list(range(101, 108)))
+    assert len(log.paths(spark)) <= 3
