@@ -27,7 +27,9 @@ class Lookup:
 
 
 def checked_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Lookup:
-    """Materialise a small derived table and decide once whether it may be broadcast."""
+    """Materialise a small derived table in executor memory and decide once, from its
+    row count, whether it may be broadcast. A lost block is recomputed from lineage;
+    ``Lookup.df.unpersist()`` frees it when the caller is done."""
     df = df.cache()
     return Lookup(df, df.count() <= max_rows)
 

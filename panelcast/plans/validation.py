@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from panelcast.operators.panel import distinct_ids
-from panelcast.operators.ridge import fit_ridge_from_gram
+from panelcast.operators.ridge import RidgeModel, solve_ridge
 from panelcast.operators.truth import wrmse
 from panelcast.plans.feature_job import TRAIN_TABLE, build_feature_tables
 from panelcast.plans.forecast_job import Forecaster, fit_forecaster
@@ -65,6 +65,7 @@ def walk_forward_cv(spark: SparkSession, data_dir: str, cutoffs=CUTOFFS, span: i
 
     with ThreadPoolExecutor(max_workers=max(1, len(cutoffs))) as pool:
         results = list(pool.map(one, cutoffs))
+    panel.unpersist()
     schema = results[0][0]
     return spark.createDataFrame([r for _, rows in results for r in rows], schema)
 
@@ -78,14 +79,15 @@ def ridge_alpha_grid(spark: SparkSession, data_dir: str, alphas=ALPHAS, split: i
     t = F.col(SPEC.time)
     fit_rows, held = clean.where(t <= split), clean.where(t > split)
     base, gram = fit_forecaster(fit_rows)
-    gram = gram.cache()
+    gram_rows = gram.collect()          # (p + 2)^2 / 2 rows, whatever the data size
     n_fit = fit_rows.count()
     # All penalties are scored in one pass over the held-out rows.
     x = base.scaled(held, keep=[SPEC.id, SPEC.target, SPEC.weight])
     y, w = F.col(SPEC.target), F.col(SPEC.weight)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(w).alias("ws")]
     for i, a in enumerate(alphas):
-        p = fit_ridge_from_gram(gram, base.names, a).predict(base.x_columns)
+        theta = solve_ridge(gram_rows, len(base.names), a)
+        p = RidgeModel(float(theta[0]), [float(t) for t in theta[1:]], base.names).predict(base.x_columns)
         if base.y_min is not None:
             p = F.least(F.greatest(p, F.lit(base.y_min)), F.lit(base.y_max))
         aggs.append(F.sum(w * (y - p) * (y - p)).alias(f"se{i}"))
