@@ -43,15 +43,15 @@ def weighted_group_stats(df: DataFrame, by: list[str], spec: PanelSpec = DEFAULT
         F.count(F.lit(1)).alias("n_rows"), F.sum(w).alias("weight_sum"),
         safe_div(F.sum(w * y), F.sum(w)).alias("wmean"),
         F.min(y).alias("min_target"), F.max(y).alias("max_target"))
-    keyed = [F.coalesce(F.col(k).cast("string"), F.lit("\u0000null")).alias(f"_g{i}") for i, k in enumerate(by)]
-    means = first.select(*keyed, "wmean")
-    spread = (rows.select(*keyed, y.alias("_y"), w.alias("_w"))
-              .join(F.broadcast(means), [f"_g{i}" for i in range(len(by))])
+    means = first.select(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(by)], "wmean")
+    # Group keys may be NULL (a group of its own), so the join back is null-safe.
+    cond = [rows[k].eqNullSafe(means[f"_g{i}"]) for i, k in enumerate(by)]
+    spread = (rows.join(means, cond)
               .groupBy(*[f"_g{i}" for i in range(len(by))])
-              .agg(F.sum(F.col("_w") * (F.col("_y") - F.col("wmean")) ** 2).alias("_ss")))
-    return (first.select(*keyed, *first.columns)
-            .join(spread, [f"_g{i}" for i in range(len(by))], "left")
-            .select(*by, "n_rows", "weight_sum", "wmean",
+              .agg(F.sum(w * (y - F.col("wmean")) ** 2).alias("_ss")))
+    back = [first[k].eqNullSafe(spread[f"_g{i}"]) for i, k in enumerate(by)]
+    return (first.join(spread, back, "left")
+            .select(*[first[k] for k in by], "n_rows", "weight_sum", "wmean",
                     F.sqrt(safe_div(F.col("_ss"), F.col("weight_sum"))).alias("wstd"),
                     "min_target", "max_target"))
 
