@@ -1,13 +1,12 @@
 """Where jobs put the tables they materialise.
 
 Jobs cut long lineages by writing tables into the shared folder the cluster names in
-``spark.checkpoint.dir``. On a local master with no such setting a private folder is
-created once per session; on a cluster the setting is required.
+``spark.checkpoint.dir``. The setting is required on every master: it must name a
+folder the driver and all executors can reach.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,14 +17,11 @@ _CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get(_CONF, None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {_CONF} to a folder every executor can reach")
-        path = tempfile.mkdtemp(prefix="panelcast-")
-        spark.conf.set(_CONF, path)
+        raise RuntimeError(f"set {_CONF} to a folder that the driver and every executor can reach")
+    path = path.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd")
-    return path.rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{path}/rdd")
+    return path
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
