@@ -9,6 +9,7 @@ prefix that many words share is encoded once.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 from array import array
@@ -29,7 +30,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Characters of text whose new words are put into one trie.
 BLOCK_CHARS = 1 << 20
 #: Words whose encodings a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 #: Longer words are walked alone, without trie nodes.
 LONG_WORD = 256
 _END = -1
@@ -54,48 +55,73 @@ class BpeCodec:
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.token_bytes = {i: bytes(letters[c] for c in t) for t, i in vocab.items() if t not in self.special}
         self.ids = {b: i for i, b in self.token_bytes.items()}
-        self.merges = {(vocab[a], vocab[b]): (n, vocab[a + b]) for n, (a, b) in enumerate(merges)}
+        self.merges = {(vocab[a], vocab[b]): n for n, (a, b) in enumerate(merges)}
+        # The pieces at either end of a token, from the single byte up, each with the rank
+        # of the merge that takes it in. Tokens that no merge reaches never occur.
+        self.left_edge: dict[int, list] = {i: [] for i, b in self.token_bytes.items() if len(b) == 1}
+        self.right_edge: dict[int, list] = {i: [] for i in self.left_edge}
+        for (left, right), rank in self.merges.items():
+            token = self.ids[self.token_bytes[left] + self.token_bytes[right]]
+            if left in self.left_edge and right in self.left_edge and self._apart(left, right, rank):
+                self.left_edge[token] = [*self.left_edge[left], (left, rank)]
+                self.right_edge[token] = [*self.right_edge[right], (right, rank)]
+        self.ids = {b: i for b, i in self.ids.items() if i in self.left_edge}
         self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
         self.longest = max(map(len, self.ids))
         self.words = regex.compile(WORDS)
         self.between_words = regex.compile(r"(?<=\S)(?= \S)")
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.may_follow: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def merged(self, data: bytes) -> list[int]:
-        """BPE by definition: apply the earliest merge of the list until none applies."""
-        out = [self.ids[data[i:i + 1]] for i in range(len(data))]
-        while len(out) > 1:
-            rank, at = min((self.merges.get(p, (len(self.merges), 0))[0], i) for i, p in enumerate(zip(out, out[1:])))
-            if rank == len(self.merges):
-                break
-            out[at:at + 2] = [self.merges[out[at], out[at + 1]][1]]
-        return out
-
-    def _follows(self, before: int, token: int) -> bool:
-        """Whether BPE keeps the two tokens side by side; before = -1: at the start."""
-        ok = self.may_follow.get((before, token))
-        if ok is None:
-            pair = [token] if before < 0 else [before, token]
-            ok = self.merged(b"".join(self.token_bytes[t] for t in pair)) == pair
-            self.may_follow[before, token] = ok
-        return ok
+        self.known: dict[str, bytes] = {}
+
+    def _apart(self, before: int, token: int, until: float = float("inf")) -> bool:
+        """Whether two tokens side by side stay two, up to the merge of rank ``until``.
+
+        They grow from single bytes by merges of rising rank. At each moment one piece of
+        either touches the other; if these two merge before one of them is taken in by its
+        own token, the pair does not survive. Of equal merges the left one goes first.
+        """
+        left, right = [*self.right_edge[before], (before, until)], [*self.left_edge[token], (token, until)]
+        i = j = 0
+        while True:
+            (a, a_until), (b, b_until) = left[i], right[j]
+            rank = self.merges.get((a, b), until)
+            if rank < a_until and rank <= b_until:
+                return False
+            if i == len(left) - 1 and j == len(right) - 1:
+                return True
+            if j == len(right) - 1 or i < len(left) - 1 and a_until <= b_until:
+                i += 1
+            else:
+                j += 1
 
     def _last_token(self, path: bytearray, n: int, last) -> int:
         """Last token of the encoding of path[:n], given those of all shorter prefixes."""
-        for start in range(max(0, n - self.longest), n):
+        # Only one suffix fits, so the likely ones go first: the last token grown by the
+        # new byte, then shorter ones, then longer ones.
+        grown = n - 1 - (len(self.token_bytes[last[n - 1]]) if n > 1 else 0)
+        for start in chain(range(grown, n), range(grown - 1, max(-1, n - self.longest - 1), -1)):
             token = self.ids.get(bytes(path[start:n]))
-            if token is not None and self._follows(last[start], token):
+            if token is None:
+                continue
+            if start == 0:
+                return token
+            pair = (last[start], token)
+            ok = self.may_follow.get(pair)
+            if ok is None:
+                ok = self.may_follow[pair] = self._apart(*pair)
+            if ok:
                 return token
         raise ValueError("the vocabulary lacks a byte")
 
-    def _unwound(self, n: int, last) -> tuple[int, ...]:
-        out = []
+    def _unwound(self, n: int, last) -> bytes:
+        """The whole encoding of a prefix, as 32-bit ids."""
+        out = array("i")
         while n:
             out.append(last[n])
             n -= len(self.token_bytes[last[n]])
-        return tuple(reversed(out))
+        out.reverse()
+        return out.tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Encode new words by one walk over their trie."""
@@ -110,7 +136,10 @@ class BpeCodec:
                 continue
             node = root
             for b in data:
-                node = node.setdefault(b, {})
+                child = node.get(b)
+                if child is None:
+                    child = node[b] = {}
+                node = child
             node[_END] = w
         path, last = bytearray(LONG_WORD), [-1] * (LONG_WORD + 1)
         stack = [(0, b, child) for b, child in root.items()]
@@ -138,11 +167,17 @@ class BpeCodec:
         words = [[w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.words.findall(part))] for parts in split]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        self.known.update({t: (i,) for t, i in self.special.items()})
+        self.known.update({t: array("i", [i]).tobytes() for t, i in self.special.items()})
         new = set(chain.from_iterable(words)).difference(self.known)
-        self.learn(new)
+        collecting = gc.isenabled()
+        gc.disable()  # a trie is many small objects without cycles, each visited again and again
+        try:
+            self.learn(new)
+        finally:
+            if collecting:
+                gc.enable()
         look = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(look, w)), dtype=np.int32) for w in words]
+        return [np.frombuffer(b"".join(map(look, w)), dtype=np.int32) for w in words]
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text; no ids for None."""
@@ -201,7 +236,8 @@ def decoded(ids: Column, tokenizer_json: str) -> Column:
         values, ends = arrays.values.to_numpy(), arrays.offsets.to_numpy()
         return pa.array([codec.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
 
-    return decode(ids)
+    # The call to coalesce also keeps Spark from encoding once more inside this function.
+    return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def tokenized_documents(docs: DataFrame, text_col: str = "text", path: str | None = None) -> DataFrame:
