@@ -5,7 +5,7 @@ document or another. Every byte that a repeated string covers is removed.
 
 1. Each window of ``length`` bytes is filed under the least hash among its short grams.
    Equal windows have equal least hashes. Neighbouring windows mostly share theirs, so a
-   document becomes a list of runs, one for each 85 bytes or so.
+   document becomes a list of runs, one for each 70 bytes or so.
 2. Only runs whose hash occurs again can hold a repeated window. Equal runs are folded
    into one with a count.
 3. Different runs of one hash are the edges of repeated passages. Their texts are brought
@@ -27,9 +27,9 @@ from panelcast.llm.suffix_sort import suffix_array
 from panelcast.llm.tables import read_table, stored
 
 LENGTH = 200
-GRAM = 32
+GRAM = 64
 #: Bytes of run texts whose suffixes are sorted together; the runs of one hash stay together.
-SORT_BYTES = 1 << 14
+SORT_BYTES = 1 << 11
 _BASE = 0x9E3779B97F4A7C15 | 1
 _RANDOM = np.random.default_rng(17).integers(1, 1 << 63, size=256, dtype=np.uint64)
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]

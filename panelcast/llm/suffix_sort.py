@@ -23,32 +23,42 @@ def suffix_array(text: list[int]) -> list[int]:
     below, above = [k - 1 for k in range(len(symbols))], [k + 1 for k in range(len(symbols))]
     above[-1] = -1
     smaller, skip, done = [-1] * n, [-1] * n, bytearray(n)
-    sizes = []
+    held = [len(m) for m in members]
+    passed = []
     g = len(symbols) - 1
     while g >= 0:
-        own = [i for i in members[g] if group_of[i] == g]
-        members[g] = []
-        sizes.append((g, len(own)))
+        if not held[g]:
+            g = below[g]
+            continue
+        passed.append(g)
+        own = members[g] if len(members[g]) == held[g] else [i for i in members[g] if group_of[i] == g]
         followers: dict[int, int] = {}
         for i in own:
             done[i] = 1
             j = i - 1
-            while j >= 0 and done[j]:
-                j = skip[j]
-            smaller[i] = j
-            k = i - 1  # shorten the way for the next suffix
-            while k > j:
-                skip[k], k = j, skip[k]
-            skip[i] = j
+            if j >= 0 and done[j]:
+                while j >= 0 and done[j]:
+                    j = skip[j]
+                k = i - 1  # shorten the way for the next suffix
+                while k > j:
+                    skip[k], k = j, skip[k]
+            smaller[i] = skip[i] = j
             if j >= 0:
                 followers[j] = followers.get(j, 0) + 1
         grown: dict[tuple[int, int], list[int]] = {}
         for j, times in followers.items():
-            grown.setdefault((times, group_of[j]), []).append(j)
+            old = group_of[j]
+            if held[old] > 1:  # a suffix alone in its group is in its place already
+                grown.setdefault((times, old), []).append(j)
         # More repeats stand higher, so they are put above the old group first.
         for times, old in sorted(grown, reverse=True) if len(grown) > 1 else grown:
-            new, moved = len(members), grown[times, old]
+            moved = grown[times, old]
+            if len(moved) == held[old]:
+                continue
+            new = len(members)
             members.append(moved)
+            held.append(len(moved))
+            held[old] -= len(moved)
             for j in moved:
                 group_of[j] = new
             up = above[old]
@@ -58,9 +68,9 @@ def suffix_array(text: list[int]) -> list[int]:
             below[up] = new
         g = below[g]
     place, at = [0] * len(members), 0
-    for g, size in reversed(sizes):
+    for g in reversed(passed):
         place[g] = at
-        at += size
+        at += held[g]
     order = [n - 1] * n
     for r in range(n):
         i = order[r]
