@@ -94,7 +94,8 @@ def _collisions(docs: DataFrame, members: DataFrame, id_col: str, text_col: str,
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).alias("id"), text.alias("b"))
     key = ["n_bytes", "h1", "h2"]
-    chunks = texts.join(members, "id").where(F.octet_length("b") == F.col("n_bytes")).select(*key, F.posexplode(F.expr(
+    # A merge join at every size: what is broadcast on a small corpus would not fit on a large one.
+    chunks = texts.join(members.hint("merge"), "id").where(F.octet_length("b") == F.col("n_bytes")).select(*key, F.posexplode(F.expr(
         f"transform(sequence(0, greatest(octet_length(b) - 1, 0) div {chunk_bytes}), "
         f"i -> substring(b, i * {chunk_bytes} + 1, {chunk_bytes}))")).alias("k", "part"))
     return chunks.distinct().groupBy(*key, "k").count().where("count > 1").select(*key).distinct()
