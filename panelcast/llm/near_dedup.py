@@ -138,13 +138,15 @@ def near_links(docs: DataFrame, signed: DataFrame, id_col: str, text_col: str, w
     """``a, b``: enough links between documents of similar sets to join every component.
     ``signed`` holds the signatures of the documents to compare, one for each set."""
     id_type = signed.schema["id"].dataType.simpleString()
-    met = signed.select("id", "marks", F.posexplode("bands").alias("band", "bucket"))
+    met = signed.select("id", F.posexplode("bands").alias("band", "bucket"))
     sizes = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / BLOCK)
     # A bucket of several blocks is compared in parts: one for each two blocks.
-    met = met.join(sizes, "bucket").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    met = met.join(sizes.hint("merge"), "bucket").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
     met = met.withColumn("part", F.explode(F.expr(
         "transform(sequence(0L, blocks - 1), x -> least(own, x) * blocks + greatest(own, x))")))
+    # Only now, with the lone members gone, the rows take their signatures along.
+    met = met.join(signed.select("id", "marks").hint("merge"), "id")
     met = met.select("bucket", "part", "band", "id", "marks").repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id")
     close = stored(met.mapInArrow(_close_members, f"bucket long, part long, id {id_type}"), "close-members")
 
@@ -154,7 +156,7 @@ def near_links(docs: DataFrame, signed: DataFrame, id_col: str, text_col: str, w
                                              names=["id", "shingles"])
 
     needed = stored(close.select("id").distinct(), "close-documents")
-    texts = docs.select(F.col(id_col).alias("id"), text_col).join(needed, "id", "left_semi")
+    texts = docs.select(F.col(id_col).alias("id"), text_col).join(needed.hint("merge"), "id", "left_semi")
     sets = stored(texts.mapInArrow(shingled, f"id {id_type}, shingles binary"), "shingle-sets")
     full = close.join(sets, "id").select("bucket", "part", "id", "shingles")
     full = full.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id")
