@@ -133,7 +133,7 @@ def without_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` whose text no document with a larger id repeats, each once."""
     kept = duplicate_groups(docs, id_col, text_col).where("kept").select(F.col("id").alias("__id"), F.col("digest").alias("__kept"))
     digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256))
-    found = docs.withColumn("__digest", digest).join(stored(kept, "kept-documents"), (F.col(id_col) == F.col("__id")) & (F.col("__digest") == F.col("__kept")), "left_semi")
+    found = docs.withColumn("__digest", digest).join(stored(kept, "kept-documents").hint("merge"), (F.col(id_col) == F.col("__id")) & (F.col("__digest") == F.col("__kept")), "left_semi")
     return found.dropDuplicates([id_col, "__digest"]).select(*docs.columns)
 
 

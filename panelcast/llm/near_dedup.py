@@ -190,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, width: in
 def without_near_copies(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that are kept: one document of each group of near copies."""
     kept = near_duplicate_groups(docs, id_col, text_col, width, percent).where("kept").select(F.col("id").alias("__id"))
-    return docs.join(kept, F.col(id_col) == F.col("__id"), "left_semi")
+    return docs.join(kept.hint("merge"), F.col(id_col) == F.col("__id"), "left_semi")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def mixed_documents(docs: DataFrame, id_col: str, text_col: str, source_col: str
     an id are each taken as often as one of them (the one taken most) is."""
     copies = sampled_copies(docs, id_col, text_col, source_col, **mix).where("copies > 0")
     copies = copies.groupBy(F.col("id").alias("__id")).agg(F.max("copies").alias("__copies"))
-    return (docs.join(copies, F.col(id_col) == F.col("__id"))
+    return (docs.join(copies.hint("merge"), F.col(id_col) == F.col("__id"))
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
             .select(*docs.columns))
 
