@@ -28,9 +28,9 @@ from panelcast.llm.tables import read_table
 #: How byte-level BPE cuts a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose new words are put into one trie.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 #: Words whose encodings a worker remembers.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 400_000
 #: Longer words are walked alone, without trie nodes.
 LONG_WORD = 256
 _END = -1
@@ -71,7 +71,7 @@ class BpeCodec:
         self.words = regex.compile(WORDS)
         self.between_words = regex.compile(r"(?<=\S)(?= \S)")
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.may_follow: dict[tuple[int, int], bool] = {}
+        self.may_follow: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
     def _apart(self, before: int, token: int, until: float = float("inf")) -> bool:
@@ -106,10 +106,10 @@ class BpeCodec:
                 continue
             if start == 0:
                 return token
-            pair = (last[start], token)
+            pair = last[start] << 32 | token
             ok = self.may_follow.get(pair)
             if ok is None:
-                ok = self.may_follow[pair] = self._apart(*pair)
+                ok = self.may_follow[pair] = self._apart(last[start], token)
             if ok:
                 return token
         raise ValueError("the vocabulary lacks a byte")
@@ -167,6 +167,8 @@ class BpeCodec:
         words = [[w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.words.findall(part))] for parts in split]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
+        if len(self.may_follow) > KNOWN_WORDS:
+            self.may_follow.clear()
         self.known.update({t: array("i", [i]).tobytes() for t, i in self.special.items()})
         new = set(chain.from_iterable(words)).difference(self.known)
         collecting = gc.isenabled()
