@@ -74,19 +74,24 @@ def weighted_feature_target_corr(df: DataFrame, features: list[str], spec: Panel
         m = F.col(c).isNotNull()
         dx, dy = F.col(c) - F.col(f"_mx{i}"), y - F.col(f"_my{i}")
         sums += [F.sum(F.when(m, w * dx * dy)).alias(f"_sxy{i}"), F.sum(F.when(m, w * dx * dx)).alias(f"_sxx{i}"),
-                 F.sum(F.when(m, w * dy * dy)).alias(f"_syy{i}"), F.first(f"_n{i}").alias(f"_n{i}")]
+                 F.sum(F.when(m, w * dy * dy)).alias(f"_syy{i}"), F.first(f"_n{i}").alias(f"_n{i}"),
+                 ((F.min(F.when(m, F.col(c))) < F.max(F.when(m, F.col(c)))) & (F.min(F.when(m, y)) < F.max(F.when(m, y)))).alias(f"_varies{i}")]
     srow = j.agg(*sums)
     out = rows_from_struct_list(srow, [
         F.struct(F.lit(c).alias("feature"), F.col(f"_n{i}").alias("n_rows"), F.col(f"_sxy{i}").alias("sxy"),
-                 F.col(f"_sxx{i}").alias("sxx"), F.col(f"_syy{i}").alias("syy")) for i, c in enumerate(features)])
-    ok = (F.col("n_rows") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+                 F.col(f"_sxx{i}").alias("sxx"), F.col(f"_syy{i}").alias("syy"),
+                 F.col(f"_varies{i}").alias("varies")) for i, c in enumerate(features)])
+    # A constant column can have a variance of rounding errors, but not two extremes.
+    ok = F.col("varies") & (F.col("n_rows") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     return out.select("feature", "n_rows", F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("corr"))
 
 
 _PAIR_SCHEMA = StructType([StructField("i", IntegerType()), StructField("j", IntegerType()),
                            StructField("n", DoubleType()), StructField("sx", DoubleType()),
                            StructField("sy", DoubleType()), StructField("sxx", DoubleType()),
-                           StructField("syy", DoubleType()), StructField("sxy", DoubleType())])
+                           StructField("syy", DoubleType()), StructField("sxy", DoubleType()),
+                           StructField("x_lo", DoubleType()), StructField("x_hi", DoubleType()),
+                           StructField("y_lo", DoubleType()), StructField("y_hi", DoubleType())])
 
 
 def _pair_moments(features: list[str], shift: np.ndarray):
@@ -94,6 +99,7 @@ def _pair_moments(features: list[str], shift: np.ndarray):
 
     def run(batches):
         n = np.zeros((k, k)); sx = np.zeros((k, k)); sxx = np.zeros((k, k)); sxy = np.zeros((k, k))
+        lo = np.full((k, k), np.inf); hi = np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=float) - shift
             m = (~np.isnan(x)).astype(float)
@@ -102,10 +108,16 @@ def _pair_moments(features: list[str], shift: np.ndarray):
             sx += x0.T @ m
             sxx += (x0 * x0).T @ m
             sxy += x0.T @ x0
+            for j in range(k):  # extremes of every column over the rows that also have column j
+                shared = x[m[:, j] > 0]
+                if len(shared):
+                    lo[:, j] = np.fmin(lo[:, j], np.fmin.reduce(shared, axis=0))
+                    hi[:, j] = np.fmax(hi[:, j], np.fmax.reduce(shared, axis=0))
         iu, ju = np.triu_indices(k, 1)
         yield pd.DataFrame({"i": iu.astype("int32"), "j": ju.astype("int32"), "n": n[iu, ju],
                             "sx": sx[iu, ju], "sy": sx[ju, iu], "sxx": sxx[iu, ju], "syy": sxx[ju, iu],
-                            "sxy": sxy[iu, ju]})
+                            "sxy": sxy[iu, ju], "x_lo": lo[iu, ju], "x_hi": hi[iu, ju],
+                            "y_lo": lo[ju, iu], "y_hi": hi[ju, iu]})
     return run
 
 
@@ -117,13 +129,14 @@ def feature_correlation_matrix(df: DataFrame, features: list[str]) -> DataFrame:
     means = df.agg(*[F.avg(c).alias(c) for c in features]).collect()[0]
     shift = np.array([0.0 if means[c] is None else float(means[c]) for c in features])
     parts = df.select(*features).mapInPandas(_pair_moments(features, shift), _PAIR_SCHEMA)
-    tot = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    tot = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+                                       *[F.min(c).alias(c) for c in ("x_lo", "y_lo")], *[F.max(c).alias(c) for c in ("x_hi", "y_hi")])
     names = spark.createDataFrame([(i, c) for i, c in enumerate(features)], "idx int, name string")
     n = F.col("n")
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    ok = (n >= 2) & (vx > 0) & (vy > 0)
+    ok = (n >= 2) & (vx > 0) & (vy > 0) & (F.col("x_lo") < F.col("x_hi")) & (F.col("y_lo") < F.col("y_hi"))
     nm = F.broadcast(names)
     return (tot.join(nm.select(F.col("idx").alias("i"), F.col("name").alias("feature_x")), "i")
             .join(nm.select(F.col("idx").alias("j"), F.col("name").alias("feature_y")), "j")

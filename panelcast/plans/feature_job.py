@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from panelcast.functions.columns import all_present
 from panelcast.operators.features import add_expanding_means, add_series_features
@@ -82,16 +82,11 @@ class FeatureTables:
     def test_path(self) -> str:
         return f"{self.root}/{self.flag}=1"
 
-    def _read(self, spark: SparkSession, path: str, schema) -> DataFrame:
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException:
-            # No row landed in this half: an empty table with the written schema.
-            return spark.createDataFrame([], schema)
-
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """Train and test rows; a half without rows has no folder and reads as empty."""
         schema = self.schema or spark.read.parquet(self.root).drop(self.flag).schema
-        return self._read(spark, self.train_path, schema), self._read(spark, self.test_path, schema)
+        both = spark.read.schema(StructType([*schema.fields, StructField(self.flag, IntegerType())])).parquet(self.root)
+        return tuple(both.where(F.col(self.flag) == k).drop(self.flag) for k in (0, 1))
 
     def read_stacked(self, spark: SparkSession) -> DataFrame:
         train, test = self.read(spark)

@@ -72,7 +72,8 @@ class AppendLog:
         return vs[-1] if vs else self.bases.latest(spark)
 
     def paths(self, spark: SparkSession, upto: int | None = None) -> list[str]:
-        base = self.bases.latest(spark)
+        # A base that already holds later batches would hide what a replay has yet to apply.
+        base = max((v for v in self.bases.versions(spark) if upto is None or v <= upto), default=None)
         deltas = [v for v in self.deltas.versions(spark)
                   if (base is None or v > base) and (upto is None or v <= upto)]
         return ([self.bases.path(base)] if base is not None else []) + [self.deltas.path(v) for v in deltas]

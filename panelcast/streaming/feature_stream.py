@@ -41,13 +41,13 @@ class RowLog:
         self.log.append(new, (self.log.latest(spark) or 0) + 1)
 
 
-def panel_stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_stream_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Feature tables kept current while train and test panel rows stream in.
 
     Each batch records its new rows (once per id), then recomputes only the series it
     touched and the rows whose expanding means moved, and merges them by id.
     """
-    root = fresh_dir(spark, "panel-stream")
+    root = root or fresh_dir(spark, "panel-stream")
     train_schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{TRAIN_TABLE}*.parquet").schema
     test_schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{TEST_TABLE}*.parquet").schema
     logs = {TRAIN_TABLE: RowLog(f"{root}/log_train", train_schema), TEST_TABLE: RowLog(f"{root}/log_test", test_schema)}
@@ -95,16 +95,16 @@ def _revealed_store(spark: SparkSession, data_dir: str, root: str) -> Incrementa
     return features
 
 
-def revealed_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def revealed_lag_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Test features recomputed as realised targets are published."""
-    root = fresh_dir(spark, "revealed")
+    root = root or fresh_dir(spark, "revealed")
     return _revealed_store(spark, data_dir, root).read_clean(spark).select(*OUTPUT_COLUMNS)
 
 
-def live_one_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_one_step_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One-step-ahead forecasts from the revealed test features, model unchanged."""
     from panelcast.plans.forecast_job import run_forecast
     run = run_forecast(spark, data_dir)
-    root = fresh_dir(spark, "live-forecast")
+    root = root or fresh_dir(spark, "live-forecast")
     test = _revealed_store(spark, data_dir, root).read_test(spark)
     return run.forecaster.predict(test)

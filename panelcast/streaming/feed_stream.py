@@ -21,10 +21,10 @@ FEED_SCHEMA = ("seq bigint, id string, ts_index bigint, y_target double, weight
 
 
 def table_stream(spark: SparkSession, folder: str, schema, pattern: str, files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` whose names match ``pattern``, read as a stream, a
-    few files per micro-batch."""
+    """Tables of ``folder`` whose names match ``pattern``, each a Parquet file or a folder
+    of part files, read as a stream, a few files per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", pattern).parquet(folder))
+            .parquet(f"{folder.rstrip('/')}/{pattern}"))
 
 
 def feed_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1,
@@ -51,9 +51,9 @@ def stream_truth(spark: SparkSession, stream: DataFrame, root: str) -> TruthStor
     return store
 
 
-def truth_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def truth_stream_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the truth table current from the feed read as a stream."""
-    root = fresh_dir(spark, "truth-stream")
+    root = root or fresh_dir(spark, "truth-stream")
     return stream_truth(spark, feed_stream(spark, data_dir), root).read(spark)
 
 
@@ -86,8 +86,8 @@ def daily_counts(messages: DataFrame) -> DataFrame:
                                 F.sum("weight").alias("weight_sum"))
 
 
-def feed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "feed-daily")
+def feed_daily_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_dir(spark, "feed-daily")
     log = stream_message_log(spark, feed_stream(spark, data_dir), root)
     return daily_counts(log.read(spark))
 
@@ -159,14 +159,14 @@ class LiveScore:
         return cumulate_days(days, deltas)
 
 
-def live_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_score_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The submission's daily weighted error as realised targets stream in; each batch
     updates only the ids it mentions, and a late correction moves the days from its
     publication on."""
     from panelcast.plans.forecast_job import run_forecast
     from panelcast.operators.panel import distinct_ids
     from panelcast.sources.panel_io import read_panel
-    root = fresh_dir(spark, "live-score")
+    root = root or fresh_dir(spark, "live-score")
     test_ids = distinct_ids(read_panel(spark, data_dir, "test_panel")).select("id")
     run_forecast(spark, data_dir).predictions().join(test_ids, "id", "left_semi").write.parquet(f"{root}/predictions")
     preds = spark.read.parquet(f"{root}/predictions")
