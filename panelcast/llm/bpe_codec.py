@@ -13,7 +13,7 @@ import gc
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -28,9 +28,9 @@ from panelcast.llm.tables import read_table
 #: How byte-level BPE cuts a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose new words are put into one trie.
-BLOCK_CHARS = 1 << 19
+BLOCK_CHARS = 1 << 18
 #: Words whose encodings a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 #: Longer words are walked alone, without trie nodes.
 LONG_WORD = 256
 _END = -1
@@ -181,7 +181,7 @@ class BpeCodec:
         look = self.known.__getitem__
         return [np.frombuffer(b"".join(map(look, w)), dtype=np.int32) for w in words]
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text; no ids for None."""
         block: list[str] = []
         size = 0
@@ -217,36 +217,42 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 def encoded(text: Column, tokenizer_json: str) -> Column:
-    """Token ids of a text as array<int>. A null or empty text has none. Strings of
-    special tokens in a text become the special tokens."""
+    """A text as struct<token_ids: array<int>, decoded_text: string>: its tokens and what
+    they decode to. A null or empty text has no tokens and an empty text. Strings of
+    special tokens in a text become the special tokens.
 
-    @F.arrow_udf("array<int>")
+    One function does both, so a task needs one worker that holds the vocabulary."""
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded_text: string>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = list(_codec(tokenizer_json).encode(texts.to_pylist()))
-        ends = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+        codec = _codec(tokenizer_json)
+        done = [_coded(codec, [], 0)]
+        block: list[np.ndarray] = []
+        size = 0
+        for ids in codec.encode(t.as_py() for t in texts):
+            block.append(ids)
+            size += len(ids)
+            if size > BLOCK_CHARS:
+                done.append(_coded(codec, block, size))
+                block, size = [], 0
+        return pa.concat_arrays([*done, _coded(codec, block, size)])
 
     return encode(text)
 
 
-def decoded(ids: Column, tokenizer_json: str) -> Column:
-    """The text that token ids stand for; an empty text for no ids or null."""
-
-    @F.arrow_udf("string")
-    def decode(arrays: pa.Array) -> pa.Array:
-        codec = _codec(tokenizer_json)
-        values, ends = arrays.values.to_numpy(), arrays.offsets.to_numpy()
-        return pa.array([codec.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
-
-    # The call to coalesce also keeps Spark from encoding once more inside this function.
-    return decode(F.coalesce(ids, F.array().cast("array<int>")))
+def _coded(codec: BpeCodec, ids: list[np.ndarray], size: int) -> pa.StructArray:
+    ends = np.zeros(len(ids) + 1, dtype=np.int32)
+    np.cumsum([len(x) for x in ids], out=ends[1:])
+    values = np.concatenate(ids) if size else np.empty(0, np.int32)
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
+                                       pa.array([codec.decode(x.tolist()) for x in ids], pa.string())],
+                                      names=["token_ids", "decoded_text"])
 
 
 def tokenized_documents(docs: DataFrame, text_col: str = "text", path: str | None = None) -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded_text``; columns of these names are replaced."""
-    spec = tokenizer_file(path)
-    return (docs.drop("token_ids", "decoded_text").withColumn("token_ids", encoded(F.col(text_col), spec))
-            .withColumn("decoded_text", decoded(F.col("token_ids"), spec)))
+    coded = encoded(F.col(text_col), tokenizer_file(path))
+    return docs.drop("token_ids", "decoded_text").withColumns({"token_ids": coded["token_ids"], "decoded_text": coded["decoded_text"]})
 
 
 def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from panelcast.llm.tables import read_table
 PROFILE_SIZE = 300
 UNKNOWN = "und"
 _EDGE = 1  # stands for everything between two words
-_STEP = 1 << 20
+_STEP = 1 << 17
 
 
 @lru_cache(maxsize=1)

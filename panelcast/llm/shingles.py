@@ -9,7 +9,7 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 #: Words whose hashes a worker remembers.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 100_000
 #: Shingles that are hashed under all permutations at a time.
 _STEP = 4096
 _MIX = np.uint64(0x9E3779B97F4A7C15)

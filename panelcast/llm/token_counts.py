@@ -23,9 +23,9 @@ SPACE = "▁"
 #: Below the lowest score of the vocabulary by this much: a character without a piece.
 UNKNOWN_PENALTY = 10.0
 #: Words whose counts a worker remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000
 #: Characters of a long text that are cut into words at a time.
-STEP = 1 << 20
+STEP = 1 << 17
 
 
 def unigram_vocabulary(path: str | None = None) -> tuple[tuple[str, float], ...]:
