@@ -58,11 +58,11 @@ def fit_preprocess(train: DataFrame, columns: list[str], names: list[str] | None
     over ``train``. An input with no train value keeps NULL statistics and is scaled
     to 0 everywhere, so it does not enter the model.
 
-    Exact quartiles of a large table come from a distributed selection (see
-    ``operators.quantiles``), never from one task holding a whole column.
+    Exact quartiles come from a distributed selection (see ``operators.quantiles``), never
+    from one task holding a whole column.
     """
     names = names or columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
         aggs += [F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
@@ -70,7 +70,7 @@ def fit_preprocess(train: DataFrame, columns: list[str], names: list[str] | None
             aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"_q{i}"))
     row = train.agg(*aggs).first()
     if exact:
-        qs = exact_quantiles(train, columns, [0.25, 0.5, 0.75], n_rows=row["_rows"])
+        qs = exact_quantiles(train, columns, [0.25, 0.5, 0.75])
     else:
         qs = {c: (row[f"_q{i}"] or [None, None, None]) for i, c in enumerate(columns)}
     num = lambda v: None if v is None else float(v)

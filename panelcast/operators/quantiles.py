@@ -1,75 +1,96 @@
 """Exact, linearly interpolated quantiles of many columns at any size.
 
-Spark's ``percentile`` aggregate keeps every distinct value of a column in one task,
-which is fine for small tables only. For large ones the values are unpivoted to
-(column, value) rows, range-partitioned and numbered with a distributed sort, and
-only the two order statistics around each requested rank are brought back: a table
-of columns x probabilities x 2 rows, whatever the data size.
+An approximate sketch gives two values between which a sought rank must lie. Counting the
+values around them shows how many lie strictly between, and the search goes on among those,
+about one in three hundred each time. The last few values are fetched and sorted. No task
+holds a column, and what reaches the driver depends on the number of columns only.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.running import with_global_position
+#: Steps of the cumulative distribution that a sketch reports.
+STEPS = 1000
+#: Ranges that hold no more values than this are fetched.
+FEW = 1000
 
-# Below this many rows the built-in aggregate is used; its per-column state is bounded by it.
-SMALL_TABLE_ROWS = 2_000_000
+#: A column's number and the values that a range lies strictly between; None for no bound.
+Range = tuple[int, float | None, float | None]
 
 
 def _long(df: DataFrame, cols: list[str]) -> DataFrame:
     structs = [F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)]
-    return df.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull())
-
-
-def exact_quantiles_by_selection(df: DataFrame, cols: list[str], probs: list[float]) -> dict:
-    """{column: [quantile per prob or None]} by distributed order-statistic selection."""
-    spark = df.sparkSession
-    long = _long(df, cols)
-    counts = {r["k"]: r["n"] for r in long.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offset, start = 0, {}
-    for k in range(len(cols)):
-        start[k] = offset
-        offset += counts.get(k, 0)
-    wanted = []
-    for k in range(len(cols)):
-        n = counts.get(k, 0)
-        for p in probs:
-            if n:
-                h = p * (n - 1)
-                for r in {math.floor(h), math.ceil(h)}:
-                    wanted.append((k, start[k] + r + 1))
-    if not wanted:
-        return {c: [None] * len(probs) for c in cols}
-    need = spark.createDataFrame(sorted(set(wanted)), "k int, position long")
-    ranked = with_global_position(long, [F.col("k"), F.col("v")])
-    picked = {(r["k"], r["position"]): r["v"]
-              for r in ranked.join(F.broadcast(need), ["k", "position"]).collect()}
-    out = {}
-    for k, c in enumerate(cols):
-        n = counts.get(k, 0)
-        vals = []
-        for p in probs:
-            if not n:
-                vals.append(None)
-                continue
-            h = p * (n - 1)
-            lo = picked[(k, start[k] + math.floor(h) + 1)]
-            hi = picked[(k, start[k] + math.ceil(h) + 1)]
-            vals.append(lo + (h - math.floor(h)) * (hi - lo))
-        out[c] = vals
-    return out
-
-
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], n_rows: int | None = None) -> dict:
-    """{column: [quantile per prob or None]}: exact with linear interpolation."""
-    if n_rows is None:
-        n_rows = df.count()
-    if n_rows > SMALL_TABLE_ROWS:
-        return exact_quantiles_by_selection(df, cols, probs)
-    arr = F.array(*[F.lit(p) for p in probs])
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), arr).alias(f"_q{i}") for i, c in enumerate(cols)]).first()
-    return {c: (list(row[f"_q{i}"]) if row[f"_q{i}"] is not None else [None] * len(probs)) for i, c in enumerate(cols)}
+    return df.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull() & ~F.isnan("v"))
+
+
+def _within(values: DataFrame, ranges: list[Range]) -> DataFrame:
+    """``at, v``: the values of each range, which ``at`` numbers."""
+    table = values.sparkSession.createDataFrame([(i, *r) for i, r in enumerate(ranges)], "at int, k int, lo double, hi double")
+    inside = F.coalesce(F.col("v") > F.col("lo"), F.lit(True)) & F.coalesce(F.col("v") < F.col("hi"), F.lit(True))
+    return values.join(F.broadcast(table), "k").where(inside).select("at", "v")
+
+
+def _order_statistics(values: DataFrame, ranks: dict[Range, set[int]]) -> dict[tuple[int, int], float]:
+    """{(column, rank): value} for ranks counted from 0 in ranges that hold whole columns."""
+    found: dict[tuple[int, int], float] = {}
+    # For each range the sought (column, rank) and their places among the range's values.
+    open_ranges = {r: {(r[0], rank): rank for rank in wanted} for r, wanted in ranks.items() if wanted}
+    few: dict[Range, dict[tuple[int, int], int]] = defaultdict(dict)
+    cuts = F.percentile_approx("v", [i / STEPS for i in range(STEPS + 1)], 10 * STEPS)
+    while open_ranges:
+        ranges = list(open_ranges)
+        shapes = _within(values, ranges).groupBy("at").agg(F.count("v").alias("n"), cuts.alias("cuts")).collect()
+        guesses = defaultdict(dict)
+        for s in shapes:
+            for key, place in open_ranges[ranges[s["at"]]].items():
+                step = place * STEPS / s["n"]
+                low, high = s["cuts"][max(math.floor(step) - 1, 0)], s["cuts"][min(math.ceil(step) + 1, STEPS)]
+                guesses[s["at"], low, high][key] = place
+        table = values.sparkSession.createDataFrame([(i, *g) for i, g in enumerate(guesses)], "guess int, at int, low double, high double")
+        counts = _within(values, ranges).join(F.broadcast(table), "at").groupBy("guess").agg(
+            *[F.count_if(F.expr(c)) for c in ("v < low", "v <= low", "v < high", "v <= high")]).collect()
+        keys, next_ranges = list(guesses), defaultdict(dict)
+        for guess, below, to_low, to_high, through in counts:
+            at, low, high = keys[guess]
+            k, lo, hi = ranges[at]
+            for key, place in guesses[keys[guess]].items():
+                if below <= place < to_low:
+                    found[key] = low
+                elif to_high <= place < through:
+                    found[key] = high
+                elif to_low <= place < to_high:
+                    (few if to_high - to_low <= FEW else next_ranges)[k, low, high][key] = place - to_low
+                elif place < below:  # a sketch may be off
+                    next_ranges[k, lo, low][key] = place
+                else:
+                    next_ranges[k, high, hi][key] = place - through
+        open_ranges = next_ranges
+    if few:
+        ranges = list(few)
+        for r in _within(values, ranges).groupBy("at").agg(F.sort_array(F.collect_list("v")).alias("v")).collect():
+            found |= {key: r["v"][place] for key, place in few[ranges[r["at"]]].items()}
+    return found
+
+
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """{column: [quantile per prob]}, exact with linear interpolation between neighbours.
+    Null and NaN count as missing; a column without values has None for each quantile."""
+    values = _long(df, cols)
+    sizes = {r["k"]: r["n"] for r in values.groupBy("k").agg(F.count("v").alias("n")).collect()}
+    ends = lambda h: (math.floor(h), math.ceil(h))
+    ranks = {(k, None, None): {r for p in probs for r in ends(p * (n - 1))} for k, n in sizes.items()}
+    found = _order_statistics(values, ranks)
+
+    def quantile(k: int, p: float) -> float | None:
+        if k not in sizes:
+            return None
+        h = p * (sizes[k] - 1)
+        low, high = (found[k, r] for r in ends(h))
+        return low if low == high else low + (h - math.floor(h)) * (high - low)
+
+    return {c: [quantile(k, p) for p in probs] for k, c in enumerate(cols)}

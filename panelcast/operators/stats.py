@@ -161,17 +161,16 @@ def lag_one_autocorrelation(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Da
 
 def feature_drift(train: DataFrame, test: DataFrame, features: list[str]) -> DataFrame:
     """Per feature: coverage, mean and exact median in train and test, and the share of
-    test values outside the train range. Medians use the distributed exact selection
-    for large tables."""
+    test values outside the train range."""
     spark = train.sparkSession
 
     def side(df):
-        aggs = [F.count(F.lit(1)).alias("_rows")]
+        aggs = []
         for i, c in enumerate(features):
             aggs += [F.count(c).alias(f"_n{i}"), F.avg(c).alias(f"_m{i}"),
                      F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
         row = df.agg(*aggs).first()
-        med = exact_quantiles(df, features, [0.5], n_rows=row["_rows"])
+        med = exact_quantiles(df, features, [0.5])
         return row, med
 
     tr, tr_med = side(train)

@@ -105,14 +105,22 @@ def test_weighted_rmse(spark):
     assert zero.agg(*wrmse(F.col("err"), F.col("w"))).first()["wrmse"] is None
 
 
-def test_selected_quantiles_equal_the_aggregate(spark):
-    from panelcast.operators.quantiles import exact_quantiles, exact_quantiles_by_selection
-    rows = [(float(v), None if v % 3 == 0 else float(v * v)) for v in range(1, 40)] + [(5.0, 5.0)] * 4
-    df = spark.createDataFrame(rows, "a double, b double")
-    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    sel = exact_quantiles_by_selection(df, ["a", "b"], probs)
-    agg = exact_quantiles(df, ["a", "b"], probs)
-    for c in ("a", "b"):
-        assert all(math.isclose(x, y, abs_tol=1e-12) for x, y in zip(sel[c], agg[c]))
-    none = exact_quantiles_by_selection(df.where("a > 100"), ["a"], [0.5])
-    assert none == {"a": [None]}
+def test_exact_quantiles_equal_numpy(spark, monkeypatch):
+    import numpy as np
+
+    from panelcast.operators import quantiles
+    # Few steps and tiny fetched ranges, so that a small table needs several rounds.
+    monkeypatch.setattr(quantiles, "STEPS", 10)
+    monkeypatch.setattr(quantiles, "FEW", 3)
+    r = np.random.default_rng(1)
+    n = 2000
+    cols = {"smooth": r.normal(size=n), "ties": r.integers(0, 4, n).astype(float), "halves": np.repeat([0.0, 1.0], n // 2),
+            "constant": np.full(n, 7.0), "gaps": np.where(r.random(n) < 0.5, np.nan, r.normal(size=n) * 1e6), "empty": np.full(n, np.nan)}
+    rows = [tuple(None if np.isnan(v) and i % 2 else float(v) for v in row) for i, row in enumerate(zip(*cols.values()))]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols))
+    probs = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = quantiles.exact_quantiles(df, list(cols), probs)
+    for c, values in cols.items():
+        values = values[~np.isnan(values)]
+        assert got[c] == (pytest.approx(np.quantile(values, probs), rel=1e-12) if len(values) else [None] * len(probs))
+    assert quantiles.exact_quantiles(df.where("smooth > 100"), ["smooth"], [0.5]) == {"smooth": [None]}
