@@ -1,11 +1,9 @@
 """The truth table: the current realised target and weight of every published id.
 
-Merging a batch of feed messages is idempotent. Messages whose sequence number was
-already applied are dropped (an anti join against the applied-sequence log); the
-rest are reduced to one candidate per id and merged with the current row, keeping
-whichever message wins (higher revision, then later publication, then higher seq).
-The table and the log are written together as a new version, so a restart either
-sees the whole merge or none of it.
+Each row also holds the sequence numbers of all messages applied to its id, so a merge is
+one write of one table: a restart sees the whole merge or none of it, and a message that
+comes again, alone or in a replayed batch, changes nothing. An id has a handful of
+messages (a publication and its corrections), so the lists stay short.
 """
 
 from __future__ import annotations
@@ -14,55 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.truth import TRUTH_COLUMNS, latest_truth
-from panelcast.sources.store import AppendLog, VersionedTable
+from panelcast.sources.store import VersionedTable
 
 TRUTH_SCHEMA = ("id string, seq bigint, ts_index bigint, y_target double, weight double, revision int, "
-                "published_at timestamp, n_messages bigint")
+                "published_at timestamp, n_messages bigint, applied array<bigint>")
 FEED_COLUMNS = ["seq", "id", "ts_index", "y_target", "weight", "revision", "published_at"]
 
 
 class TruthStore:
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.truth = VersionedTable(f"{self.root}/truth")
-        self.log = AppendLog(f"{self.root}/applied", "seq bigint, id string")
+        self.truth = VersionedTable(f"{root.rstrip('/')}/truth")
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def _stored(self, spark: SparkSession) -> DataFrame:
         t = self.truth.read(spark)
         return t if t is not None else spark.createDataFrame([], TRUTH_SCHEMA)
 
-    def applied(self, spark: SparkSession) -> DataFrame | None:
-        """Sequence numbers of committed merges (a log written by a merge that died
-        before its truth version counts not and is overwritten by the next merge)."""
-        current = self.truth.latest(spark)
-        return None if current is None else self.log.read(spark, upto=current)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._stored(spark).select(*TRUTH_COLUMNS)
 
-    def merge(self, messages: DataFrame) -> int:
-        """Apply a batch of feed messages; returns the number of new messages."""
+    def merge(self, messages: DataFrame) -> None:
+        """Apply a batch of feed messages. The winner of an id has the highest revision,
+        then the latest publication, then the highest sequence number."""
         spark = messages.sparkSession
-        msgs = messages.select(*FEED_COLUMNS).dropDuplicates(["seq"])
-        seen = self.applied(spark)
-        if seen is not None:
-            msgs = msgs.join(seen.select("seq"), "seq", "left_anti")
-        msgs = msgs.cache()
-        n_new = msgs.count()
-        if n_new == 0:
-            msgs.unpersist()
-            return 0
-        cand = latest_truth(msgs)
-        cur = self.truth.read(spark)
-        if cur is None:
-            merged = cand
-        else:
-            key = lambda p: F.struct(F.col(f"{p}.revision"), F.col(f"{p}.published_at"), F.col(f"{p}.seq"))
-            j = cur.alias("c").join(cand.alias("n"), "id", "full")
-            new_wins = F.col("c.seq").isNull() | (F.col("n.seq").isNotNull() & (key("n") > key("c")))
-            pick = lambda c: F.when(new_wins, F.col(f"n.{c}")).otherwise(F.col(f"c.{c}")).alias(c)
-            merged = j.select("id", *[pick(c) for c in TRUTH_COLUMNS[1:-1]],
-                              (F.coalesce(F.col("c.n_messages"), F.lit(0)) +
-                               F.coalesce(F.col("n.n_messages"), F.lit(0))).alias("n_messages"))
-        version = (self.truth.latest(spark) or 0) + 1
-        self.log.append(msgs.select("seq", "id"), version)
-        self.truth.write(merged.select(*TRUTH_COLUMNS), version)
-        msgs.unpersist()
-        return n_new
+        new = messages.select(*FEED_COLUMNS).dropDuplicates(["seq"])
+        new = latest_truth(new).join(new.groupBy("id").agg(F.collect_set("seq").alias("applied")), "id")
+        key = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in ("revision", "published_at", "seq")])
+        both = self._stored(spark).alias("c").join(new.alias("n"), "id", "full")
+        new_wins = F.col("c.seq").isNull() | (F.col("n.seq").isNotNull() & (key("n") > key("c")))
+        pick = [F.when(new_wins, F.col(f"n.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in TRUTH_COLUMNS[1:-1]]
+        none = F.array().cast("array<bigint>")
+        applied = F.array_union(F.coalesce("c.applied", none), F.coalesce("n.applied", none))
+        merged = both.select("id", *pick, applied.alias("applied")).withColumn("n_messages", F.size("applied").cast("long"))
+        self.truth.write(merged, (self.truth.latest(spark) or 0) + 1)

@@ -40,12 +40,26 @@ def test_truth_stream_equals_batch_truth_across_restart(spark, sf001):
 def test_truth_merge_is_idempotent(spark, sf001):
     feed = spark.read.parquet(os.path.join(sf001, "target_feed.parquet"))
     store = TruthStore(tempfile.mkdtemp(prefix="truth-"))
-    assert store.merge(feed) > 0
+    store.merge(feed)
     first = _rows(store.read(spark))
-    assert store.merge(feed) == 0
+    assert first == _rows(latest_truth(feed))
+    store.merge(feed)
     assert _rows(store.read(spark)) == first
 
 
+def test_a_merge_that_died_while_writing_is_applied_again(spark):
+    # Made-up feed messages: the second batch dies before its table is committed.
+    schema = "seq bigint, id string, ts_index bigint, y_target double, weight double, revision int, published_at timestamp"
+    batches = [spark.createDataFrame([(n, f"x{n}", 1, float(n), 1.0, 1, datetime(2026, 1, n))], schema) for n in (1, 2)]
+    store = TruthStore(tempfile.mkdtemp(prefix="truth-"))
+    store.merge(batches[0])
+    store.merge(batches[1])
+    os.remove(os.path.join(store.truth.path(2), "_SUCCESS"))
+    assert [r["id"] for r in store.read(spark).collect()] == ["x1"]
+    store.merge(batches[1])
+    assert sorted((r["id"], r["n_messages"]) for r in store.read(spark).collect()) == [("x1", 1), ("x2", 1)]
+
+
 def test_late_losing_message_does_not_replace_the_winner(spark):
     # Made-up feed messages for one id: revision 2 arrives first, revision 1 later.
     schema = "seq bigint, id string, ts_index bigint, y_target double, weight double, revision int, published_at timestamp"
