@@ -9,7 +9,6 @@ prefix that many words share is encoded once.
 
 from __future__ import annotations
 
-import gc
 import json
 import os
 from array import array
@@ -20,8 +19,9 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.llm.tables import read_table
 
@@ -31,9 +31,6 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BLOCK_CHARS = 1 << 18
 #: Words whose encodings a worker remembers.
 KNOWN_WORDS = 200_000
-#: Longer words are walked alone, without trie nodes.
-LONG_WORD = 256
-_END = -1
 
 
 def _byte_letters() -> dict[str, int]:
@@ -68,10 +65,12 @@ class BpeCodec:
         self.ids = {b: i for b, i in self.ids.items() if i in self.left_edge}
         self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
         self.longest = max(map(len, self.ids))
+        self.sizes = {i: len(b) for b, i in self.ids.items()} | {-1: 0}
+        self.packed = {i: array("i", [i]).tobytes() for i in self.ids.values()}
         self.words = regex.compile(WORDS)
         self.between_words = regex.compile(r"(?<=\S)(?= \S)")
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.may_follow: dict[int, bool] = {}
+        self.apart = lru_cache(KNOWN_WORDS)(self._apart)
         self.known: dict[str, bytes] = {}
 
     def _apart(self, before: int, token: int, until: float = float("inf")) -> bool:
@@ -95,64 +94,48 @@ class BpeCodec:
             else:
                 j += 1
 
-    def _last_token(self, path: bytearray, n: int, last) -> int:
-        """Last token of the encoding of path[:n], given those of all shorter prefixes."""
-        # Only one suffix fits, so the likely ones go first: the last token grown by the
-        # new byte, then shorter ones, then longer ones.
-        grown = n - 1 - (len(self.token_bytes[last[n - 1]]) if n > 1 else 0)
-        for start in chain(range(grown, n), range(grown - 1, max(-1, n - self.longest - 1), -1)):
-            token = self.ids.get(bytes(path[start:n]))
-            if token is None:
-                continue
-            if start == 0:
-                return token
-            pair = last[start] << 32 | token
-            ok = self.may_follow.get(pair)
-            if ok is None:
-                ok = self.may_follow[pair] = self._apart(last[start], token)
-            if ok:
+    def _longer_token(self, word: bytes, n: int, last: list[int]) -> int:
+        """Last token of the encoding of word[:n] if it takes in more than the last token
+        of the prefix before grown by one byte."""
+        for start in range(n - 2 - self.sizes[last[n - 1]], max(-1, n - self.longest - 1), -1):
+            token = self.ids.get(word[start:n])
+            if token is not None and (start == 0 or self.apart(last[start], token)):
                 return token
         raise ValueError("the vocabulary lacks a byte")
 
-    def _unwound(self, n: int, last) -> bytes:
-        """The whole encoding of a prefix, as 32-bit ids."""
-        out = array("i")
-        while n:
-            out.append(last[n])
-            n -= len(self.token_bytes[last[n]])
-        out.reverse()
-        return out.tobytes()
-
     def learn(self, words: set[str]) -> None:
-        """Encode new words by one walk over their trie."""
-        root: dict = {}
-        for w in words:
-            data = w.encode()
-            if len(data) > LONG_WORD:
-                path, last = bytearray(data), array("q", [-1])
-                for n in range(1, len(data) + 1):
-                    last.append(self._last_token(path, n, last))
-                self.known[w] = self._unwound(len(data), last)
-                continue
-            node = root
-            for b in data:
-                child = node.get(b)
-                if child is None:
-                    child = node[b] = {}
-                node = child
-            node[_END] = w
-        path, last = bytearray(LONG_WORD), [-1] * (LONG_WORD + 1)
-        stack = [(0, b, child) for b, child in root.items()]
-        while stack:
-            n, byte, node = stack.pop()
-            path[n] = byte
-            n += 1
-            last[n] = self._last_token(path, n, last)
-            for b, child in node.items():
-                if b == _END:
-                    self.known[child] = self._unwound(n, last)
+        """Encode new words by one depth-first walk over their trie.
+
+        Sorted words are a trie in depth-first order: each one branches off its
+        predecessor's path where their common prefix ends. ``last`` holds the last tokens
+        of the prefixes on the path, so a word starts from what it shares.
+        """
+        ids, sizes, apart, packed = self.ids, self.sizes, self.apart, self.packed
+        path, last = b"", [-1]
+        for text in sorted(words):
+            word = text.encode()
+            shared = 0
+            for x, y in zip(path, word):
+                if x != y:
+                    break
+                shared += 1
+            del last[shared + 1:]
+            for n in range(shared + 1, len(word) + 1):
+                # Only one token fits, so the likely ones go first: the last token grown by
+                # the new byte, then shorter ones.
+                for start in range(n - 1 - sizes[last[-1]], n):
+                    token = ids.get(word[start:n])
+                    if token is not None and (start == 0 or apart(last[start], token)):
+                        break
                 else:
-                    stack.append((n, b, child))
+                    token = self._longer_token(word, n, last)
+                last.append(token)
+            path = word
+            tokens, n = [], len(word)
+            while n:
+                tokens.append(packed[last[n]])
+                n -= sizes[last[n]]
+            self.known[text] = b"".join(tokens[::-1])
 
     def _pieces(self, text: str) -> Iterator[str]:
         """The text in pieces of bounded length that end between two words."""
@@ -164,20 +147,15 @@ class BpeCodec:
 
     def encode_block(self, texts: list[str]) -> list[np.ndarray]:
         split = [self.specials.split(t) if self.specials else [t] for t in texts]
-        words = [[w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.words.findall(part))] for parts in split]
+        words = [self.words.findall(parts[0]) for parts in split]
+        for found, parts in zip(words, split, strict=True):
+            for special, part in zip(parts[1::2], parts[2::2], strict=True):
+                found.append(special)
+                found.extend(self.words.findall(part))
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        if len(self.may_follow) > KNOWN_WORDS:
-            self.may_follow.clear()
         self.known.update({t: array("i", [i]).tobytes() for t, i in self.special.items()})
-        new = set(chain.from_iterable(words)).difference(self.known)
-        collecting = gc.isenabled()
-        gc.disable()  # a trie is many small objects without cycles, each visited again and again
-        try:
-            self.learn(new)
-        finally:
-            if collecting:
-                gc.enable()
+        self.learn(set(chain.from_iterable(words)).difference(self.known))
         look = self.known.__getitem__
         return [np.frombuffer(b"".join(map(look, w)), dtype=np.int32) for w in words]
 
@@ -216,43 +194,39 @@ def tokenizer_file(path: str | None = None) -> str:
         return f.read()
 
 
-def encoded(text: Column, tokenizer_json: str) -> Column:
-    """A text as struct<token_ids: array<int>, decoded_text: string>: its tokens and what
-    they decode to. A null or empty text has no tokens and an empty text. Strings of
-    special tokens in a text become the special tokens.
-
-    One function does both, so a task needs one worker that holds the vocabulary."""
-
-    @F.arrow_udf("struct<token_ids: array<int>, decoded_text: string>")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(tokenizer_json)
-        done = [_coded(codec, [], 0)]
-        block: list[np.ndarray] = []
-        size = 0
-        for ids in codec.encode(t.as_py() for t in texts):
-            block.append(ids)
-            size += len(ids)
-            if size > BLOCK_CHARS:
-                done.append(_coded(codec, block, size))
-                block, size = [], 0
-        return pa.concat_arrays([*done, _coded(codec, block, size)])
-
-    return encode(text)
-
-
-def _coded(codec: BpeCodec, ids: list[np.ndarray], size: int) -> pa.StructArray:
-    ends = np.zeros(len(ids) + 1, dtype=np.int32)
-    np.cumsum([len(x) for x in ids], out=ends[1:])
-    values = np.concatenate(ids) if size else np.empty(0, np.int32)
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
-                                       pa.array([codec.decode(x.tolist()) for x in ids], pa.string())],
-                                      names=["token_ids", "decoded_text"])
-
-
 def tokenized_documents(docs: DataFrame, text_col: str = "text", path: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids`` and ``decoded_text``; columns of these names are replaced."""
-    coded = encoded(F.col(text_col), tokenizer_file(path))
-    return docs.drop("token_ids", "decoded_text").withColumns({"token_ids": coded["token_ids"], "decoded_text": coded["decoded_text"]})
+    """``docs`` with ``token_ids`` and ``decoded_text``, the tokens of each text and what
+    they decode to; columns of these names are replaced. A null or empty text has no tokens
+    and an empty text. Strings of special tokens in a text become the special tokens.
+
+    One function encodes and decodes, so a task needs one worker that holds the vocabulary,
+    and rows leave it in blocks of bounded size."""
+    contents = tokenizer_file(path)
+    docs = docs.drop("token_ids", "decoded_text")
+    names, at = [*docs.columns, "token_ids", "decoded_text"], docs.columns.index(text_col)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(contents)
+
+        def coded(rows: pa.RecordBatch, ids: list[np.ndarray]) -> pa.RecordBatch:
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+            texts = pa.array([codec.decode(x.tolist()) for x in ids], pa.string())
+            return pa.RecordBatch.from_arrays([*rows.columns, tokens, texts], names=names)
+
+        for b in batches:
+            done, size, block = 0, 0, []
+            for ids in codec.encode(t.as_py() for t in b.column(at)):
+                block.append(ids)
+                size += len(ids)
+                if size > BLOCK_CHARS:
+                    yield coded(b.slice(done, len(block)), block)
+                    done, size, block = done + len(block), 0, []
+            yield coded(b.slice(done), block)
+
+    schema = T.StructType([*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded_text", T.StringType())])
+    return docs.mapInArrow(code, schema)
 
 
 def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
