@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.llm.tables import read_table
+from panelcast.llm.tables import bound_batches, read_table
 
 #: How byte-level BPE cuts a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -201,6 +201,7 @@ def tokenized_documents(docs: DataFrame, text_col: str = "text", path: str | Non
 
     One function encodes and decodes, so a task needs one worker that holds the vocabulary,
     and rows leave it in blocks of bounded size."""
+    bound_batches(docs.sparkSession)
     contents = tokenizer_file(path)
     docs = docs.drop("token_ids", "decoded_text")
     names, at = [*docs.columns, "token_ids", "decoded_text"], docs.columns.index(text_col)

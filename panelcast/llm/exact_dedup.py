@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.tables import read_table, stored
+from panelcast.llm.tables import bound_batches, read_table, stored
 
 CHUNK_BYTES = 1 << 16
 #: Two primes below 2**31: sums of byte * power stay far below 2**63.
@@ -61,6 +61,7 @@ def text_fingerprints(docs: DataFrame, id_col: str, text_col: str, chunk_bytes:
     ``digest`` is the SHA-256 of the text and ``copies`` the number of equal rows. A null
     text counts as empty.
     """
+    bound_batches(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     whole = docs.select(F.col(id_col).alias("id"), text.alias("b"), F.unhex(F.sha2(text, 256)).alias("digest"))
     chunks = whole.select("id", "digest", F.posexplode(F.expr(

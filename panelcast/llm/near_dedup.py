@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
 from panelcast.llm.shingles import band_keys, min_max_signature, set_key, shingle_set
-from panelcast.llm.tables import read_table, stored
+from panelcast.llm.tables import bound_batches, read_table, stored
 
 PERMUTATIONS = 80
 BANDS = 32
@@ -57,6 +57,7 @@ def set_signatures(docs: DataFrame, id_col: str, text_col: str, width: int) -> D
                 _binary([None if s is None else marks(s) for s in signs])],
                 names=["id", "n", "set_key", "bands", "marks"])
 
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), text_col)
     return rows.mapInArrow(sign, f"id {rows.schema['id'].dataType.simpleString()}, n long, set_key binary, bands array<long>, marks binary")
 

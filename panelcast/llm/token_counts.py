@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.tables import read_table
+from panelcast.llm.tables import bound_batches, read_table
 
 SPACE = "▁"
 #: Below the lowest score of the vocabulary by this much: a character without a piece.
@@ -110,6 +110,7 @@ def token_count(text: Column, vocabulary: tuple[tuple[str, float], ...]) -> Colu
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unigram tokens and characters of every document, to plan a training budget."""
+    bound_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", token_count(F.col("text"), unigram_vocabulary()).alias("n_tokens"),
                        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
