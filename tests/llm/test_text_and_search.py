@@ -75,3 +75,10 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     captures = spark.createDataFrame([(i, u, d and day(d)) for i, (u, d, _) in enumerate(asked)], "n int, url string, fetched_at timestamp")
     found = {r["n"]: r["listed_domain"] for r in judged_captures(captures, entries).collect()}
     assert found == {i: want for i, (_, _, want) in enumerate(asked)}
+
+
+def test_token_columns_replace_older_ones_and_an_empty_table_stays_empty(documents):
+    docs = documents([(1, None, None, None), (2, "", None, None), (2, "two words", None, None)]).withColumn("token_ids", F.lit("old"))
+    rows = tokenized_documents(docs).orderBy("doc_id", "text").collect()
+    assert [(r["doc_id"], len(r["token_ids"]), r["decoded_text"]) for r in rows] == [(1, 0, ""), (2, 0, ""), (2, 2, "two words")]
+    assert tokenized_documents(docs.where("doc_id > 2")).count() == 0
