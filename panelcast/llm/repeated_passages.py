@@ -10,7 +10,10 @@ document or another. Every byte that a repeated string covers is removed.
    into one with a count.
 3. Different runs of one hash are the edges of repeated passages. Their texts are brought
    together and their suffixes sorted; equal windows are then neighbours in the order.
-4. The repeated windows go back to their documents, which lose the bytes they cover.
+4. A line that very many documents hold, each time before another text, gives one hash more
+   runs than a task can sort. Their windows are filed again, each under a hash of all its
+   bytes, and counted.
+5. The repeated windows go back to their documents, which lose the bytes they cover.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.near_dedup import _groups
@@ -30,6 +33,8 @@ LENGTH = 200
 GRAM = 64
 #: Bytes of run texts whose suffixes are sorted together; the runs of one hash stay together.
 SORT_BYTES = 1 << 11
+#: Bytes of run texts of one hash up to which their suffixes are sorted.
+MOST_SORTED = 1 << 17
 _BASE = 0x9E3779B97F4A7C15 | 1
 _RANDOM = np.random.default_rng(17).integers(1, 1 << 63, size=256, dtype=np.uint64)
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
@@ -49,13 +54,22 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any stretch of the bytes follows."""
+    return np.concatenate([[np.uint64(0)], np.cumsum(_RANDOM[data] * _powers_to(len(data) + 1)[0][:len(data)], dtype=np.uint64)])
+
+
+def _stretch_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all stretches of ``size`` bytes."""
+    return _mixed((sums[size:] - sums[:-size]) * _powers_to(len(sums))[1][:len(sums) - size])
+
+
 def window_runs(text: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one least gram hash: the hash, the first window, the number of
     windows, a hash of the bytes they cover, and whether the gram occurs there twice."""
     data = np.frombuffer(text, dtype=np.uint8)
-    up, down = _powers_to(len(data) + 1)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_RANDOM[data] * up[:len(data)], dtype=np.uint64)])
-    grams = _mixed((sums[gram:] - sums[:-gram]) * down[:len(data) - gram + 1])
+    sums = _sums(data)
+    grams, down = _stretch_hashes(sums, gram), _powers_to(len(sums))[1]
     least, span, width = grams, 1, length - gram + 1
     while span < width:  # least of `span` grams, doubled up to the width of a window
         step = min(span, width - span)
@@ -122,6 +136,35 @@ def _sorted_runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return find
 
 
+def _hashed_windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each window of the runs, with its place and a hash of its bytes."""
+        names = ["gram", "cover", "windows", "copies"]
+        for b in batches:
+            for k in range(0, b.num_rows, 500):
+                part = b.slice(k, 500)
+                words = [_stretch_hashes(_sums(np.frombuffer(t.as_py(), dtype=np.uint8)), length) for t in part.column("piece")]
+                owner = pa.array(np.repeat(np.arange(len(words)), [len(w) for w in words]))
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c).take(owner) for c in names), pa.array(np.concatenate([np.arange(len(w)) for w in words])),
+                     pa.array(np.concatenate(words).view(np.int64))], names=[*names, "at", "word"])
+
+    return cut
+
+
+def _counted_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """``gram, cover, windows, lo, hi``: stretches of repeated windows in the runs that occur
+    once. No task needs the runs of one gram together."""
+    key = ["gram", "cover", "windows"]
+    windows = stored(pieces.mapInArrow(_hashed_windows(length), "gram long, cover long, windows int, copies long, at long, word long"), "crowded-windows")
+    again = windows.groupBy("gram", "word").agg(F.sum("copies").alias("n")).where("n > 1").select("gram", "word")
+    again = stored(again, "repeated-words")  # a plain table, so that the rows of a common window can be split
+    found = windows.where("copies = 1").join(again.hint("merge"), ["gram", "word"], "left_semi")
+    # In a stretch of consecutive windows, place and rank differ by the same number.
+    found = found.withColumn("stretch", F.col("at") - F.row_number().over(Window.partitionBy(*key).orderBy("at")))
+    return found.groupBy(*key, "stretch").agg(F.min("at").alias("lo"), F.max("at").alias("hi")).select(*key, "lo", "hi")
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """``id, spans``: for each document with a repeated string, the first and the last
     window of every stretch of repeated windows. ``docs`` has ``id`` and binary ``text``."""
@@ -144,18 +187,21 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     key = ["gram", "cover", "windows"]
     kinds = runs.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "at")).alias("sample"), F.max("twice").alias("twice"))
     kinds = stored(kinds, "run-kinds")
-    mixed = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("t")).where("n > 1 or t").select("gram")
-    edges = stored(kinds.join(mixed, "gram", "left_semi"), "edge-runs")
+    mixed = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("t"), F.sum(F.col("windows") + F.lit(length - 1)).alias("bytes"))
+    mixed = mixed.where("n > 1 or t").select("gram", (F.col("bytes") > MOST_SORTED).alias("crowded"))
+    edges = stored(kinds.join(mixed, "gram"), "edge-runs")
     whole = kinds.where("copies > 1").select(*key, F.lit(0).alias("lo"), (F.col("windows") - 1).alias("hi"))
     # One text of each kind, cut out where it stands.
     wanted = edges.groupBy(F.col("sample.id").alias("id")).agg(
-        F.collect_list(F.struct(F.col("sample.at").alias("at"), *key, "copies")).alias("cuts"))
+        F.collect_list(F.struct(F.col("sample.at").alias("at"), *key, "copies", "crowded")).alias("cuts"))
     pieces = docs.join(wanted, "id").select(F.inline("cuts"), "text").select(
-        *key, "copies", F.expr(f"substring(text, at + 1, windows + {length - 1})").alias("piece"))
-    pieces = pieces.select("gram", "cover", "copies", "piece").repartition("gram").sortWithinPartitions("gram", "cover")
-    partly = pieces.mapInArrow(_sorted_runs(length), "gram long, cover long, windows long, lo long, hi long")
+        *key, "copies", "crowded", F.expr(f"substring(text, at + 1, windows + {length - 1})").alias("piece"))
+    pieces = stored(pieces, "edge-texts")
+    few = pieces.where("not crowded").select("gram", "cover", "copies", "piece").repartition("gram").sortWithinPartitions("gram", "cover")
+    partly = few.mapInArrow(_sorted_runs(length), "gram long, cover long, windows long, lo long, hi long")
     partly = partly.join(kinds.where("copies = 1").select(*key), key, "left_semi").select(*key, "lo", "hi")
-    found = stored(whole.union(partly), "repeated-windows")
+    found = whole.union(partly).union(_counted_windows(pieces.where("crowded"), length))
+    found = stored(found, "repeated-windows")
     return (runs.join(found, key).groupBy("id")
             .agg(F.collect_list(F.struct((F.col("at") + F.col("lo")).cast("int").alias("lo"), (F.col("at") + F.col("hi")).cast("int").alias("hi"))).alias("spans")))
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from panelcast.llm import repeated_passages
 from panelcast.llm.components import connected_components
 from panelcast.llm.exact_dedup import duplicate_groups, without_copies
 from panelcast.llm.near_dedup import near_duplicate_groups, without_near_copies
@@ -68,3 +69,24 @@ def test_repeated_strings_are_removed_as_by_brute_force(documents):
         gone = {p for k in range(len(t) - n + 1) if seen[t[k:k + n]] > 1 for p in range(k, k + n)}
         assert bytes(found[i]["kept_text"]) == bytes(b for p, b in enumerate(t) if p not in gone)
         assert (found[i]["n_removed"], found[i]["n_spans"]) == (len(gone), sum(p - 1 not in gone for p in gone))
+
+
+def test_a_line_before_ever_new_texts_is_never_sorted_as_a_whole(documents, monkeypatch):
+    sort = repeated_passages.repeated_windows
+
+    def bounded(runs, copies, length):
+        assert sum(map(len, runs)) < 150_000
+        return sort(runs, copies, length)
+
+    monkeypatch.setattr(repeated_passages, "repeated_windows", bounded)
+    # Made-up texts: a common line of 90 bytes between hexadecimal digests.
+    line = "".join(chr(97 + i * i % 23) for i in range(90))
+    new = [hashlib.sha512(str(i).encode()).hexdigest() for i in range(1500)]
+    texts = [n + line + n[::-1] for n in new] + [new[0][-40:] + line + "!", new[1] + line + "?" * 90]
+    n = 80
+    seen = Counter(t[k:k + n] for t in texts for k in range(len(t) - n + 1))
+    found = without_repeats(documents([(i, t, None, None) for i, t in enumerate(texts)]), "doc_id", "text", length=n)
+    for r in found.collect():
+        t = texts[r["id"]]
+        gone = {p for k in range(len(t) - n + 1) if seen[t[k:k + n]] > 1 for p in range(k, k + n)}
+        assert bytes(r["kept_text"]).decode() == "".join(c for p, c in enumerate(t) if p not in gone)
