@@ -95,11 +95,12 @@ def language_profiles(docs: DataFrame, text_col: str, lang_col: str, size: int =
 
 
 def predicted_language(text: Column, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> Column:
-    """struct<lang: string, score: double> for a text.
+    """struct<lang: string, score: double, letters: boolean> for a text.
 
     ``score`` is 1 for a document whose n-grams all stand in place and 0 if the profile
     has none of them. Of equally near languages the first in code-point order wins. A text
-    that is null or has no letter is ``und`` with score 0, as is everything without profiles.
+    that is null or has no letter is ``und`` with score 0, as is everything without profiles;
+    ``letters`` tells the two apart.
     """
     langs = sorted(profiles)
     grams = np.unique(np.array([g for p in profiles.values() for g in p] or [-1], dtype=np.int64))
@@ -107,22 +108,22 @@ def predicted_language(text: Column, profiles: dict[str, list[int]], size: int =
     for k, lang in enumerate(langs):
         places[np.searchsorted(grams, profiles[lang]), k] = np.arange(len(profiles[lang]))
 
-    def nearest(t: str | None) -> tuple[str, float]:
-        found = gram_counts(t) if langs else None
-        if found is None:
-            return UNKNOWN, 0.0
+    def nearest(t: str | None) -> tuple[str, float, bool]:
+        found = gram_counts(t)
+        if found is None or not langs:
+            return UNKNOWN, 0.0, found is not None
         own = found[0][np.argsort(-found[1], kind="stable")[:size]]
         at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
         there = np.where((grams[at] == own)[:, None], places[at], -1)
         apart = np.where(there < 0, size, np.abs(there - np.arange(len(own))[:, None])).sum(axis=0)
         best = int(np.argmin(apart))
-        return langs[best], float(1 - apart[best] / (size * len(own)))
+        return langs[best], float(1 - apart[best] / (size * len(own))), True
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, letters: boolean>")
     def predict(texts: pa.Array) -> pa.Array:
         found = [nearest(t.as_py()) for t in texts]
-        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                                          names=["lang", "score"])
+        return pa.StructArray.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.float64(), pa.bool_()))],
+                                          names=["lang", "score", "letters"])
 
     return predict(text)
 

@@ -15,10 +15,11 @@ from panelcast.llm.source_mix import mixed_documents
 
 def drop_unreadable_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any language, that is without a text or a letter. Where the
-    language was not given, the predicted one is filled in."""
-    found = predicted_language(F.col("text"), language_profiles(docs, "text", "lang"))["lang"]
-    read = docs.withColumn("__lang", found).where(F.col("__lang") != UNKNOWN)
-    return read.withColumn("lang", F.coalesce("lang", "__lang")).select(*docs.columns)
+    language was not given, the predicted one is filled in; it stays null if no document
+    has one to learn from."""
+    found = predicted_language(F.col("text"), language_profiles(docs, "text", "lang"))
+    read = docs.withColumn("__found", found).where("__found.letters")
+    return read.withColumn("lang", F.coalesce("lang", F.nullif("__found.lang", F.lit(UNKNOWN)))).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

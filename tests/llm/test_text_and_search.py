@@ -9,6 +9,7 @@ from tokenizers import Tokenizer, models
 
 from panelcast.llm.bpe_codec import tokenized_documents
 from panelcast.llm.language_id import document_languages, language_profiles, predicted_language
+from panelcast.llm.pipeline_stages import drop_unreadable_languages
 from panelcast.llm.token_counts import token_count, unigram_vocabulary
 from panelcast.llm.url_filter import judged_captures
 from panelcast.llm.vector_search import top_inner_products
@@ -52,6 +53,12 @@ def test_texts_without_letters_have_no_language(documents):
     assert found == {1: "en", 2: "fr", 3: "und", 4: "und", 5: "und"}
 
 
+def test_documents_with_letters_stay_when_no_language_is_given(documents, spark):
+    docs = documents([(1, "the cat", None, "s"), (2, "12 !?", None, "s"), (3, None, None, "s"), (4, "le chat", None, None)])
+    kept = drop_unreadable_languages(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(1, None), (4, None)]
+
+
 def test_search_equals_all_products_with_ties(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-9, 10, size=(400, 6))
