@@ -42,14 +42,23 @@ def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(square, 0))
 
 
+def _same_ids(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal ids together, and where in it each id starts. Ids that
+    are in order already keep it."""
+    codes = ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    order = np.argsort(codes, kind="stable")
+    return order, np.flatnonzero(np.diff(codes[order], prepend=-1))
+
+
 def top_inner_products(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column, k: int) -> DataFrame:
-    """``query_id, rank, id, score``: for each query row the ``k`` other rows with the
-    largest inner products, ties to the smaller id.
+    """``query_id, rank, id, score``: for each query id the ``k`` other ids with the largest
+    inner products, ties to the smaller id.
 
     Components must be whole numbers whose products stay below 2**53, so scores are exact.
     Vectors that are null take no part; a vector shorter than others counts as ending in
-    zeros. Rows that share the query's id are the query itself. With fewer than ``k`` other
-    rows all are returned.
+    zeros. Rows that share an id, or have none, count as one, by the best score of any of
+    them; those that share the query's id are the query itself. With fewer than ``k`` other
+    ids all are returned.
     """
     v = stored(vectors.where(F.col(vector_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("q")), "vectors")
@@ -65,30 +74,32 @@ def top_inner_products(vectors: DataFrame, id_col: str, vector_col: str, is_quer
     pivots = _lifted(_matrix(pd.Series([r["v"] for r in sample]), width), radius2)
 
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of each batch: the k + 1 data nearest to each pivot, the farthest query and the queries of its cell."""
+        """Of each batch: the k + 1 ids nearest to each pivot, the farthest query and the queries of its cell."""
         for b in batches:
             if not b.num_rows:
                 continue
             x, q = _matrix(b.column("v"), width), b.column("q").to_numpy(zero_copy_only=False)
-            near = np.sort(_distances(_lifted(x, radius2), pivots), axis=0)[:k + 1]
-            out = [(c, "near", d) for c in range(len(pivots)) for d in near[:, c]]
+            order, first = _same_ids(b.column("id"))
+            apart = np.minimum.reduceat(_distances(_lifted(x, radius2), pivots)[order], first, axis=0)
+            near = np.argpartition(apart, min(k, len(apart) - 1), axis=0)[:k + 1]
+            out = [(c, "near", apart[i, c], order[first[i]]) for c in range(len(pivots)) for i in near[:, c]]
             if q.any():
                 own = _distances(_lifted(x[q], radius2, True), pivots)
                 cell = own.argmin(axis=1)
-                out += [(int(c), "far", float(own[cell == c, c].max())) for c in np.unique(cell)]
-                out += [(int(c), "queries", float((cell == c).sum())) for c in np.unique(cell)]
-            yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int32(), pa.string(), pa.float64()))],
-                                             names=["cell", "what", "x"])
+                out += [(int(c), "far", float(own[cell == c, c].max()), None) for c in np.unique(cell)]
+                out += [(int(c), "queries", float((cell == c).sum()), None) for c in np.unique(cell)]
+            columns = [pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int32(), pa.string(), pa.float64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*columns[:3], b.column("id").take(columns[3])], names=["cell", "what", "x", "id"])
 
-    parts = stored(v.mapInArrow(summary, "cell int, what string, x double"), "cell-summaries")
+    parts = stored(v.mapInArrow(summary, f"cell int, what string, x double, id {id_type}"), "cell-summaries")
     place = F.row_number().over(Window.partitionBy("cell").orderBy("x"))
-    near = parts.where("what = 'near'").withColumn("place", place).where(F.col("place") <= k + 1).collect()
+    near = parts.where("what = 'near'").groupBy("cell", "id").agg(F.min("x").alias("x")).withColumn("place", place).where(F.col("place") <= k + 1).collect()
     reach = {r["cell"]: (r["far"], r["queries"]) for r in parts.where("what <> 'near'").groupBy("cell").agg(
         F.max(F.when(F.col("what") == "far", F.col("x"))).alias("far"), F.sum(F.when(F.col("what") == "queries", F.col("x"))).alias("queries")).collect()}
     apart = _distances(pivots, pivots)
     cells = sorted(reach)
     # A query of cell c is at most `far` from its pivot, and so its k-th neighbour at most `bound` from it.
-    # The data near one pivot are distinct rows; each pivot alone gives a bound, the least one counts.
+    # The data near one pivot have distinct ids; each pivot alone gives a bound, the least one counts.
     held = {j: sorted(r["x"] for r in near if r["cell"] == j) for j in range(len(pivots))}
     bound = {c: min((reach[c][0] + apart[c, j] + d[k] for j, d in held.items() if len(d) > k), default=np.inf) for c in cells}
     limit = np.array([(bound[c] + reach[c][0]) * (1 + 1e-9) + 1e-3 for c in cells])
@@ -127,6 +138,9 @@ def top_inner_products(vectors: DataFrame, id_col: str, vector_col: str, is_quer
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
         score = _matrix(asks["v"], width) @ _matrix(data["v"], width).T
         ids, own = data["id"].to_numpy(), asks["id"].to_numpy()
+        _, first = _same_ids(pa.array(data["id"], from_pandas=True))
+        if len(first) < len(ids):
+            score, ids = np.maximum.reduceat(score, first, axis=1), ids[first]
         score[own[:, None] == ids] = -np.inf
         out = []
         for _ in range(min(k, len(ids))):  # the first of equal scores has the smallest id
@@ -137,8 +151,8 @@ def top_inner_products(vectors: DataFrame, id_col: str, vector_col: str, is_quer
         return found[np.isfinite(found["score"])]
 
     dealt = v.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(1 << 40))).mapInArrow(deal, f"part long, asks boolean, id {id_type}, v array<double>")
-    best = dealt.groupBy("part").applyInPandas(solve, answer)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    best = dealt.groupBy("part").applyInPandas(solve, answer).groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("id")))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", F.col("score").cast("long"))
 
 

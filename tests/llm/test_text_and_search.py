@@ -73,6 +73,14 @@ def test_search_equals_all_products_with_ties(spark):
     assert len(got) == 40
 
 
+def test_search_counts_repeated_rows_once(spark):
+    # Queries, neighbours and rows without an id are there several times, one id with two vectors.
+    rows = [(0, [9.0, 0.0])] * 4 + [(i, [float(9 - i), 1.0]) for i in range(1, 8) for _ in range(3)] + [(7, [8.0, 0.0])] + [(None, [5.0, 0.0])] * 3
+    found = top_inner_products(spark.createDataFrame(rows, "n long, v array<double>").repartition(3), "n", "v", F.col("n") == 0, 6).collect()
+    assert sorted((r["rank"], r["id"], r["score"]) for r in found) == [
+        (1, 1, 72), (2, 7, 72), (3, 2, 63), (4, 3, 54), (5, 4, 45), (6, None, 45)]
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda d: datetime(2024, 1, d)
     entries = spark.createDataFrame([("bad.org", day(5), True), ("bad.org", day(9), False), ("x.bad.org", day(7), True), (None, day(1), True)],
