@@ -93,10 +93,13 @@ def _collisions(docs: DataFrame, members: DataFrame, id_col: str, text_col: str,
     exchanged, so a large group of true copies sends one row from each task.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("b"))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("b"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    members = members.withColumnsRenamed({"id": "__id", "digest": "__digest"})
+    # Ids can be null or shared; the digest keeps such rows from meeting each other's texts.
+    same = F.col("id").eqNullSafe(F.col("__id")) & (F.col("digest") == F.col("__digest"))
     key = ["n_bytes", "h1", "h2"]
     # A merge join at every size: what is broadcast on a small corpus would not fit on a large one.
-    chunks = texts.join(members.hint("merge"), "id").where(F.octet_length("b") == F.col("n_bytes")).select(*key, F.posexplode(F.expr(
+    chunks = texts.join(members.hint("merge"), same).select(*key, F.posexplode(F.expr(
         f"transform(sequence(0, greatest(octet_length(b) - 1, 0) div {chunk_bytes}), "
         f"i -> substring(b, i * {chunk_bytes} + 1, {chunk_bytes}))")).alias("k", "part"))
     return chunks.distinct().groupBy(*key, "k").count().where("count > 1").select(*key).distinct()
@@ -109,14 +112,15 @@ def duplicate_groups(docs: DataFrame, id_col: str, text_col: str, chunk_bytes: i
     Documents are equal when their texts are identical byte for byte; a null text equals
     an empty one. The document with the largest id stays. Rows equal in id and text are
     one document: they come back as one row, and each counts in ``group_size``. Rows
-    that share an id but not the text are separate documents.
+    that share an id but not the text are separate documents. A null id is an id like
+    others, less than any.
     """
     key = ["n_bytes", "h1", "h2"]
     prints = stored(text_fingerprints(docs, id_col, text_col, chunk_bytes, primes), "fingerprints")
     # A group of one id needs no comparison: its rows were grouped by their digest.
     shared = prints.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     shared = stored(shared, "shared-fingerprints")
-    members = stored(prints.join(shared, key, "left_semi").select("id", *key), "fingerprint-members")
+    members = stored(prints.join(shared, key, "left_semi").select("id", "digest", *key), "fingerprint-members")
     collided = stored(_collisions(docs, members, id_col, text_col, chunk_bytes), "collided-fingerprints")
     # Where the comparison found different texts, the digest tells them apart.
     told = prints.join(collided.withColumn("collided", F.lit(True)), key, "left").select(
@@ -127,14 +131,15 @@ def duplicate_groups(docs: DataFrame, id_col: str, text_col: str, chunk_bytes: i
     # Both sides are plain tables, so that a group holding much of the corpus can be split.
     return told.join(groups, [*key, "part"], "left").select(
         "id", F.coalesce("keep_id", "id").alias("keep_id"), F.coalesce("group_size", "copies").alias("group_size"),
-        (F.coalesce("keep_id", "id") == F.col("id")).alias("kept"), "digest")
+        F.coalesce("keep_id", "id").eqNullSafe(F.col("id")).alias("kept"), "digest")
 
 
 def without_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of ``docs`` whose text no document with a larger id repeats, each once."""
+    """The rows of ``docs`` whose text no document with a larger id repeats, each once. A
+    null id is less than any other."""
     kept = duplicate_groups(docs, id_col, text_col).where("kept").select(F.col("id").alias("__id"), F.col("digest").alias("__kept"))
     digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256))
-    found = docs.withColumn("__digest", digest).join(stored(kept, "kept-documents").hint("merge"), (F.col(id_col) == F.col("__id")) & (F.col("__digest") == F.col("__kept")), "left_semi")
+    found = docs.withColumn("__digest", digest).join(stored(kept, "kept-documents").hint("merge"), F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__kept")), "left_semi")
     return found.dropDuplicates([id_col, "__digest"]).select(*docs.columns)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
 from panelcast.llm.shingles import band_keys, min_max_signature, set_key, shingle_set
-from panelcast.llm.tables import bound_batches, read_table, stored
+from panelcast.llm.tables import bound_batches, document_key, lacks_ids, read_table, stored
 
 PERMUTATIONS = 80
 BANDS = 32
@@ -172,8 +172,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, width: in
     lead to, and that document is kept. A text that is null or has no words has an empty
     set, links to nothing and is kept. A text shorter than a shingle is one shingle.
     Repeated rows come back as often as they are there; rows that share an id should share
-    the text.
+    the text. Documents with a null id are known by their texts; they come after all others,
+    so one of them is kept only if nothing with an id is linked to it.
     """
+    if lacks_ids(docs, id_col):
+        keyed = docs.select(document_key(docs, id_col, text_col).alias("id"), F.col(text_col).alias("text"))
+        found = near_duplicate_groups(keyed, "id", "text", width, percent)
+        return found.select("id.id", "n_shingles", F.col("component_id.id").alias("component_id"), "kept")
     signed = stored(set_signatures(docs, id_col, text_col, width), "signatures")
     some = signed.where("n > 0")
     classes = stored(some.groupBy("set_key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("members")), "shingle-classes")
@@ -190,8 +195,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, width: in
 
 def without_near_copies(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that are kept: one document of each group of near copies."""
-    kept = near_duplicate_groups(docs, id_col, text_col, width, percent).where("kept").select(F.col("id").alias("__id"))
-    return docs.join(kept.hint("merge"), F.col(id_col) == F.col("__id"), "left_semi")
+    keyed = docs.withColumn("__key", document_key(docs, id_col, text_col))
+    kept = near_duplicate_groups(keyed, "__key", text_col, width, percent).where("kept").select(F.col("id").alias("__id"))
+    return keyed.join(kept.hint("merge"), F.col("__key") == F.col("__id"), "left_semi").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

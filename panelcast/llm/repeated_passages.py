@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.near_dedup import _groups
 from panelcast.llm.suffix_sort import suffix_array
-from panelcast.llm.tables import read_table, stored
+from panelcast.llm.tables import document_key, lacks_ids, read_table, stored
 
 LENGTH = 200
 GRAM = 64
@@ -212,7 +212,11 @@ def without_repeats(docs: DataFrame, id_col: str, text_col: str, length: int = L
     ``kept_text`` holds the remaining bytes, which may cut through a character, and
     ``n_spans`` counts the stretches removed. A null text is empty. Texts shorter than
     ``length`` lose nothing. Ids should be unique: rows that share one should share the text.
+    Documents with a null id are known by their texts and treated like others.
     """
+    if lacks_ids(docs, id_col):
+        keyed = docs.select(document_key(docs, id_col, text_col).alias("id"), F.col(text_col).alias("text"))
+        return without_repeats(keyed, "id", "text", length).withColumn("id", F.col("id.id"))
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     spans = repeated_spans(docs, length)
 

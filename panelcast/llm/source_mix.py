@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.tables import read_table, stored
+from panelcast.llm.tables import document_key, read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that one stretch of the ordered line holds on average.
@@ -84,10 +84,12 @@ def sampled_copies(docs: DataFrame, id_col: str, text_col: str, source_col: str,
 
 def mixed_documents(docs: DataFrame, id_col: str, text_col: str, source_col: str, **mix) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken. Rows that share
-    an id are each taken as often as one of them (the one taken most) is."""
-    copies = sampled_copies(docs, id_col, text_col, source_col, **mix).where("copies > 0")
+    an id are each taken as often as one of them (the one taken most) is. Rows with a null
+    id are known by their texts."""
+    keyed = docs.withColumn("__key", document_key(docs, id_col, text_col))
+    copies = sampled_copies(keyed, "__key", text_col, source_col, **mix).where("copies > 0")
     copies = copies.groupBy(F.col("id").alias("__id")).agg(F.max("copies").alias("__copies"))
-    return (docs.join(copies.hint("merge"), F.col(id_col) == F.col("__id"))
+    return (keyed.join(copies.hint("merge"), F.col("__key") == F.col("__id"))
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
             .select(*docs.columns))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.session import fresh_dir
 
@@ -23,6 +24,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def lacks_ids(docs: DataFrame, id_col: str) -> bool:
+    return not docs.where(F.col(id_col).isNull()).isEmpty()
+
+
+def document_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """What tells documents apart: their ids. If some are null it is a struct with the field
+    ``id``, in the order of the ids with null last, where a document without an id is known
+    by its text."""
+    if not lacks_ids(docs, id_col):
+        return F.col(id_col)
+    missing, text = F.col(id_col).isNull(), F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    return F.struct(missing.alias("missing"), F.col(id_col).alias("id"), F.when(missing, F.sha2(text, 256)).alias("text"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new table in the shared folder and read back.
 

@@ -31,6 +31,29 @@ def test_repeated_rows_are_one_document(documents):
     assert sorted(r["doc_id"] for r in without_copies(docs, "doc_id", "text").collect()) == [1, 2]
 
 
+@pytest.mark.parametrize("primes", [(2147483647, 2147483629), (2, 3)])
+def test_copies_without_an_id(documents, primes):
+    docs = documents([(i, t, None, None) for i, t in [(None, "alone"), (None, "twice"), (None, "twice"), (None, "given"), (4, "given"), (5, "other")]])
+    found = duplicate_groups(docs, "doc_id", "text", primes=primes).collect()
+    assert sorted(((r["id"] or 0, r["keep_id"] or 0, r["group_size"], r["kept"]) for r in found)) == [
+        (0, 0, 1, True), (0, 0, 2, True), (0, 4, 2, False), (4, 4, 2, True), (5, 5, 1, True)]
+    assert sorted(r["text"] for r in without_copies(docs, "doc_id", "text").collect()) == ["alone", "given", "other", "twice"]
+
+
+def test_near_copies_and_passages_without_an_id(documents):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(None, a), (None, a + " more"), (None, b), (7, b + " more"), (None, c), (None, None), (8, "lone")]
+    docs = documents([(i, t, None, None) for i, t in rows])
+    kept = [(r["doc_id"], r["text"]) for r in without_near_copies(docs, "doc_id", "text").collect()]
+    assert len(kept) == 5 and set(kept) - {(None, a), (None, a + " more")} == {(7, b + " more"), (None, c), (None, None), (8, "lone")}
+    found = near_duplicate_groups(docs, "doc_id", "text").collect()
+    assert sorted((r["id"] or 0, r["component_id"] or 0, r["kept"]) for r in found) == [
+        (0, 0, False), (0, 0, True), (0, 0, True), (0, 0, True), (0, 7, False), (7, 7, True), (8, 8, True)]
+    left = without_repeats(docs, "doc_id", "text").collect()
+    assert sorted((r["id"] or 0, bytes(r["kept_text"]).decode()) for r in left) == [
+        (0, ""), (0, ""), (0, ""), (0, " more"), (0, c), (7, " more"), (8, "lone")]
+
+
 def test_near_copies_link_at_exactly_four_fifths(documents):
     words = [f"w{i}" for i in range(60)]
     rows = [(5, " ".join(words)), (3, " ".join(words[:49])), (4, " ".join(words[:48])), (9, "W0 " + " ".join(words[1:])),

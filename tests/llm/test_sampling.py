@@ -57,5 +57,11 @@ def test_mix_meets_the_targets(documents):
     assert mix == Counter({r["id"]: r["copies"] for r in found if r["copies"]})
 
 
+def test_mix_takes_rows_without_an_id(documents):
+    docs = documents([(None, f"text {i}", None, "s") for i in range(40)] + [(1, "text", None, "s")])
+    taken = Counter(r["text"] for r in mixed_documents(docs, "doc_id", "text", "source", weights=(1,), share=2).collect())
+    assert set(taken.values()) == {2} and len(taken) == 41
+
+
 def test_mix_of_an_empty_table(documents):
     assert sampled_copies(documents([]), "doc_id", "text", "source").collect() == []
