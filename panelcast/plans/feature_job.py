@@ -57,11 +57,6 @@ def stacked_features(train: DataFrame, test: DataFrame, spec: PanelSpec = DEFAUL
     return feats.select(*raw_cols, *spec.derived_columns(), spec.flag)
 
 
-def keep_row(feature_columns) -> F.Column:
-    """Test rows are all kept; train rows only when nothing is missing."""
-    return (F.col(DEFAULT_SPEC.flag) == 1) | all_present(feature_columns)
-
-
 def clean_features(features: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     cols = [c for c in features.columns if c != spec.flag]
     return features.where((F.col(spec.flag) == 1) | all_present(cols))
@@ -83,10 +78,13 @@ class FeatureTables:
         return f"{self.root}/{self.flag}=1"
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """Train and test rows; a half without rows has no folder and reads as empty."""
+        """Train and test rows; a half without rows has no folder and reads as empty.
+
+        Each half is a scan of its own, so the two can be joined or cogrouped."""
         schema = self.schema or spark.read.parquet(self.root).drop(self.flag).schema
-        both = spark.read.schema(StructType([*schema.fields, StructField(self.flag, IntegerType())])).parquet(self.root)
-        return tuple(both.where(F.col(self.flag) == k).drop(self.flag) for k in (0, 1))
+        stored = StructType([*schema.fields, StructField(self.flag, IntegerType())])
+        return tuple(spark.read.schema(stored).parquet(self.root).where(F.col(self.flag) == k).drop(self.flag)
+                     for k in (0, 1))
 
     def read_stacked(self, spark: SparkSession) -> DataFrame:
         train, test = self.read(spark)
