@@ -1,7 +1,7 @@
 """Category encoders: train target means, label vocabularies, out-of-fold means.
 
-Per-key statistics are small aggregates joined back to the rows; a lookup is
-broadcast only after its size has been checked.
+Per-key statistics are small aggregates joined back to the rows; Spark chooses from their
+size how to join.
 """
 
 from __future__ import annotations
@@ -10,33 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import null_as_text
-from panelcast.operators.joins import Lookup, checked_lookup, lookup_join
 from panelcast.operators.running import with_global_position
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 
-def target_mean_table(train: DataFrame, col: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Unweighted mean target and row count per non-null value of ``col``."""
-    return (train.where(F.col(col).isNotNull()).groupBy(col)
+def target_mean_lookup(train: DataFrame, cols, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Unweighted mean target and row count per non-null value of each column, in one pass:
+    column_name, value, mean_target, n_rows."""
+    keys = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+    return (train.select(F.inline(keys), spec.target).where("value IS NOT NULL").groupBy("column_name", "value")
             .agg(F.avg(spec.target).alias("mean_target"), F.count(F.lit(1)).alias("n_rows")))
 
 
-def apply_target_mean(df: DataFrame, table: DataFrame | Lookup, col: str, name: str, default: float = 0.0) -> DataFrame:
+def apply_target_mean(df: DataFrame, lookup: DataFrame, col: str, name: str, default: float = 0.0) -> DataFrame:
     """Write the key's train mean to ``name``; unseen and NULL keys get ``default``."""
-    lk = table if isinstance(table, Lookup) else checked_lookup(table)
-    proj = lk.df.select(col, F.col("mean_target").alias("_enc"))
-    out = lk.join(df.drop(name) if name in df.columns else df, [col], "left", df=proj)
-    return out.withColumn(name, F.coalesce(F.col("_enc"), F.lit(default))).drop("_enc")
-
-
-def target_mean_lookup(train: DataFrame, cols, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """The lookups of several columns stacked: column_name, value, mean_target, n_rows."""
-    out = None
-    for c in cols:
-        t = target_mean_table(train, c, spec).select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-                                                     "mean_target", "n_rows")
-        out = t if out is None else out.unionByName(t)
-    return out
+    means = lookup.where(F.col("column_name") == col).select(F.col("value").alias("_key"), F.col("mean_target").alias("_enc"))
+    out = df.join(means, F.col(col).cast("string") == F.col("_key"), "left")
+    return out.withColumn(name, F.coalesce(F.col("_enc"), F.lit(default))).drop("_key", "_enc")
 
 
 def label_vocabulary(frames: list[DataFrame], cols) -> DataFrame:
@@ -57,11 +47,9 @@ def label_vocabulary(frames: list[DataFrame], cols) -> DataFrame:
 def label_encode(df: DataFrame, vocabulary: DataFrame, cols) -> DataFrame:
     """Replace each column by its label in ``vocabulary``."""
     out = df
-    vocab = vocabulary if isinstance(vocabulary, Lookup) else checked_lookup(vocabulary)
     for c in cols:
-        lk = vocab.df.where(F.col("column_name") == c).select(F.col("value").alias("_v"), F.col("label").alias("_l"))
-        out = (vocab.join(out.withColumn("_v", null_as_text(c)), ["_v"], "left", df=lk)
-               .withColumn(c, F.col("_l")).drop("_v", "_l"))
+        labels = vocabulary.where(F.col("column_name") == c).select(F.col("value").alias("_v"), F.col("label").alias("_l"))
+        out = out.withColumn("_v", null_as_text(c)).join(labels, "_v", "left").withColumn(c, F.col("_l")).drop("_v", "_l")
     return out
 
 
@@ -78,5 +66,5 @@ def out_of_fold_means(df: DataFrame, cols, folds: int = 5, spec: PanelSpec = DEF
         lk = (per.join(tot, c)
               .select(c, "fold", F.when(F.col("_tn") - F.col("_fn") > 0,
                                         (F.col("_ts") - F.col("_fs")) / (F.col("_tn") - F.col("_fn"))).alias(f"{c}_oof_mean")))
-        out = lookup_join(out, lk, on=[c, "fold"], how="left")
+        out = out.join(lk, [c, "fold"], "left")
     return out

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import series_label
-from panelcast.operators.joins import lookup_join
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 
@@ -87,7 +86,7 @@ def add_expanding_means(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFr
     for by, name in spec.mean_keys:
         lk = prior_mean_lookup(df, by, spec).select(
             F.col("value").alias(by), spec.time, F.col("prior_mean").alias(name))
-        out = lookup_join(out, lk, on=[by, spec.time], how="left")
+        out = out.join(lk, [by, spec.time], "left")
     return out
 
 
@@ -97,5 +96,5 @@ def add_group_means(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     for by, name in spec.mean_keys:
         means = (df.where(F.col(by).isNotNull()).groupBy(by)
                  .agg(F.avg(spec.target).alias(name)))
-        out = lookup_join(out, means, on=[by], how="left")
+        out = out.join(means, by, "left")
     return out

@@ -10,13 +10,14 @@ from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 
 def distinct_ids(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per id. Rows sharing an id are exact copies, so any one is kept."""
-    return df.dropDuplicates([spec.id])
+    """One row per id, within train and test where the two are stacked. Rows sharing an id
+    are exact copies, so any one is kept. An aggregate, so copies collapse before any
+    exchange: even an id stored a billion times costs one row per input partition."""
+    return df.dropDuplicates([spec.id, *([spec.flag] if spec.flag in df.columns else [])])
 
 
 def stack_train_test(train: DataFrame, test: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Union-all by name under an ``is_test`` flag; columns test lacks become NULL."""
-    test = test
     for c in (spec.target, spec.weight):
         if c not in test.columns:
             test = test.withColumn(c, F.lit(None).cast("double"))
@@ -31,13 +32,6 @@ def copartition_series(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFra
     return df.repartition(*spec.keys)
 
 
-def collapse_copies(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per (flag, id). An aggregate, so copies collapse map-side before any
-    exchange: even an id stored a billion times costs one row per input partition."""
-    part = [spec.id] + ([spec.flag] if spec.flag in df.columns else [])
-    return df.dropDuplicates(part)
-
-
 def split_train_test(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:
     flag = F.col(spec.flag)
     return df.where(flag == 0).drop(spec.flag), df.where(flag == 1).drop(spec.flag)

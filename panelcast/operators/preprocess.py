@@ -1,7 +1,7 @@
 """Train-fitted preprocessing: median imputation, clipping to the train range and
 robust scaling by the interquartile range.
 
-All per-input statistics come from one aggregate over the train table. The fitted
+The fitted
 state has one row per input, so it is small whatever the data size, and is applied
 to any table as plain column arithmetic.
 """
@@ -62,23 +62,15 @@ def fit_preprocess(train: DataFrame, columns: list[str], names: list[str] | None
     from one task holding a whole column.
     """
     names = names or columns
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
-        if not exact:
-            aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"_q{i}"))
-    row = train.agg(*aggs).first()
     if exact:
-        qs = exact_quantiles(train, columns, [0.25, 0.5, 0.75])
+        qs = exact_quantiles(train, columns, [0.0, 0.25, 0.5, 0.75, 1.0])
     else:
-        qs = {c: (row[f"_q{i}"] or [None, None, None]) for i, c in enumerate(columns)}
-    num = lambda v: None if v is None else float(v)
-    out = []
-    for i, (c, n) in enumerate(zip(columns, names)):
-        q = qs[c]
-        out.append(InputStats(i + 1, n, c, num(q[1]), num(q[0]), num(q[2]), num(row[f"_lo{i}"]), num(row[f"_hi{i}"])))
-    return PreprocessState(out)
+        v = lambda c: F.col(c).cast("double")
+        row = train.agg(*[F.struct(F.min(v(c)), F.max(v(c)), F.percentile_approx(v(c), [0.25, 0.5, 0.75], accuracy)).alias(f"_s{i}")
+                          for i, c in enumerate(columns)]).first()
+        qs = {c: [low, *(q or [None] * 3), high] for c, (low, high, q) in zip(columns, row)}
+    return PreprocessState([InputStats(i + 1, n, c, median, q25, q75, low, high)
+                            for i, (c, n) in enumerate(zip(columns, names)) for low, q25, median, q75, high in [qs[c]]])
 
 
 def imputed(s: InputStats) -> Column:

@@ -1,96 +1,143 @@
-"""Exact, linearly interpolated quantiles of many columns at any size.
+"""Exact, linearly interpolated quantiles at any size.
 
-An approximate sketch gives two values between which a sought rank must lie. Counting the
-values around them shows how many lie strictly between, and the search goes on among those,
-about one in three hundred each time. The last few values are fetched and sorted. No task
-holds a column, and what reaches the driver depends on the number of columns only.
+A sketch tells between which two values a sought rank lies, give or take a few thousandths of
+the rows. One more pass counts the distinct values between the two, and all smaller ones as
+one; their running sum finds the value at the rank. No task holds a column or a group, and
+repeated values cost one row. If a sketch was off, the rank is sought among all values.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Steps of the cumulative distribution that a sketch reports.
-STEPS = 1000
-#: Ranges that hold no more values than this are fetched.
-FEW = 1000
-
-#: A column's number and the values that a range lies strictly between; None for no bound.
-Range = tuple[int, float | None, float | None]
-
-
-def _long(df: DataFrame, cols: list[str]) -> DataFrame:
-    structs = [F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)]
-    return df.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull() & ~F.isnan("v"))
-
-
-def _within(values: DataFrame, ranges: list[Range]) -> DataFrame:
-    """``at, v``: the values of each range, which ``at`` numbers."""
-    table = values.sparkSession.createDataFrame([(i, *r) for i, r in enumerate(ranges)], "at int, k int, lo double, hi double")
-    inside = F.coalesce(F.col("v") > F.col("lo"), F.lit(True)) & F.coalesce(F.col("v") < F.col("hi"), F.lit(True))
-    return values.join(F.broadcast(table), "k").where(inside).select("at", "v")
-
-
-def _order_statistics(values: DataFrame, ranks: dict[Range, set[int]]) -> dict[tuple[int, int], float]:
-    """{(column, rank): value} for ranks counted from 0 in ranges that hold whole columns."""
-    found: dict[tuple[int, int], float] = {}
-    # For each range the sought (column, rank) and their places among the range's values.
-    open_ranges = {r: {(r[0], rank): rank for rank in wanted} for r, wanted in ranks.items() if wanted}
-    few: dict[Range, dict[tuple[int, int], int]] = defaultdict(dict)
-    cuts = F.percentile_approx("v", [i / STEPS for i in range(STEPS + 1)], 10 * STEPS)
-    while open_ranges:
-        ranges = list(open_ranges)
-        shapes = _within(values, ranges).groupBy("at").agg(F.count("v").alias("n"), cuts.alias("cuts")).collect()
-        guesses = defaultdict(dict)
-        for s in shapes:
-            for key, place in open_ranges[ranges[s["at"]]].items():
-                step = place * STEPS / s["n"]
-                low, high = s["cuts"][max(math.floor(step) - 1, 0)], s["cuts"][min(math.ceil(step) + 1, STEPS)]
-                guesses[s["at"], low, high][key] = place
-        table = values.sparkSession.createDataFrame([(i, *g) for i, g in enumerate(guesses)], "guess int, at int, low double, high double")
-        counts = _within(values, ranges).join(F.broadcast(table), "at").groupBy("guess").agg(
-            *[F.count_if(F.expr(c)) for c in ("v < low", "v <= low", "v < high", "v <= high")]).collect()
-        keys, next_ranges = list(guesses), defaultdict(dict)
-        for guess, below, to_low, to_high, through in counts:
-            at, low, high = keys[guess]
-            k, lo, hi = ranges[at]
-            for key, place in guesses[keys[guess]].items():
-                if below <= place < to_low:
-                    found[key] = low
-                elif to_high <= place < through:
-                    found[key] = high
-                elif to_low <= place < to_high:
-                    (few if to_high - to_low <= FEW else next_ranges)[k, low, high][key] = place - to_low
-                elif place < below:  # a sketch may be off
-                    next_ranges[k, lo, low][key] = place
-                else:
-                    next_ranges[k, high, hi][key] = place - through
-        open_ranges = next_ranges
-    if few:
-        ranges = list(few)
-        for r in _within(values, ranges).groupBy("at").agg(F.sort_array(F.collect_list("v")).alias("v")).collect():
-            found |= {key: r["v"][place] for key, place in few[ranges[r["at"]]].items()}
-    return found
+#: A sketch of this accuracy is off by one in so many rows at most.
+ACCURACY = 10_000
+#: Distances from a sought quantile at which a search may start, as shares of the rows. The
+#: first one counts that is at least two rows wide.
+MARGINS = (5e-4, 5e-3, 5e-2)
+
+#: A column's number and the two values between which a rank is sought.
+Range = tuple[int, float, float]
+
+
+def _present(value: str | Column) -> Column:
+    return F.nanvl((F.col(value) if isinstance(value, str) else value).cast("double"), F.lit(None).cast("double"))
+
+
+def _starts(probs: list[float]) -> list[float]:
+    """For each quantile the ends of its possible ranges, narrow ones first."""
+    return [min(max(p + d, 0.0), 1.0) for p in probs for m in MARGINS for d in (-m, m)]
+
+
+def _counted(df: DataFrame, cols: list[str], ranges: list[Range]) -> DataFrame:
+    """``at, v, n``: how often each value of a range occurs; ``v`` is null for all below it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            out = []
+            for at, (k, low, high) in enumerate(ranges):
+                values = b.column(k).drop_null().to_numpy()
+                found, n = np.unique(values[(values >= low) & (values <= high)], return_counts=True)
+                out.append((np.full(len(found) + 1, at), np.append(found, np.nan), np.append(n, (values < low).sum())))
+            at, v, n = (np.concatenate(x) for x in zip(*out))
+            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(v, from_pandas=True), pa.array(n, pa.int64())], names=["at", "v", "n"])
+
+    values = df.select(*[_present(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    return values.mapInArrow(count, "at int, v double, n long").groupBy("at", "v").agg(F.sum("n").alias("n"))
+
+
+def _values_at(df: DataFrame, cols: list[str], ranks: dict[Range, set[int]]) -> dict[tuple[int, int], float | None]:
+    """{(column, rank): value} for ranks counted from 0; None where the value is below the range."""
+    ranges = list(ranks)
+    upto = F.sum("n").over(Window.partitionBy("at").orderBy(F.asc_nulls_first("v")))
+    sought = df.sparkSession.createDataFrame([(i, r) for i, key in enumerate(ranges) for r in ranks[key]], "of int, rank long")
+    line = _counted(df, cols, ranges).select("at", "v", (upto - F.col("n")).alias("before"), upto.alias("upto"))
+    hit = (F.col("at") == F.col("of")) & (F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("upto"))
+    return {(ranges[r["at"]][0], r["rank"]): r["v"] for r in line.join(F.broadcast(sought), hit).select("at", "rank", "v").collect()}
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
     """{column: [quantile per prob]}, exact with linear interpolation between neighbours.
-    Null and NaN count as missing; a column without values has None for each quantile."""
-    values = _long(df, cols)
-    sizes = {r["k"]: r["n"] for r in values.groupBy("k").agg(F.count("v").alias("n")).collect()}
-    ends = lambda h: (math.floor(h), math.ceil(h))
-    ranks = {(k, None, None): {r for p in probs for r in ends(p * (n - 1))} for k, n in sizes.items()}
-    found = _order_statistics(values, ranks)
-
-    def quantile(k: int, p: float) -> float | None:
-        if k not in sizes:
+
+    Null and NaN count as missing; a column without values has None for each quantile. The
+    table is read twice. What reaches the driver depends on the number of columns only.
+    """
+    aggs = []
+    for i, c in enumerate(cols):
+        v = _present(c)
+        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"low{i}"), F.max(v).alias(f"high{i}"),
+                 F.percentile_approx(v, _starts(probs), ACCURACY).alias(f"cuts{i}")]
+    row = df.agg(*aggs).first()
+    found: dict[tuple[int, int], float | None] = {}
+    ranks: dict[Range, set[int]] = defaultdict(set)
+    place = lambda i, p: p * (row[f"n{i}"] - 1)
+    for i in range(len(cols)):
+        n = row[f"n{i}"]
+        found |= {(i, 0): row[f"low{i}"], (i, n - 1): row[f"high{i}"]}
+        level = next((m for m, margin in enumerate(MARGINS) if n * margin >= 2), None)
+        for j, p in enumerate(probs if n else []):
+            wanted = {math.floor(place(i, p)), math.ceil(place(i, p))} - {0, n - 1}
+            at = 2 * (j * len(MARGINS) + (level or 0))
+            ends = (-math.inf, math.inf) if level is None else row[f"cuts{i}"][at:at + 2]
+            if wanted:
+                ranks[i, *ends] |= wanted
+    if ranks:
+        found |= _values_at(df, cols, ranks)
+        missed = defaultdict(set)
+        for (i, *_), wanted in ranks.items():
+            missed[i, -math.inf, math.inf] |= {r for r in wanted if found.get((i, r)) is None}
+        if any(missed.values()):
+            found |= _values_at(df, cols, missed)
+
+    def quantile(i: int, p: float) -> float | None:
+        if not row[f"n{i}"]:
             return None
-        h = p * (sizes[k] - 1)
-        low, high = (found[k, r] for r in ends(h))
+        h = place(i, p)
+        low, high = found[i, math.floor(h)], found[i, math.ceil(h)]
         return low if low == high else low + (h - math.floor(h)) * (high - low)
 
-    return {c: [quantile(k, p) for p in probs] for k, c in enumerate(cols)}
+    return {c: [quantile(i, p) for p in probs] for i, c in enumerate(cols)}
+
+
+def group_quantiles(df: DataFrame, by: str, value: str, probs: list[float]) -> DataFrame:
+    """``by, n, quantiles``: for each group the number of its values and their exact quantiles.
+
+    Null and NaN count as missing, a null group as a group; groups without values are left
+    out. Groups can have any size and number.
+    """
+    rows = df.select(F.col(by).alias("g"), _present(value).alias("v")).where("v IS NOT NULL")
+    shapes = rows.groupBy("g").agg(F.count("v").alias("n"), F.percentile_approx("v", _starts(probs), ACCURACY).alias("cuts"))
+
+    def sought(j: int, p: float) -> Column:
+        """What to look for: the lower of two neighbouring ranks, and where."""
+        low, high = F.lit(-math.inf), F.lit(math.inf)
+        for m in reversed(range(len(MARGINS))):
+            at, wide = 2 * (j * len(MARGINS) + m), F.col("n") * MARGINS[m] >= 2
+            low, high = F.when(wide, F.get("cuts", F.lit(at))).otherwise(low), F.when(wide, F.get("cuts", F.lit(at + 1))).otherwise(high)
+        return F.struct(F.lit(j).alias("j"), ((F.col("n") - 1) * F.lit(p)).alias("h"), low.alias("low"), high.alias("high"))
+
+    def answers(ranges: DataFrame) -> DataFrame:
+        near = rows.join(ranges.withColumnRenamed("g", "of"), F.col("g").eqNullSafe(F.col("of"))).where("v <= high")
+        counts = near.groupBy("g", "j", "h", F.when(F.col("v") >= F.col("low"), F.col("v")).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+        upto = F.sum("c").over(Window.partitionBy("g", "j").orderBy(F.asc_nulls_first("v")))
+        line = counts.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("c"))
+        at = lambda rank: F.max(F.when((F.col("before") <= rank) & (rank < F.col("upto")), F.col("v")))
+        ends = line.groupBy("g", "j", "h").agg(at(F.floor("h")).alias("a"), at(F.ceil("h")).alias("b"))
+        return ends.select("g", "j", F.when(F.col("a") == F.col("b"), F.col("a")).otherwise(F.col("a") + (F.col("h") - F.floor("h")) * (F.col("b") - F.col("a"))).alias("q"))
+
+    ranges = shapes.select("g", F.inline(F.array(*[sought(j, p) for j, p in enumerate(probs)])))
+    first = answers(ranges)
+    # Where a sketch was off, the rank is sought once more among all values of the group.
+    missed = first.where("q IS NULL").select(F.col("g").alias("mg"), F.col("j").alias("mj"))
+    again = ranges.join(missed, F.col("g").eqNullSafe(F.col("mg")) & (F.col("j") == F.col("mj")), "left_semi")
+    again = answers(again.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)}))
+    found = first.where("q IS NOT NULL").unionByName(again).groupBy("g").agg(F.array_sort(F.collect_list(F.struct("j", "q"))).alias("q"))
+    return (found.join(shapes.select(F.col("g").alias("of"), "n"), F.col("g").eqNullSafe(F.col("of")))
+            .select(F.col("g").alias(by), "n", F.transform("q", lambda x: x["q"]).alias("quantiles")))

@@ -51,23 +51,25 @@ def gram_matrix(df: DataFrame, x_cols: list[str], y_col: str, w_col: str) -> Dat
     return parts.groupBy("i", "j").agg(F.sum("value").alias("value"))
 
 
-def solve_ridge(gram_rows, p: int, alpha: float) -> np.ndarray:
-    """theta = [b, beta_1 … beta_p] from collected Gram rows."""
+def solve_ridge(gram_rows, p: int, alpha: float, left_out=()) -> np.ndarray:
+    """theta = [b, beta_1 … beta_p] from collected Gram rows. Inputs at the positions
+    ``left_out`` (from 1) take no part: the block of the others is solved, and they get 0."""
     k = p + 2
     g = np.zeros((k, k))
     for r in gram_rows:
         g[r["i"], r["j"]] = r["value"]
         g[r["j"], r["i"]] = r["value"]
-    a = g[:p + 1, :p + 1].copy()
-    rhs = g[:p + 1, p + 1]
-    if a[0, 0] <= 0:
-        # No positive weight: nothing to fit.
-        return np.zeros(p + 1)
-    a[np.arange(1, p + 1), np.arange(1, p + 1)] += alpha
+    theta = np.zeros(p + 1)
+    if g[0, 0] <= 0:
+        return theta    # no positive weight: nothing to fit
+    used = np.setdiff1d(np.arange(p + 1), left_out)
+    a, rhs = g[np.ix_(used, used)], g[used, p + 1]
+    a[np.arange(1, len(used)), np.arange(1, len(used))] += alpha
     try:
-        return np.linalg.solve(a, rhs)
+        theta[used] = np.linalg.solve(a, rhs)
     except np.linalg.LinAlgError:
-        return np.linalg.lstsq(a, rhs, rcond=None)[0]
+        theta[used] = np.linalg.lstsq(a, rhs, rcond=None)[0]
+    return theta
 
 
 @dataclass
@@ -89,6 +91,6 @@ class RidgeModel:
         return spark.createDataFrame(rows, schema)
 
 
-def fit_ridge_from_gram(gram: DataFrame, names: list[str], alpha: float) -> RidgeModel:
-    theta = solve_ridge(gram.collect(), len(names), alpha)
+def fitted_ridge(gram_rows, names: list[str], alpha: float, left_out=()) -> RidgeModel:
+    theta = solve_ridge(gram_rows, len(names), alpha, left_out)
     return RidgeModel(float(theta[0]), [float(t) for t in theta[1:]], names)

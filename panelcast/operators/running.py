@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import checked_lookup
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 PID = "_pid"
@@ -82,7 +81,7 @@ def add_global_running_means(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> D
         last = (r.where(F.col(by).isNotNull()).groupBy(by, PID)
                 .agg(F.max_by(y, F.col(LOCAL)).alias("_last_y")))
         carry = last.select(by, PID, F.lag("_last_y", 1).over(Window.partitionBy(by).orderBy(PID)).alias("_carry"))
-        r = (checked_lookup(carry).join(r, [by, PID], "left")
+        r = (r.join(carry, [by, PID], "left")
              .withColumn("_shift", F.when(F.col(by).isNotNull(),
                                           F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))))
              .drop("_prev", "_first", "_carry"))

@@ -1,11 +1,11 @@
 """Raw train and test panels -> train and test feature tables.
 
-One lazy plan: scan (NaN as NULL) -> stack under an ``is_test`` flag -> collapse
-repeated ids with an aggregate (combined map-side, so a hot group of copies never
-reaches one task) -> one hash exchange on the series keys, which serves every lag,
-rolling and trend column -> expanding target means from small (key, step)
-aggregates joined back -> the clean-train filter. Both tables are written by one job, partitioned on
-the flag, and read back from storage, which also cuts the lineage.
+Features are derived from the ids, keys, steps and targets alone: one exchange on the
+series keys serves every lag, rolling and trend column, and expanding target means come
+from small (key, step) aggregates. The wide rows, with all raw inputs, are exchanged once,
+by id, to drop repeated ids (combined before the exchange, so a hot group of copies never
+reaches one task), and meet their features there. Both tables are written by one job,
+partitioned on the flag, and read back from storage, which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from panelcast.functions.columns import all_present
 from panelcast.operators.features import add_expanding_means, add_series_features
-from panelcast.operators.panel import collapse_copies, copartition_series, stack_train_test
+from panelcast.operators.panel import copartition_series, distinct_ids, stack_train_test
+from panelcast.operators.running import add_global_running_means
 from panelcast.session import fresh_dir
 from panelcast.sources.panel_io import read_panel, write_table
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
@@ -31,30 +32,35 @@ def load_panels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_panel(spark, data_dir, TRAIN_TABLE), read_panel(spark, data_dir, TEST_TABLE)
 
 
-def stacked_panel(train: DataFrame, test: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Train and test under one flag, one row per id, hash-partitioned by series."""
-    return copartition_series(collapse_copies(stack_train_test(train, test, spec), spec), spec)
+def series_columns(spec: PanelSpec = DEFAULT_SPEC) -> list[str]:
+    """The columns that features are derived from."""
+    return [spec.id, *spec.keys, spec.time, spec.target]
 
 
-def stacked_features(train: DataFrame, test: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
-                     expanding: str = "causal") -> DataFrame:
-    """Every train and test row with all feature columns and the flag, before cleaning.
+def stacked_series(train: DataFrame, test: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Ids, keys, steps and targets of train and test under one flag, one row per id,
+    hash-partitioned by series."""
+    narrow = lambda df: df.select(*[c for c in series_columns(spec) if c in df.columns])
+    return copartition_series(distinct_ids(stack_train_test(narrow(train), narrow(test), spec), spec), spec)
+
+
+def derived_features(series: DataFrame, spec: PanelSpec = DEFAULT_SPEC, expanding: str = "causal") -> DataFrame:
+    """Id, flag and derived columns of every row of ``stacked_series``.
 
     ``expanding='causal'`` gives means over strictly earlier steps of the same key;
     ``expanding='global'`` reproduces the single running mean down the label-sorted
     table: the legacy definition, kept for parity with feature tables saved under it.
     """
-    raw_cols = list(train.columns)
-    stacked = stacked_panel(train, test, spec)
-    feats = add_series_features(stacked, spec)
-    if expanding == "causal":
-        feats = add_expanding_means(feats, spec)
-    elif expanding == "global":
-        from panelcast.operators.running import add_global_running_means
-        feats = add_global_running_means(feats, spec)
-    else:
-        raise ValueError(f"unknown expanding mode {expanding!r}")
-    return feats.select(*raw_cols, *spec.derived_columns(), spec.flag)
+    means = {"causal": add_expanding_means, "global": add_global_running_means}[expanding]
+    return means(add_series_features(series, spec), spec).select(spec.id, spec.flag, *spec.derived_columns())
+
+
+def stacked_features(train: DataFrame, test: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
+                     expanding: str = "causal") -> DataFrame:
+    """Every train and test row with all feature columns and the flag, before cleaning."""
+    wide = distinct_ids(stack_train_test(train, test, spec), spec)
+    derived = derived_features(stacked_series(train, test, spec), spec, expanding)
+    return wide.join(derived, [spec.id, spec.flag]).select(*train.columns, *spec.derived_columns(), spec.flag)
 
 
 def clean_features(features: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import clamp
-from panelcast.operators.encode import apply_target_mean, target_mean_table
-from panelcast.operators.encode import target_mean_lookup as stacked_mean_lookup
-from panelcast.operators.joins import Lookup, checked_lookup
+from panelcast.operators.encode import apply_target_mean
+from panelcast.operators.encode import target_mean_lookup as mean_lookup
 from panelcast.operators.preprocess import InputStats, PreprocessState, clip_counts, fit_preprocess, transform
-from panelcast.operators.ridge import RidgeModel, fit_ridge_from_gram, gram_matrix
+from panelcast.operators.ridge import GRAM_SCHEMA, RidgeModel, fitted_ridge, gram_matrix
 from panelcast.plans.feature_job import FeatureTables, build_feature_tables
-from panelcast.session import fresh_dir
+from panelcast.session import fresh_dir, stored
 from panelcast.sources.panel_io import write_submission_csv
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
@@ -46,7 +45,7 @@ def model_inputs(feature_columns: list[str]) -> tuple[list[str], list[str]]:
 
 @dataclass
 class Forecaster:
-    encodings: dict[str, Lookup]
+    encodings: DataFrame      # column_name, value, mean_target: a stored table
     state: PreprocessState
     model: RidgeModel
     y_min: float | None
@@ -57,7 +56,7 @@ class Forecaster:
     def encode(self, df: DataFrame) -> DataFrame:
         out = df
         for key, name in ENCODED:
-            out = apply_target_mean(out, self.encodings[key], key, name)
+            out = apply_target_mean(out, self.encodings, key, name)
         return out.withColumn(CODE_MEAN_COPY, F.col("code_mean"))
 
     def scaled(self, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -75,11 +74,11 @@ class Forecaster:
         return x.select(id_col, pred.alias("prediction"))
 
     def save(self, path: str) -> None:
-        spark = next(iter(self.encodings.values())).df.sparkSession
+        """Write all that ``load`` needs; the table ``meta`` comes last and completes it."""
+        spark = self.encodings.sparkSession
         self.state.to_frame(spark).write.mode("overwrite").parquet(f"{path}/state")
         self.model.to_frame(spark).write.mode("overwrite").parquet(f"{path}/coefficients")
-        for key, t in self.encodings.items():
-            t.df.write.mode("overwrite").parquet(f"{path}/encoding_{key}")
+        self.encodings.write.mode("overwrite").parquet(f"{path}/encodings")
         meta = {"y_min": self.y_min, "y_max": self.y_max, "columns": self.columns}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/meta")
 
@@ -92,28 +91,23 @@ class Forecaster:
                                             r["q75"], r["min_value"], r["max_value"]) for r in st])
         co = spark.read.parquet(f"{path}/coefficients").orderBy("position").collect()
         model = RidgeModel(co[0]["coefficient"], [r["coefficient"] for r in co[1:]], [r["input"] for r in co[1:]])
-        enc = {k: checked_lookup(spark.read.parquet(f"{path}/encoding_{k}")) for k, _ in ENCODED}
-        return Forecaster(enc, state, model, meta["y_min"], meta["y_max"], [s.input for s in state.inputs], cols)
+        return Forecaster(spark.read.parquet(f"{path}/encodings"), state, model, meta["y_min"], meta["y_max"], [s.input for s in state.inputs], cols)
 
 
 def fit_forecaster(train: DataFrame, alpha: float = ALPHA, exact: bool = True,
-                   spec: PanelSpec = DEFAULT_SPEC) -> tuple[Forecaster, DataFrame]:
-    """Fit on the clean train feature table; returns the model and its Gram matrix."""
-    enc = {key: checked_lookup(target_mean_table(train, key, spec)) for key, _ in ENCODED}
+                   spec: PanelSpec = DEFAULT_SPEC) -> tuple[Forecaster, list]:
+    """Fit on the clean train feature table; returns the model and the rows of its Gram matrix."""
     names, cols = model_inputs(train.columns)
-    stub = Forecaster(enc, PreprocessState(), RidgeModel(0.0, [], []), None, None, names, cols)
-    encoded = stub.encode(train)
-    state = fit_preprocess(encoded, cols, names, exact=exact)
-    bounds = train.agg(F.min(spec.target).alias("lo"), F.max(spec.target).alias("hi")).first()
-    stub.state = state
-    x = stub.scaled(train, keep=[spec.target, spec.weight])
-    gram = gram_matrix(x, stub.x_columns, spec.target, spec.weight)
-    model = fit_ridge_from_gram(gram, names, alpha)
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
+    enc = stored(mean_lookup(train, [key for key, _ in ENCODED], spec), "encodings")
+    f = Forecaster(enc, PreprocessState(), RidgeModel(0.0, [], []), None, None, names, cols)
+    f.state = fit_preprocess(f.encode(train), [*cols, spec.target], [*names, spec.target], exact=exact)
+    target = f.state.inputs.pop()
+    f.y_min, f.y_max = target.min_value, target.max_value
+    if f.y_min is None:
         log.warning("the clean train table is empty; every prediction is 0")
-    f = Forecaster(enc, state, model, None if lo is None else float(lo), None if hi is None else float(hi),
-                   names, cols)
+    x = f.scaled(train, keep=[spec.target, spec.weight])
+    gram = gram_matrix(x, f.x_columns, spec.target, spec.weight).collect()   # one row per pair of inputs
+    f.model = fitted_ridge(gram, names, alpha)
     return f, gram
 
 
@@ -123,7 +117,7 @@ class ForecastRun:
     train: DataFrame
     test: DataFrame
     forecaster: Forecaster
-    gram: DataFrame
+    gram: list
 
     def predictions(self) -> DataFrame:
         return self.forecaster.predict(self.test)
@@ -165,15 +159,15 @@ def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = run_forecast(spark, data_dir)
+    """The train statistics of every input. They are saved with the target-mean encodings, so
+    ``Forecaster.load`` can encode, impute, clip and scale test rows without refitting."""
     path = fresh_dir(spark, "preprocess-state")
-    frame = run.forecaster.state.to_frame(spark)
-    frame.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    run_forecast(spark, data_dir).forecaster.save(path)
+    return spark.read.parquet(f"{path}/state")
 
 
 def ridge_gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_forecast(spark, data_dir).gram
+    return spark.createDataFrame(run_forecast(spark, data_dir).gram, GRAM_SCHEMA)
 
 
 def ridge_feature_ranking(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
@@ -200,13 +194,8 @@ def input_clip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_mean_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = build_feature_tables(spark, data_dir)
-    train, _ = tables.read(spark)
-    return target_mean_lookup_frame(train)
-
-
-def target_mean_lookup_frame(train: DataFrame) -> DataFrame:
-    return stacked_mean_lookup(train, [k for k, _ in ENCODED])
+    train, _ = build_feature_tables(spark, data_dir).read(spark)
+    return mean_lookup(train, [k for k, _ in ENCODED])
 
 
 def train_fit_by_step(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,109 +1,102 @@
 """Recursive forecasting: test steps predicted in time order per series, each
 prediction fed into the lag and rolling inputs of the later steps.
 
-Only the lag and rolling inputs change along the recursion. Spark computes the
-rest of each test row's linear score as a column expression (the static part),
-so the per-series Python function receives just the series' last train targets,
-the ordered test rows and their static scores. The recursion stays inside a
-series: one shuffle by series, whatever the number of steps.
+Only the lag and rolling inputs change along the recursion. Spark computes the rest of each
+test row's linear score as a column expression (the static part) and gathers each series'
+last train targets and its test rows. Many series then advance in lockstep: one NumPy step
+predicts the next row of all series of a batch at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.panel import distinct_ids
+from panelcast.plans.feature_job import TRAIN_TABLE, series_columns
 from panelcast.plans.forecast_job import Forecaster, run_forecast
 from panelcast.session import fresh_dir
-from panelcast.sources.panel_io import write_submission_csv
+from panelcast.sources.panel_io import read_panel, write_submission_csv
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 SPEC = DEFAULT_SPEC
+#: Series that advance together; each takes a few kilobytes.
+TOGETHER = 2000
 
 
 def dynamic_inputs(spec: PanelSpec = SPEC) -> list[str]:
-    cols = [f"lag_{k}" for k in spec.lags]
-    for w in spec.windows:
-        cols += [f"rolling_mean_{w}", f"rolling_std_{w}"]
-    return cols
-
-
-def _recursion(params: list[tuple], lo: float, hi: float, spec: PanelSpec):
-    # params: (name, median, min, max, scale, coefficient) summed over every position
-    # that holds the input.
-    lags, windows = spec.lags, spec.windows
-
-    def value(hist: list, name: str):
-        if name.startswith("lag_"):
-            k = int(name[4:])
-            return hist[-k] if len(hist) >= k else None
-        w = int(name.rsplit("_", 1)[1])
-        if len(hist) < w:
-            return None
-        tail = hist[-w:]
-        if any(v is None for v in tail):
-            return None
-        a = np.array(tail, dtype=float)
-        return float(a.mean()) if name.startswith("rolling_mean") else float(a.std(ddof=1))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["s_t", "s_flag", "s_id"], kind="mergesort")
-        hist: list = []
-        ids, preds = [], []
-        for r in pdf.itertuples(index=False):
-            if r.s_flag == 0:
-                hist.append(None if pd.isna(r.s_y) else float(r.s_y))
-                continue
-            score = float(r.s_static)
-            for name, med, mn, mx, scale, beta in params:
-                if med is None:
-                    continue
-                v = value(hist, name)
-                v = med if v is None else (v if mn is None else min(max(v, mn), mx))
-                score += beta * (v - med) / scale
-            p = score if lo is None else min(max(score, lo), hi)
-            ids.append(r.s_id)
-            preds.append(p)
-            hist.append(p)
-        return pd.DataFrame({"id": ids, "prediction": preds})
+    return [f"lag_{k}" for k in spec.lags] + [f"rolling_{what}_{w}" for w in spec.windows for what in ("mean", "std")]
+
+
+def _input(targets: np.ndarray, now: int, name: str) -> np.ndarray:
+    """A lag or rolling input of all series at one step; NaN where a target is missing."""
+    size = int(name.rsplit("_", 1)[1])
+    if name.startswith("lag"):
+        return targets[:, now - size]
+    window = targets[:, now - size:now]
+    return window.mean(axis=1) if name.startswith("rolling_mean") else window.std(axis=1, ddof=1)
+
+
+def _lockstep(model: Forecaster, spec: PanelSpec):
+    """``steps`` of a batch of series -> id and prediction of their test rows."""
+    depth = max(*spec.lags, *spec.windows)
+    inputs = [(s.input, s.median, s.min_value, s.max_value, s.scale, model.model.coefficients[s.position - 1])
+              for s in model.state.inputs if s.input in dynamic_inputs(spec) and s.median is not None]
+    bounds = (-np.inf, np.inf) if model.y_min is None else (model.y_min, model.y_max)
+
+    def forecast(steps: pa.ListArray) -> pa.RecordBatch:
+        size, rows = steps.value_lengths().to_numpy(), steps.flatten()
+        series = np.repeat(np.arange(len(size)), size)
+        at = np.arange(len(series)) - np.repeat(np.cumsum(size) - size, size)
+        column = lambda name: rows.field(name).to_numpy(zero_copy_only=False)
+        targets = np.full((len(size), depth + size.max()), np.nan)
+        targets[series, depth + at] = column("target")
+        static, open_ = np.zeros((len(size), size.max())), np.zeros((len(size), size.max()), dtype=bool)
+        static[series, at], open_[series, at] = column("static"), column("open")
+        for k in range(size.max()):
+            score = static[:, k].copy()
+            for name, median, low, high, scale, beta in inputs:
+                value = _input(targets, depth + k, name)
+                score += beta * (np.where(np.isnan(value), median, np.clip(value, low, high)) - median) / scale
+            targets[:, depth + k] = np.where(open_[:, k], np.clip(score, *bounds), targets[:, depth + k])
+        found = column("open").astype(bool)
+        return pa.RecordBatch.from_arrays([rows.field("id").filter(pa.array(found)), pa.array(targets[series, depth + at][found])],
+                                          names=["id", "prediction"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for start in range(0, b.num_rows, TOGETHER):
+                yield forecast(b.column(0).slice(start, TOGETHER))
+
     return run
 
 
 def sequential_predictions(model: Forecaster, train: DataFrame, test: DataFrame, spec: PanelSpec = SPEC) -> DataFrame:
-    dyn = set(dynamic_inputs(spec))
-    stats = model.state.inputs
-    coef = model.model.coefficients
-    static_pos = [s for s in stats if s.input not in dyn]
-    params = [(s.input, s.median, s.min_value, s.max_value, s.scale, coef[s.position - 1])
-              for s in stats if s.input in dyn]
+    """``id, prediction`` for every row of the test feature table ``test``. ``train`` holds the
+    ids, keys, steps and targets of the raw train rows, one per id."""
+    dynamic = set(dynamic_inputs(spec))
+    static = " + ".join([f"{model.model.intercept!r}D"] + [f"x{s.position} * {model.model.coefficients[s.position - 1]!r}D"
+                                                           for s in model.state.inputs if s.input not in dynamic])
     x = model.scaled(test, keep=[spec.id, *spec.keys, spec.time])
-    static = F.lit(model.model.intercept)
-    for s in static_pos:
-        static = static + F.col(f"x{s.position}") * F.lit(coef[s.position - 1])
-    test_rows = x.select(*spec.keys, F.col(spec.time).alias("s_t"), F.lit(1).alias("s_flag"),
-                         F.col(spec.id).alias("s_id"), F.lit(None).cast("double").alias("s_y"), static.alias("s_static"))
-    depth = max(max(spec.lags), max(spec.windows))
-    last = Window.partitionBy(*spec.keys).orderBy(F.col(spec.time).desc(), F.col(spec.id).desc())
-    hist = (train.withColumn("_r", F.row_number().over(last)).where(F.col("_r") <= depth)
-            .select(*spec.keys, F.col(spec.time).alias("s_t"), F.lit(0).alias("s_flag"), F.col(spec.id).alias("s_id"),
-                    F.col(spec.target).alias("s_y"), F.lit(None).cast("double").alias("s_static")))
-    series = test_rows.select(*spec.keys).distinct()
-    tails = hist.join(series, [hist[k].eqNullSafe(series[k]) for k in spec.keys], "left_semi")
-    rows = tails.unionByName(test_rows)
-    return rows.groupBy(*spec.keys).applyInPandas(_recursion(params, model.y_min, model.y_max, spec),
-                                                  "id string, prediction double").where("id IS NOT NULL")
+    rows = x.select(*spec.keys, F.struct(F.col(spec.time).alias("t"), F.lit(True).alias("open"), F.col(spec.id).alias("id"),
+                                         F.lit(None).cast("double").alias("target"), F.expr(static).alias("static")).alias("step"))
+    latest = Window.partitionBy(*spec.keys).orderBy(F.desc(spec.time), F.desc(spec.id))
+    tails = train.withColumn("_nth", F.row_number().over(latest)).where(F.col("_nth") <= max(*spec.lags, *spec.windows))
+    seen = tails.select(*spec.keys, F.struct(F.col(spec.time).alias("t"), F.lit(False).alias("open"), F.col(spec.id).alias("id"),
+                                             F.col(spec.target).alias("target"), F.lit(0.0).alias("static")).alias("step"))
+    # A series has at most the rows of the test period and the last few train rows.
+    steps = seen.unionByName(rows).groupBy(*spec.keys).agg(F.array_sort(F.collect_list("step")).alias("steps"))
+    return steps.where(F.exists("steps", lambda s: s["open"])).select("steps").mapInArrow(_lockstep(model, spec), "id string, prediction double")
 
 
 def sequential_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive forecast of every test id; written as a submission CSV."""
-    from panelcast.plans.feature_job import load_panels
-    from panelcast.operators.panel import collapse_copies, copartition_series
     run = run_forecast(spark, data_dir)
-    train, test = load_panels(spark, data_dir)
-    raw_train = copartition_series(collapse_copies(train, SPEC), SPEC)
-    preds = sequential_predictions(run.forecaster, raw_train, run.test)
+    train = distinct_ids(read_panel(spark, data_dir, TRAIN_TABLE).select(*series_columns(SPEC)), SPEC)
     out = fresh_dir(spark, "sequential")
-    write_submission_csv(preds, out)
+    write_submission_csv(sequential_predictions(run.forecaster, train, run.test), out)
     return spark.read.schema("id string, prediction double").option("header", True).csv(out)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.columns import all_present
 from panelcast.operators.features import add_series_features, prior_mean_lookup
-from panelcast.operators.joins import checked_lookup
 from panelcast.operators.panel import copartition_series, stack_train_test
 from panelcast.sources.store import VersionedTable
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
@@ -50,10 +49,10 @@ class IncrementalFeatures:
     def _with_means(self, df: DataFrame, lookup) -> DataFrame:
         out = df
         for by, name in self.spec.mean_keys:
-            proj = lookup.df.where(F.col("by_column") == by).select(
+            proj = lookup.where(F.col("by_column") == by).select(
                 F.col("value").alias("_v"), F.col(self.spec.time).alias("_t"), F.col("prior_mean").alias(name))
             cond = (F.col(by).cast("string") == F.col("_v")) & (F.col(self.spec.time) == F.col("_t"))
-            out = out.drop(name).join(lookup.side(proj), cond, "left").drop("_v", "_t")
+            out = out.drop(name).join(proj, cond, "left").drop("_v", "_t")
         return out
 
     def update(self, train: DataFrame, test: DataFrame, touched: DataFrame) -> None:
@@ -64,11 +63,13 @@ class IncrementalFeatures:
         stacked = stack_train_test(train, test, spec)
         order = [*raw_cols, *spec.derived_columns(), spec.flag]
         feature_cols = [c for c in order if c != spec.flag]
-        new_lk = checked_lookup(self._lookup(stacked))
-        old = self.means.read(spark)
-        version = (self.rows.latest(spark) or 0) + 1
-
-        cur = self.rows.read(spark)
+        # The means are written first; those that belong to the current rows have their version.
+        current = self.rows.latest(spark)
+        version = (current or 0) + 1
+        self.means.write(self._lookup(stacked), version)
+        new_lk = self.means.read(spark, version)
+        cur = self.rows.read(spark, current)
+        old = None if current is None else self.means.read(spark, current)
         # A: every row of a touched series (of every series, the first time),
         # recomputed from its recorded rows.
         part_a = stacked if cur is None else _semi_on_keys(stacked, touched, spec.keys)
@@ -80,7 +81,7 @@ class IncrementalFeatures:
             keep = None
         else:
             # B: rows elsewhere whose (key, step) mean changed get new mean columns only.
-            changed = new_lk.df.exceptAll(old.select(*new_lk.df.columns))
+            changed = new_lk.exceptAll(old.select(*new_lk.columns))
             hit = None
             for by, _ in spec.mean_keys:
                 ch = changed.where(F.col("by_column") == by).select(
@@ -96,8 +97,6 @@ class IncrementalFeatures:
         changed_rows = changed_rows.withColumn(CLEAN, (F.col(spec.flag) == 1) | all_present(feature_cols))
         merged = changed_rows if keep is None else keep.unionByName(changed_rows)
         self.rows.write(merged, version)
-        self.means.write(new_lk.df, version)
-        new_lk.df.unpersist()
 
     def read_clean(self, spark: SparkSession) -> DataFrame:
         """Clean train rows and all test rows, with the flag."""

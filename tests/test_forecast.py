@@ -6,7 +6,7 @@ import pytest
 
 from panelcast.plans.forecast_job import NOT_INPUTS, run_forecast
 from panelcast.plans.sequential import sequential_predictions
-from panelcast.operators.panel import collapse_copies, copartition_series
+from panelcast.operators.panel import distinct_ids
 from panelcast.plans.feature_job import load_panels
 
 
@@ -57,7 +57,7 @@ def test_ridge_forecast_matches_closed_form(run):
 
 def test_recursive_forecast_agrees_on_the_first_step(spark, sf001, run):
     train, _ = load_panels(spark, sf001)
-    seq = sequential_predictions(run.forecaster, copartition_series(collapse_copies(train)), run.test).toPandas()
+    seq = sequential_predictions(run.forecaster, distinct_ids(train.select("id", "code", "sub_code", "sub_category", "horizon", "ts_index", "y_target")), run.test).toPandas()
     one = run.predictions().toPandas()
     test = run.test.toPandas().sort_values(["ts_index", "id"])
     firsts = test.groupby(["code", "sub_code", "sub_category", "horizon"], dropna=False).head(1).id

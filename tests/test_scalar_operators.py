@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import clamp, series_label
-from panelcast.operators.encode import apply_target_mean, label_encode, label_vocabulary, target_mean_table
+from panelcast.operators.encode import apply_target_mean, label_encode, label_vocabulary, target_mean_lookup
 from panelcast.operators.preprocess import fit_preprocess, transform
 from panelcast.operators.profile import histogram
-from panelcast.operators.ridge import fit_ridge_from_gram, gram_matrix
+from panelcast.operators.ridge import fitted_ridge, gram_matrix
 from panelcast.operators.truth import wrmse
 
 
@@ -36,7 +36,7 @@ def test_series_label_collides_but_keys_do_not(spark):
 def test_target_mean_encoding_defaults_to_zero(spark):
     train = spark.createDataFrame([("A", 1.0), ("A", 3.0)], "code string, y_target double")
     test = spark.createDataFrame([("A",), ("Z",), (None,)], "code string")
-    out = apply_target_mean(test, target_mean_table(train, "code"), "code", "code_mean")
+    out = apply_target_mean(test, target_mean_lookup(train, ["code"]), "code", "code_mean")
     got = {r["code"]: r["code_mean"] for r in out.collect()}
     assert got == {"A": 2.0, "Z": 0.0, None: 0.0}
 
@@ -82,7 +82,7 @@ def test_robust_scaling_and_zero_spread(spark):
 
 def _ridge(spark, rows, cols, alpha):
     df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols) + ", y double, w double")
-    return fit_ridge_from_gram(gram_matrix(df, cols, "y", "w"), cols, alpha)
+    return fitted_ridge(gram_matrix(df, cols, "y", "w").collect(), cols, alpha)
 
 
 def test_ridge_leaves_the_intercept_unpenalised(spark):
@@ -105,17 +105,22 @@ def test_weighted_rmse(spark):
     assert zero.agg(*wrmse(F.col("err"), F.col("w"))).first()["wrmse"] is None
 
 
-def test_exact_quantiles_equal_numpy(spark, monkeypatch):
-    import numpy as np
-
+@pytest.fixture(params=["sketches", "sketches that are off"])
+def quantiles(request, monkeypatch):
     from panelcast.operators import quantiles
-    # Few steps and tiny fetched ranges, so that a small table needs several rounds.
-    monkeypatch.setattr(quantiles, "STEPS", 10)
-    monkeypatch.setattr(quantiles, "FEW", 3)
+    if request.param != "sketches":
+        # Two values far above every sought one, or below it.
+        monkeypatch.setattr(quantiles, "_starts", lambda probs: [e for p in probs for _ in quantiles.MARGINS for e in ((0.98, 0.99) if p < 0.5 else (0.01, 0.02))])
+    return quantiles
+
+
+def test_exact_quantiles_equal_numpy(spark, quantiles):
+    import numpy as np
     r = np.random.default_rng(1)
-    n = 2000
+    n = 5000
     cols = {"smooth": r.normal(size=n), "ties": r.integers(0, 4, n).astype(float), "halves": np.repeat([0.0, 1.0], n // 2),
-            "constant": np.full(n, 7.0), "gaps": np.where(r.random(n) < 0.5, np.nan, r.normal(size=n) * 1e6), "empty": np.full(n, np.nan)}
+            "constant": np.full(n, 7.0), "gaps": np.where(r.random(n) < 0.5, np.nan, r.normal(size=n) * 1e6), "empty": np.full(n, np.nan),
+            "few": np.where(np.arange(n) < 3, np.arange(n), np.nan), "one": np.where(np.arange(n) < 1, 5.0, np.nan)}
     rows = [tuple(None if np.isnan(v) and i % 2 else float(v) for v in row) for i, row in enumerate(zip(*cols.values()))]
     df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols))
     probs = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
@@ -124,3 +129,14 @@ def test_exact_quantiles_equal_numpy(spark, monkeypatch):
         values = values[~np.isnan(values)]
         assert got[c] == (pytest.approx(np.quantile(values, probs), rel=1e-12) if len(values) else [None] * len(probs))
     assert quantiles.exact_quantiles(df.where("smooth > 100"), ["smooth"], [0.5]) == {"smooth": [None]}
+
+
+def test_group_quantiles_equal_numpy(spark, quantiles):
+    import numpy as np
+    r = np.random.default_rng(2)
+    groups = {None: r.normal(size=3000), 1: r.integers(0, 5, 900).astype(float), 2: np.array([4.0]), 3: np.array([1.0, 2.0]), 4: np.array([np.nan])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs] + [(1, None)], "g long, v double")
+    got = {x["g"]: (x["n"], x["quantiles"]) for x in quantiles.group_quantiles(df, "g", "v", [0.05, 0.5, 0.95]).collect()}
+    assert set(got) == {None, 1, 2, 3}
+    for g, (n, q) in got.items():
+        assert n == len(groups[g]) and q == pytest.approx(np.quantile(groups[g], [0.05, 0.5, 0.95]), rel=1e-12)
