@@ -50,3 +50,8 @@ def utc_day(ts: str | Column) -> Column:
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
+def canonical_key(key: str | Column) -> Column:
+    """A key without white space around it, in Unicode upper case; null stays null."""
+    return F.upper(F.regexp_replace(key, r"(?U)^\s+|\s+$", ""))

@@ -131,7 +131,8 @@ def run_forecast(spark: SparkSession, data_dir: str, alpha: float = ALPHA, exact
     return ForecastRun(tables, train, test, f, gram)
 
 
-def _submit(spark: SparkSession, run: ForecastRun, name: str) -> DataFrame:
+def submitted(spark: SparkSession, run: ForecastRun, name: str) -> DataFrame:
+    """Write the predictions as a submission CSV, save the forecaster, and report the ranges."""
     out = fresh_dir(spark, name)
     write_submission_csv(run.predictions(), f"{out}/submission")
     run.forecaster.save(f"{out}/model")
@@ -144,12 +145,12 @@ def _submit(spark: SparkSession, run: ForecastRun, name: str) -> DataFrame:
 
 def forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the weighted ridge forecaster and write the submission CSV; return it."""
-    return _submit(spark, run_forecast(spark, data_dir), "submission")
+    return submitted(spark, run_forecast(spark, data_dir), "submission")
 
 
 def approx_forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same forecast with approximate medians and quartiles."""
-    return _submit(spark, run_forecast(spark, data_dir, exact=False), "approx-submission")
+    return submitted(spark, run_forecast(spark, data_dir, exact=False), "approx-submission")
 
 
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,15 +82,18 @@ def sequential_predictions(model: Forecaster, train: DataFrame, test: DataFrame,
     static = " + ".join([f"{model.model.intercept!r}D"] + [f"x{s.position} * {model.model.coefficients[s.position - 1]!r}D"
                                                            for s in model.state.inputs if s.input not in dynamic])
     x = model.scaled(test, keep=[spec.id, *spec.keys, spec.time])
-    rows = x.select(*spec.keys, F.struct(F.col(spec.time).alias("t"), F.lit(True).alias("open"), F.col(spec.id).alias("id"),
-                                         F.lit(None).cast("double").alias("target"), F.expr(static).alias("static")).alias("step"))
-    latest = Window.partitionBy(*spec.keys).orderBy(F.desc(spec.time), F.desc(spec.id))
-    tails = train.withColumn("_nth", F.row_number().over(latest)).where(F.col("_nth") <= max(*spec.lags, *spec.windows))
-    seen = tails.select(*spec.keys, F.struct(F.col(spec.time).alias("t"), F.lit(False).alias("open"), F.col(spec.id).alias("id"),
-                                             F.col(spec.target).alias("target"), F.lit(0.0).alias("static")).alias("step"))
-    # A series has at most the rows of the test period and the last few train rows.
-    steps = seen.unionByName(rows).groupBy(*spec.keys).agg(F.array_sort(F.collect_list("step")).alias("steps"))
-    return steps.where(F.exists("steps", lambda s: s["open"])).select("steps").mapInArrow(_lockstep(model, spec), "id string, prediction double")
+    step = lambda open_, target, static: F.struct(F.col(spec.time).alias("t"), F.lit(open_).alias("open"), F.col(spec.id).alias("id"),
+                                                  target.alias("target"), static.alias("static"))
+    rows = train.select(*spec.keys, step(False, F.col(spec.target), F.lit(0.0)).alias("step")).unionByName(
+        x.select(*spec.keys, step(True, F.lit(None).cast("double"), F.expr(static)).alias("step")))
+    # Of what a series knows before its first test row only the latest rows matter. Later train
+    # rows stay: truth can be known of steps after an open one.
+    first = F.min(F.when(F.col("step.open"), F.col("step.t"))).over(Window.partitionBy(*spec.keys))
+    rows = rows.withColumn("first", first).where("first IS NOT NULL").withColumn("early", ~F.col("step.open") & (F.col("step.t") <= F.col("first")))
+    nth = F.row_number().over(Window.partitionBy(*spec.keys, "early").orderBy(F.desc("step.t"), F.desc("step.id")))
+    rows = rows.withColumn("nth", nth).where(~F.col("early") | (F.col("nth") <= max(*spec.lags, *spec.windows)))
+    steps = rows.groupBy(*spec.keys).agg(F.array_sort(F.collect_list("step")).alias("steps"))
+    return steps.select("steps").mapInArrow(_lockstep(model, spec), "id string, prediction double")
 
 
 def sequential_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

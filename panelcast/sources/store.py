@@ -29,6 +29,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of a table's files, in the order of their paths."""
+    fs, p = _fs(spark, path)
+    found, files = fs.listFiles(p, True), []
+    while found.hasNext():
+        f = found.next()
+        if not f.getPath().getName().startswith(("_", ".")):
+            files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(files)
+
+
 class VersionedTable:
     def __init__(self, root: str):
         self.root = root.rstrip("/")

@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelcast.plans.forecast_job import NOT_INPUTS, run_forecast
+from pandas_reference import fit
+from panelcast.plans.forecast_job import run_forecast
 from panelcast.plans.sequential import sequential_predictions
 from panelcast.operators.panel import distinct_ids
 from panelcast.plans.feature_job import load_panels
@@ -15,31 +16,9 @@ def run(spark, sf001):
     return run_forecast(spark, sf001)
 
 
-def _brute_force(train: pd.DataFrame, test: pd.DataFrame, alpha: float = 500.0):
-    base = [c for c in train.columns if c not in NOT_INPUTS]
-    cm = train.groupby("code").y_target.mean()
-    sm = train.groupby("sub_category").y_target.mean()
-
-    def enc(df):
-        df = df.copy()
-        df["code_mean"] = df.code.map(cm).fillna(0.0)
-        df["code_mean_again"] = df["code_mean"]
-        df["sub_category_mean"] = df.sub_category.map(sm).fillna(0.0)
-        return df[base + ["code_mean_again", "sub_category_mean"]].astype(float).to_numpy()
-
-    x = enc(train)
-    med, q25, q75 = np.median(x, 0), np.percentile(x, 25, 0), np.percentile(x, 75, 0)
-    lo, hi = x.min(0), x.max(0)
-    scale = np.where(q75 - q25 == 0, 1.0, q75 - q25)
-    w, y = train.weight.to_numpy(), train.y_target.to_numpy()
-    z = np.hstack([np.ones((len(x), 1)), (x - med) / scale])
-    a = z.T @ (z * w[:, None])
-    a[1:, 1:] += alpha * np.eye(x.shape[1])
-    theta = np.linalg.solve(a, z.T @ (w * y))
-    xt = enc(test)
-    xt = (np.clip(np.where(np.isnan(xt), med, xt), lo, hi) - med) / scale
-    pred = np.clip(theta[0] + xt @ theta[1:], y.min(), y.max())
-    return theta, pd.Series(pred, index=test.id.to_numpy())
+def _brute_force(train: pd.DataFrame, test: pd.DataFrame):
+    model = fit(train)
+    return model.theta, pd.Series(model.predict(test), index=test.id.to_numpy())
 
 
 def test_ridge_forecast_matches_closed_form(run):
