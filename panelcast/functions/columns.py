@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,7 +41,7 @@ def safe_div(num: Column, den: Column) -> Column:
 
 
 def all_present(cols) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols], F.lit(True))
+    return F.expr(" AND ".join(["true", *(f"`{c}` IS NOT NULL" for c in cols)]))
 
 
 def utc_day(ts: str | Column) -> Column:

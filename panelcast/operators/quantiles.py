@@ -27,8 +27,8 @@ MARGINS = (5e-4, 5e-3, 5e-2)
 Range = tuple[int, float, float]
 
 
-def _present(value: str | Column) -> Column:
-    return F.nanvl((F.col(value) if isinstance(value, str) else value).cast("double"), F.lit(None).cast("double"))
+def _present(value: str) -> str:
+    return f"nanvl(CAST(`{value}` AS DOUBLE), CAST(NULL AS DOUBLE))"
 
 
 def _starts(probs: list[float]) -> list[float]:
@@ -49,7 +49,7 @@ def _counted(df: DataFrame, cols: list[str], ranges: list[Range]) -> DataFrame:
             at, v, n = (np.concatenate(x) for x in zip(*out))
             yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(v, from_pandas=True), pa.array(n, pa.int64())], names=["at", "v", "n"])
 
-    values = df.select(*[_present(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    values = df.selectExpr(*[f"{_present(c)} AS c{i}" for i, c in enumerate(cols)])
     return values.mapInArrow(count, "at int, v double, n long").groupBy("at", "v").agg(F.sum("n").alias("n"))
 
 
@@ -69,23 +69,20 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
     Null and NaN count as missing; a column without values has None for each quantile. The
     table is read twice. What reaches the driver depends on the number of columns only.
     """
-    aggs = []
-    for i, c in enumerate(cols):
-        v = _present(c)
-        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"low{i}"), F.max(v).alias(f"high{i}"),
-                 F.percentile_approx(v, _starts(probs), ACCURACY).alias(f"cuts{i}")]
-    row = df.agg(*aggs).first()
+    long = df.selectExpr(f"inline(array({', '.join(f'struct({i} AS k, {_present(c)} AS v)' for i, c in enumerate(cols))}))")
+    shapes = {r["k"]: r for r in long.where("v IS NOT NULL").groupBy("k").agg(
+        F.count("v").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"),
+        F.percentile_approx("v", _starts(probs), ACCURACY).alias("cuts")).collect()}
     found: dict[tuple[int, int], float | None] = {}
     ranks: dict[Range, set[int]] = defaultdict(set)
-    place = lambda i, p: p * (row[f"n{i}"] - 1)
-    for i in range(len(cols)):
-        n = row[f"n{i}"]
-        found |= {(i, 0): row[f"low{i}"], (i, n - 1): row[f"high{i}"]}
+    for i, r in shapes.items():
+        n = r["n"]
+        found |= {(i, 0): r["low"], (i, n - 1): r["high"]}
         level = next((m for m, margin in enumerate(MARGINS) if n * margin >= 2), None)
-        for j, p in enumerate(probs if n else []):
-            wanted = {math.floor(place(i, p)), math.ceil(place(i, p))} - {0, n - 1}
+        for j, p in enumerate(probs):
+            wanted = {math.floor(p * (n - 1)), math.ceil(p * (n - 1))} - {0, n - 1}
             at = 2 * (j * len(MARGINS) + (level or 0))
-            ends = (-math.inf, math.inf) if level is None else row[f"cuts{i}"][at:at + 2]
+            ends = (-math.inf, math.inf) if level is None else r["cuts"][at:at + 2]
             if wanted:
                 ranks[i, *ends] |= wanted
     if ranks:
@@ -97,9 +94,9 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
             found |= _values_at(df, cols, missed)
 
     def quantile(i: int, p: float) -> float | None:
-        if not row[f"n{i}"]:
+        if i not in shapes:
             return None
-        h = place(i, p)
+        h = p * (shapes[i]["n"] - 1)
         low, high = found[i, math.floor(h)], found[i, math.ceil(h)]
         return low if low == high else low + (h - math.floor(h)) * (high - low)
 
@@ -112,7 +109,7 @@ def group_quantiles(df: DataFrame, by: str, value: str, probs: list[float]) -> D
     Null and NaN count as missing, a null group as a group; groups without values are left
     out. Groups can have any size and number.
     """
-    rows = df.select(F.col(by).alias("g"), _present(value).alias("v")).where("v IS NOT NULL")
+    rows = df.select(F.col(by).alias("g"), F.expr(_present(value)).alias("v")).where("v IS NOT NULL")
     shapes = rows.groupBy("g").agg(F.count("v").alias("n"), F.percentile_approx("v", _starts(probs), ACCURACY).alias("cuts"))
 
     def sought(j: int, p: float) -> Column:

@@ -9,7 +9,7 @@ from panelcast.operators import truth as TR
 from panelcast.operators.panel import distinct_ids
 from panelcast.plans.feature_job import TEST_TABLE, TRAIN_TABLE, build_feature_tables
 from panelcast.plans.forecast_job import run_forecast
-from panelcast.session import fresh_dir
+from panelcast.session import fresh_dir, stored
 from panelcast.sources.panel_io import read_feed, read_panel
 from panelcast.spec import DEFAULT_SPEC
 from panelcast.streaming.truth_store import TruthStore
@@ -36,7 +36,8 @@ def _scored(spark, data_dir, run=None) -> DataFrame:
 
 def score_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted RMSE of the submission against the latest truth, overall and per horizon."""
-    return TR.score_overall_and_by(_scored(spark, data_dir), "horizon")
+    rows = _scored(spark, data_dir).select("horizon", "y_target", "weight", "prediction")
+    return TR.score_overall_and_by(stored(rows, "scored-rows"), "horizon")   # stored, as it is read twice
 
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,8 @@ scan, so that every later aggregate skips missing values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from panelcast.functions.columns import nan_to_null
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -26,7 +23,8 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
     if not floats:
         return df
-    return df.select(*[nan_to_null(c).alias(c) if c in floats else F.col(c) for c in df.columns])
+    # One SQL projection: a panel is wide, and column functions take a millisecond each to build.
+    return df.selectExpr(*[f"nanvl(`{c}`, CAST(NULL AS DOUBLE)) AS `{c}`" if c in floats else f"`{c}`" for c in df.columns])
 
 
 def read_panel(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -66,38 +66,17 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self.path(version))
 
 
-class AppendLog:
-    """An append-only table: one delta folder per batch, folded into a base folder
-    every ``compact_every`` batches so readers list few folders however long a stream
-    runs. A base counts once committed, so a failed compaction leaves the deltas."""
+class BatchLog:
+    """The rows of a stream, one folder per micro-batch. A batch that comes again after a
+    failure replaces its own folder. Repeated rows stay, for the reader to drop."""
 
-    def __init__(self, root: str, schema, compact_every: int = 64):
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.compact_every = compact_every
-        self.deltas = VersionedTable(f"{self.root}/delta")
-        self.bases = VersionedTable(f"{self.root}/base")
+    def __init__(self, root: str, schema):
+        self.root, self.schema = root.rstrip("/"), schema
 
-    def latest(self, spark: SparkSession) -> int | None:
-        vs = self.deltas.versions(spark)
-        return vs[-1] if vs else self.bases.latest(spark)
-
-    def paths(self, spark: SparkSession, upto: int | None = None) -> list[str]:
-        # A base that already holds later batches would hide what a replay has yet to apply.
-        base = max((v for v in self.bases.versions(spark) if upto is None or v <= upto), default=None)
-        deltas = [v for v in self.deltas.versions(spark)
-                  if (base is None or v > base) and (upto is None or v <= upto)]
-        return ([self.bases.path(base)] if base is not None else []) + [self.deltas.path(v) for v in deltas]
-
-    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        ps = self.paths(spark, upto)
-        if not ps:
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if not list_children(spark, self.root):
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(*ps)
-
-    def append(self, df: DataFrame, version: int) -> None:
-        spark = df.sparkSession
-        self.deltas.write(df, version)
-        base = self.bases.latest(spark) or 0
-        if version - base >= self.compact_every:
-            self.bases.write(self.read(spark, upto=version), version)
+        return spark.read.schema(self.schema).parquet(f"{self.root}/batch=*")

@@ -9,15 +9,17 @@ merged by id into the feature rows (see ``streaming.incremental``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.truth import latest_truth
-from panelcast.plans.feature_job import (OUTPUT_COLUMNS, TEST_TABLE, TRAIN_TABLE, clean_features, load_panels,
-                                         stacked_features)
+from panelcast.operators.panel import distinct_ids
+from panelcast.plans.feature_job import OUTPUT_COLUMNS, TEST_TABLE, TRAIN_TABLE, load_panels, stacked_features
+from panelcast.plans.forecast_job import Forecaster, run_forecast
 from panelcast.session import fresh_dir
 from panelcast.sources.panel_io import nan_as_null, read_raw
-from panelcast.sources.store import AppendLog
+from panelcast.sources.store import BatchLog, VersionedTable, exists
 from panelcast.spec import DEFAULT_SPEC
 from panelcast.streaming.feed_stream import feed_stream, run_to_end, table_stream
 from panelcast.streaming.incremental import IncrementalFeatures
@@ -26,21 +28,6 @@ from panelcast.streaming.truth_store import TruthStore
 SPEC = DEFAULT_SPEC
 
 
-class RowLog:
-    """Every panel row once per id, appended batch by batch."""
-
-    def __init__(self, root: str, schema):
-        self.log = AppendLog(root, schema)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.log.read(spark)
-
-    def append(self, batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        new = batch.dropDuplicates([SPEC.id]).join(self.read(spark).select(SPEC.id), SPEC.id, "left_anti")
-        self.log.append(new, (self.log.latest(spark) or 0) + 1)
-
-
 def panel_stream_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Feature tables kept current while train and test panel rows stream in.
 
@@ -50,17 +37,14 @@ def panel_stream_features(spark: SparkSession, data_dir: str, root: str | None =
     root = root or fresh_dir(spark, "panel-stream")
     train_schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{TRAIN_TABLE}*.parquet").schema
     test_schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{TEST_TABLE}*.parquet").schema
-    logs = {TRAIN_TABLE: RowLog(f"{root}/log_train", train_schema), TEST_TABLE: RowLog(f"{root}/log_test", test_schema)}
+    logs = {TRAIN_TABLE: BatchLog(f"{root}/log_train", train_schema), TEST_TABLE: BatchLog(f"{root}/log_test", test_schema)}
     features = IncrementalFeatures(f"{root}/features")
 
     def handler(name):
-        def apply(batch: DataFrame, _batch_id: int) -> None:
-            touched = batch.select(*SPEC.keys).distinct().cache()
-            logs[name].append(batch)
-            train = nan_as_null(logs[TRAIN_TABLE].read(spark))
-            test = nan_as_null(logs[TEST_TABLE].read(spark))
-            features.update(train, test, touched)
-            touched.unpersist()
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            logs[name].append(batch, batch_id)
+            train, test = (distinct_ids(nan_as_null(logs[t].read(spark)), SPEC) for t in (TRAIN_TABLE, TEST_TABLE))
+            features.update(train, test, batch.select(*SPEC.keys).distinct())
         return apply
 
     for name, schema in ((TRAIN_TABLE, train_schema), (TEST_TABLE, test_schema)):
@@ -76,21 +60,25 @@ def revealed_stacked(train: DataFrame, test: DataFrame, truth: DataFrame) -> Dat
     return stacked_features(train, test_t, SPEC)
 
 
-def _revealed_store(spark: SparkSession, data_dir: str, root: str) -> IncrementalFeatures:
-    from panelcast.operators.panel import distinct_ids
+def _revealed_features(spark: SparkSession, data_dir: str, root: str,
+                       after: Callable[[IncrementalFeatures], None] = lambda features: None) -> IncrementalFeatures:
+    """Features kept current with the feed; ``after`` is called whenever they changed."""
     train, test = load_panels(spark, data_dir)
     train, test = distinct_ids(train, SPEC), distinct_ids(test, SPEC).drop(SPEC.target, SPEC.weight)
     truth = TruthStore(f"{root}/truth")
     features = IncrementalFeatures(f"{root}/features")
 
+    def update(ids: DataFrame) -> None:
+        t = truth.read(spark).select(SPEC.id, F.col("y_target").alias(SPEC.target), F.col("weight").alias(SPEC.weight))
+        features.update(train, test.join(t, SPEC.id, "left"), test.join(ids, SPEC.id, "left_semi").select(*SPEC.keys).distinct())
+        after(features)
+
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        ids = batch.select(SPEC.id).distinct().cache()
         truth.merge(batch)
-        t = truth.read(spark).select(SPEC.id, F.col("y_target").alias(SPEC.target), F.col("weight").alias(SPEC.weight))
-        touched = test.join(ids, SPEC.id, "left_semi").select(*SPEC.keys).distinct()
-        features.update(train, test.join(t, SPEC.id, "left"), touched)
-        ids.unpersist()
+        update(batch.select(SPEC.id).distinct())
 
+    if features.rows.latest(spark) is None:
+        update(test.select(SPEC.id))
     run_to_end(feed_stream(spark, data_dir), apply, f"{root}/checkpoint")
     return features
 
@@ -98,13 +86,33 @@ def _revealed_store(spark: SparkSession, data_dir: str, root: str) -> Incrementa
 def revealed_lag_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Test features recomputed as realised targets are published."""
     root = root or fresh_dir(spark, "revealed")
-    return _revealed_store(spark, data_dir, root).read_clean(spark).select(*OUTPUT_COLUMNS)
+    return _revealed_features(spark, data_dir, root).read_clean(spark).select(*OUTPUT_COLUMNS)
+
+
+def refresh_predictions(spark: SparkSession, model: Forecaster, features: IncrementalFeatures, predictions: VersionedTable) -> None:
+    """Predict the test rows whose features changed since the version of ``features`` that the
+    prediction table was made from, and keep the other predictions."""
+    version, done = features.rows.latest(spark), predictions.latest(spark)
+    if done == version:
+        return
+    rows = features.read_test(spark, version)
+    if done is not None:
+        row = F.struct(*[c for c in rows.columns if c != SPEC.id])
+        before = features.read_test(spark, done).select(SPEC.id, row.alias("_before"))
+        rows = rows.join(before, SPEC.id, "left").where(~row.eqNullSafe(F.col("_before"))).drop("_before")
+    fresh = model.predict(rows)
+    if done is not None:
+        kept = predictions.read(spark, done).withColumnRenamed("prediction", "_kept")
+        fresh = kept.join(fresh, SPEC.id, "full").select(SPEC.id, F.coalesce("prediction", "_kept").alias("prediction"))
+    predictions.write(fresh, version)
 
 
 def live_one_step_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """One-step-ahead forecasts from the revealed test features, model unchanged."""
-    from panelcast.plans.forecast_job import run_forecast
-    run = run_forecast(spark, data_dir)
+    """One-step-ahead forecasts of all test rows, updated as messages reveal their inputs. The
+    forecaster is fitted once; a later run with the same ``root`` goes on with it."""
     root = root or fresh_dir(spark, "live-forecast")
-    test = _revealed_store(spark, data_dir, root).read_test(spark)
-    return run.forecaster.predict(test)
+    if not exists(spark, f"{root}/model/meta/_SUCCESS"):
+        run_forecast(spark, data_dir).forecaster.save(f"{root}/model")
+    model, predictions = Forecaster.load(spark, f"{root}/model"), VersionedTable(f"{root}/predictions")
+    _revealed_features(spark, data_dir, root, lambda features: refresh_predictions(spark, model, features, predictions))
+    return predictions.read(spark)

@@ -1,8 +1,9 @@
 """The target feed read as a stream.
 
-Each micro-batch is applied with ``foreachBatch``. Progress lives in the stream
-checkpoint, and every state update is idempotent on the message sequence number, so
-a batch replayed after a failure changes nothing.
+Progress lives in the stream checkpoint. Messages are logged by Spark's own Parquet sink,
+which commits each micro-batch once; redelivered ones are dropped on reading. State kept with
+``foreachBatch`` is idempotent on the message sequence number, so a batch replayed after a
+failure changes nothing.
 """
 
 from __future__ import annotations
@@ -10,26 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import utc_day
-from panelcast.operators.truth import wrmse
+from panelcast.functions.columns import safe_div, utc_day
+from panelcast.operators.panel import distinct_ids
+from panelcast.plans.feature_job import TEST_TABLE
+from panelcast.plans.forecast_job import run_forecast
 from panelcast.session import fresh_dir
-from panelcast.sources.store import AppendLog, VersionedTable
-from panelcast.streaming.truth_store import FEED_COLUMNS, TruthStore
+from panelcast.sources.panel_io import read_panel
+from panelcast.sources.store import exists
+from panelcast.streaming.truth_store import TruthStore
 
 FEED_SCHEMA = ("seq bigint, id string, ts_index bigint, y_target double, weight double, revision int, "
                "published_at timestamp")
+#: Files that a micro-batch takes at most.
+FILES_PER_BATCH = 100
 
 
-def table_stream(spark: SparkSession, folder: str, schema, pattern: str, files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, schema, pattern: str) -> DataFrame:
     """Tables of ``folder`` whose names match ``pattern``, each a Parquet file or a folder
-    of part files, read as a stream, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    of part files, read as a stream."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
             .parquet(f"{folder.rstrip('/')}/{pattern}"))
 
 
-def feed_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1,
-                pattern: str = "target_feed*.parquet") -> DataFrame:
-    return table_stream(spark, data_dir, FEED_SCHEMA, pattern, files_per_trigger)
+def feed_stream(spark: SparkSession, data_dir: str, pattern: str = "target_feed*.parquet") -> DataFrame:
+    return table_stream(spark, data_dir, FEED_SCHEMA, pattern)
 
 
 def start_stream(stream: DataFrame, handler, checkpoint: str, processing_time: str | None = None):
@@ -57,25 +62,14 @@ def truth_stream_upsert(spark: SparkSession, data_dir: str, root: str | None = N
     return stream_truth(spark, feed_stream(spark, data_dir), root).read(spark)
 
 
-class MessageLog:
-    """Every distinct feed message once, appended batch by batch."""
-
-    def __init__(self, root: str):
-        self.log = AppendLog(root, FEED_SCHEMA)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.log.read(spark)
-
-    def append(self, batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        new = batch.select(*FEED_COLUMNS).dropDuplicates(["seq"]).join(self.read(spark).select("seq"), "seq", "left_anti")
-        self.log.append(new, (self.log.latest(spark) or 0) + 1)
-
-
-def stream_message_log(spark: SparkSession, stream: DataFrame, root: str) -> MessageLog:
-    log = MessageLog(f"{root}/log")
-    run_to_end(stream, lambda batch, _id: log.append(batch), f"{root}/checkpoint")
-    return log
+def logged_messages(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Append what the stream has to a log under ``root``; all logged messages, each once."""
+    log = f"{root}/messages"
+    (stream.writeStream.format("parquet").option("path", log).option("checkpointLocation", f"{root}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    if not exists(spark, log):
+        return spark.createDataFrame([], FEED_SCHEMA)
+    return spark.read.schema(FEED_SCHEMA).parquet(log).dropDuplicates(["seq"])
 
 
 def daily_counts(messages: DataFrame) -> DataFrame:
@@ -88,94 +82,55 @@ def daily_counts(messages: DataFrame) -> DataFrame:
 
 def feed_daily_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_dir(spark, "feed-daily")
-    log = stream_message_log(spark, feed_stream(spark, data_dir), root)
-    return daily_counts(log.read(spark))
-
+    return daily_counts(logged_messages(spark, feed_stream(spark, data_dir), root))
 
-def id_day_deltas(messages: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per (id, UTC day with a message of that id): the change that day brings to the
-    weight sum, the weighted squared error and the id count of the running score.
 
-    An id's winning message is tracked as a running maximum in publication order; the
-    delta is its contribution at the end of the day minus that at the end of the
-    id's previous day with a message.
-    """
-    m = messages.dropDuplicates(["seq"]).withColumn("day", utc_day("published_at"))
+def truth_spans(messages: DataFrame) -> DataFrame:
+    """``id, y_target, weight, start, end``: each truth of an id and the days, counted from
+    1970, on which it was the one to go by: from ``start`` to the day before ``end``, or null
+    if nothing replaced it."""
     key = F.struct("revision", "published_at", "seq", "y_target", "weight")
-    per_id = (m.join(predictions, "id").groupBy("id", "day")
-              .agg(F.max(key).alias("_best_today"), F.first("prediction").alias("_p")))
-    w_id = Window.partitionBy("id").orderBy("day")
-    run = per_id.withColumn("_best", F.max("_best_today").over(w_id.rowsBetween(Window.unboundedPreceding, 0)))
-    err = F.col("_best.y_target") - F.col("_p")
-    run = run.withColumn("_sw", F.col("_best.weight")).withColumn("_se", F.col("_best.weight") * err * err)
-    prev = lambda c: F.coalesce(F.lag(c, 1).over(w_id), F.lit(0.0))
-    return run.select("id", "day", (F.col("_sw") - prev("_sw")).alias("_dw"), (F.col("_se") - prev("_se")).alias("_de"),
-                      F.when(F.lag("_sw", 1).over(w_id).isNull(), 1).otherwise(0).alias("_dn"))
-
-
-def cumulate_days(days: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Running score per day from per-(id, day) deltas; one row per day in ``days``."""
-    per_day = deltas.groupBy("day").agg(F.sum("_dw").alias("_dw"), F.sum("_de").alias("_de"), F.sum("_dn").alias("_dn"))
-    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    full = days.join(per_day, "day", "left").na.fill(0, ["_dw", "_de", "_dn"])
-    cum = full.select("day", F.sum("_dn").over(upto).cast("long").alias("n_ids"),
-                      F.sum("_dw").over(upto).alias("weight_sum"), F.sum("_de").over(upto).alias("_se"))
-    return cum.select("day", "n_ids", F.when(F.col("n_ids") > 0, F.col("weight_sum")).alias("weight_sum"),
-                      F.sqrt(F.when(F.col("weight_sum") != 0, F.col("_se") / F.col("weight_sum"))).alias("wrmse"))
+    best = messages.groupBy("id", F.unix_date(utc_day("published_at")).alias("start")).agg(F.max(key).alias("best"))
+    by_day = Window.partitionBy("id").orderBy("start")
+    so_far = best.withColumn("best", F.max("best").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    return so_far.select("id", "best.y_target", "best.weight", "start", F.lead("start").over(by_day).alias("end"))
+
+
+#: Sizes of the blocks of days; together they cover 179 years.
+_SIZES = [1 << k for k in range(17)]
 
 
 def daily_scores(messages: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per UTC day with any publication: the weighted RMSE of ``predictions`` over the
-    ids whose truth is known by the end of that day, each with its truth as of then."""
-    days = messages.select(utc_day("published_at").alias("day")).distinct()
-    return cumulate_days(days, id_day_deltas(messages, predictions))
-
-
-class LiveScore:
-    """Per-(id, day) score deltas and publication days, updated batch by batch: a batch
-    recomputes the deltas of the ids it mentions only, from their recorded messages."""
-
-    def __init__(self, root: str):
-        self.deltas = VersionedTable(f"{root}/deltas")
-        self.days = VersionedTable(f"{root}/days")
-
-    def update(self, log: "MessageLog", batch: DataFrame, predictions: DataFrame) -> None:
-        spark = batch.sparkSession
-        ids = batch.select("id").distinct()
-        new = id_day_deltas(log.read(spark).join(ids, "id", "left_semi"), predictions)
-        cur = self.deltas.read(spark)
-        merged = new if cur is None else cur.join(ids, "id", "left_anti").unionByName(new)
-        days = batch.select(utc_day("published_at").alias("day"))
-        old_days = self.days.read(spark)
-        all_days = (days if old_days is None else old_days.unionByName(days)).distinct()
-        version = (self.deltas.latest(spark) or 0) + 1
-        self.deltas.write(merged, version)
-        self.days.write(all_days, version)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        deltas, days = self.deltas.read(spark), self.days.read(spark)
-        if deltas is None:
-            return spark.createDataFrame([], "day date, n_ids bigint, weight_sum double, wrmse double")
-        return cumulate_days(days, deltas)
+    ids whose truth is known by the end of that day, each with its truth as of then.
+
+    Days are cut into blocks of 1, 2, 4, 8 … days. A truth counts in the few largest blocks
+    that make up its days, and a day adds up the blocks that hold it. Nothing is ever taken
+    away again, so a truth that was corrected leaves no rounding error behind.
+    """
+    days = messages.select(F.unix_date(utc_day("published_at")).alias("d")).distinct()
+    last = days.agg((F.max("d") + 1).alias("last"))
+    error = F.col("y_target") - F.col("prediction")
+    spans = truth_spans(messages).join(predictions, "id").crossJoin(F.broadcast(last)).withColumn("end", F.coalesce("end", "last"))
+    # Blocks of a size are numbered; those of a span that no larger block of it covers lie at its ends.
+    sized, size = F.explode(F.lit(_SIZES)), F.col("size")
+    ends = spans.withColumn("size", sized).withColumns({"a": F.ceil(F.col("start") / size), "b": F.floor(F.col("end") / size)})
+    at_ends = F.array(F.when(F.col("a") % 2 != 0, F.col("a")), F.when(F.col("b") % 2 != 0, F.col("b") - 1))
+    blocks = (ends.where("a < b").withColumn("block", F.explode(at_ends)).where("block IS NOT NULL").groupBy("size", "block")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"), F.sum(F.col("weight") * error * error).alias("se")))
+    held = days.withColumn("size", sized).withColumn("block", F.floor(F.col("d") / size))
+    sums = held.join(blocks, ["size", "block"], "left").groupBy("d").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_ids"), F.sum("w").alias("weight_sum"), F.sum("se").alias("se"))
+    return sums.select(F.date_from_unix_date("d").alias("day"), "n_ids", "weight_sum", F.sqrt(safe_div(F.col("se"), F.col("weight_sum"))).alias("wrmse"))
 
 
 def live_score_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The submission's daily weighted error as realised targets stream in; each batch
-    updates only the ids it mentions, and a late correction moves the days from its
-    publication on."""
-    from panelcast.plans.forecast_job import run_forecast
-    from panelcast.operators.panel import distinct_ids
-    from panelcast.sources.panel_io import read_panel
+    """The submission's daily weighted error as realised targets stream in. A late correction
+    moves the days from its publication on. A later run with the same ``root`` goes on with its
+    predictions and reads new messages only."""
     root = root or fresh_dir(spark, "live-score")
-    test_ids = distinct_ids(read_panel(spark, data_dir, "test_panel")).select("id")
-    run_forecast(spark, data_dir).predictions().join(test_ids, "id", "left_semi").write.parquet(f"{root}/predictions")
-    preds = spark.read.parquet(f"{root}/predictions")
-    log = MessageLog(f"{root}/log")
-    score = LiveScore(f"{root}/score")
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        log.append(batch)
-        score.update(log, batch, preds)
-
-    run_to_end(feed_stream(spark, data_dir), apply, f"{root}/checkpoint")
-    return score.read(spark)
+    predictions = f"{root}/predictions"
+    if not exists(spark, f"{predictions}/_SUCCESS"):
+        test_ids = distinct_ids(read_panel(spark, data_dir, TEST_TABLE)).select("id")
+        run_forecast(spark, data_dir).predictions().join(test_ids, "id", "left_semi").write.mode("overwrite").parquet(predictions)
+    messages = logged_messages(spark, feed_stream(spark, data_dir), root)
+    return daily_scores(messages, spark.read.parquet(predictions))

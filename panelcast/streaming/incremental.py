@@ -98,11 +98,11 @@ class IncrementalFeatures:
         merged = changed_rows if keep is None else keep.unionByName(changed_rows)
         self.rows.write(merged, version)
 
-    def read_clean(self, spark: SparkSession) -> DataFrame:
+    def read_clean(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """Clean train rows and all test rows, with the flag."""
-        cur = self.rows.read(spark)
+        cur = self.rows.read(spark, version)
         return cur.where(F.col(CLEAN)).drop(CLEAN)
 
-    def read_test(self, spark: SparkSession) -> DataFrame:
+    def read_test(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """The test feature table: every test row, without the flag."""
-        return self.read_clean(spark).where(F.col(self.spec.flag) == 1).drop(self.spec.flag)
+        return self.read_clean(spark, version).where(F.col(self.spec.flag) == 1).drop(self.spec.flag)

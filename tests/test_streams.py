@@ -2,16 +2,23 @@
 
 from datetime import datetime
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
 from panelcast.operators.truth import latest_truth
-from panelcast.streaming.feed_stream import daily_counts, feed_stream, stream_message_log, stream_truth
+from panelcast.streaming import feed_stream as feed_streams
+from panelcast.streaming.feed_stream import daily_counts, daily_scores, feed_stream, logged_messages, stream_truth
 from panelcast.streaming.truth_store import TruthStore
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(feed_streams, "FILES_PER_BATCH", 1)
+
+
 def _split_feed(src: str, dest: str, parts: int, upto: int | None = None) -> None:
     table = pq.read_table(os.path.join(src, "target_feed.parquet"))
     n = table.num_rows
@@ -73,8 +80,7 @@ def test_late_losing_message_does_not_replace_the_winner(spark):
 def test_daily_counts_stream_counts_each_message_once(spark, sf001):
     src = tempfile.mkdtemp(prefix="feed-")
     _split_feed(sf001, src, 3)
-    log = stream_message_log(spark, feed_stream(spark, src), tempfile.mkdtemp(prefix="daily-"))
-    got = _rows(daily_counts(log.read(spark)))
+    got = _rows(daily_counts(logged_messages(spark, feed_stream(spark, src), tempfile.mkdtemp(prefix="daily-"))))
     expected = _rows(daily_counts(spark.read.parquet(os.path.join(sf001, "target_feed.parquet"))))
     assert got == expected
 
@@ -103,7 +109,6 @@ def test_streamed_panel_features_equal_the_batch_tables(spark, sf001):
 
 
 def test_revealed_features_equal_a_batch_recompute(spark, sf001):
-    import shutil
     from panelcast.operators.panel import distinct_ids
     from panelcast.plans.feature_job import OUTPUT_COLUMNS, clean_features, load_panels
     from panelcast.streaming.feature_stream import revealed_lag_features, revealed_stacked
@@ -118,23 +123,61 @@ def test_revealed_features_equal_a_batch_recompute(spark, sf001):
     assert _rounded(got, OUTPUT_COLUMNS) == _rounded(expected, OUTPUT_COLUMNS)
 
 
-def test_live_scores_do_not_depend_on_batching(spark, sf001):
-    import shutil
-    from panelcast.streaming.feed_stream import live_score_stream
-    src = tempfile.mkdtemp(prefix="live-")
+def _panels_and_feed(sf001, src, parts, upto=None):
     for name in ("train_panel", "test_panel"):
-        shutil.copy(os.path.join(sf001, f"{name}.parquet"), src)
-    _split_feed(sf001, src, 4)
-    one = live_score_stream(spark, sf001)
-    many = live_score_stream(spark, src)
-    cols = one.columns
-    assert _rounded(many, cols) == _rounded(one, cols)
-
-
-def test_append_log_compacts_without_losing_rows(spark):
-    from panelcast.sources.store import AppendLog
-    log = AppendLog(tempfile.mkdtemp(prefix="log-"), "k bigint", compact_every=3)
-    for v in range(1, 8):
-        log.append(spark.createDataFrame([(v,), (v + 100,)], "k bigint"), v)
-    assert sorted(r["k"] for r in log.read(spark).collect()) == sorted(list(range(1, 8)) + list(range(101, 108)))
-    assert len(log.paths(spark)) <= 3
+        if not os.path.exists(os.path.join(src, f"{name}.parquet")):
+            shutil.copy(os.path.join(sf001, f"{name}.parquet"), src)
+    _split_feed(sf001, src, parts, upto)
+
+
+def test_live_scores_do_not_depend_on_batches_or_restarts(spark, sf001, tmp_path):
+    from panelcast.streaming.feed_stream import live_score_stream
+    src, root = tempfile.mkdtemp(prefix="live-"), f"{tmp_path}/state"
+    _panels_and_feed(sf001, src, 4, upto=2)
+    first = live_score_stream(spark, src, root).count()
+    _panels_and_feed(sf001, src, 4)
+    many, one = live_score_stream(spark, src, root), live_score_stream(spark, sf001)
+    assert 0 < first < one.count()
+    assert _rounded(many, one.columns) == _rounded(one, one.columns)
+
+
+def test_corrected_weights_leave_nothing_behind(spark):
+    # Made-up messages: ten ids with odd weights, all corrected to 0 two days later.
+    schema = "seq bigint, id string, ts_index bigint, y_target double, weight double, revision int, published_at timestamp"
+    rows = [(k, f"x{k}", 1, k / 7, k / 10 + 0.1, 1, datetime(2026, 1, 1 + k % 3, 12)) for k in range(10)]
+    rows += [(k + 10, f"x{k}", 1, k / 7, 0.0, 2, datetime(2026, 1, 5, 12)) for k in range(10)]
+    predictions = spark.createDataFrame([(f"x{k}", 0.3) for k in range(10)], "id string, prediction double")
+    got = {r["day"].day: r for r in daily_scores(spark.createDataFrame(rows, schema), predictions).collect()}
+    assert sorted(got) == [1, 2, 3, 5]
+    for day in (1, 2, 3):
+        known = [r for r in rows[:10] if r[6].day <= day]
+        weight = sum(r[4] for r in known)
+        assert got[day]["n_ids"] == len(known) and got[day]["weight_sum"] == pytest.approx(weight)
+        assert got[day]["wrmse"] == pytest.approx((sum(r[4] * (r[3] - 0.3) ** 2 for r in known) / weight) ** 0.5)
+    assert (got[5]["n_ids"], got[5]["weight_sum"], got[5]["wrmse"]) == (10, 0.0, None)
+
+
+def test_live_forecasts_follow_the_revealed_features(spark, sf001, tmp_path):
+    from panelcast.plans.forecast_job import Forecaster
+    from panelcast.streaming.feature_stream import live_one_step_forecast, revealed_stacked
+    from panelcast.operators.panel import distinct_ids
+    from panelcast.plans.feature_job import load_panels
+    src, root = tempfile.mkdtemp(prefix="forecast-"), f"{tmp_path}/state"
+    _panels_and_feed(sf001, src, 3, upto=1)
+    first = {r["id"]: r["prediction"] for r in live_one_step_forecast(spark, src, root).collect()}
+    _panels_and_feed(sf001, src, 3)
+    got = {r["id"]: r["prediction"] for r in live_one_step_forecast(spark, src, root).collect()}
+    train, test = load_panels(spark, sf001)
+    truth = latest_truth(spark.read.parquet(os.path.join(sf001, "target_feed.parquet")))
+    rows = revealed_stacked(distinct_ids(train), distinct_ids(test), truth).where("is_test = 1")
+    expected = {r["id"]: r["prediction"] for r in Forecaster.load(spark, f"{root}/model").predict(rows).collect()}
+    assert got == pytest.approx(expected, rel=1e-9, abs=1e-12) and first.keys() == got.keys() and first != got
+
+
+def test_a_replayed_batch_is_logged_once(spark, tmp_path):
+    from panelcast.sources.store import BatchLog
+    log = BatchLog(f"{tmp_path}/log", "k bigint")
+    assert log.read(spark).collect() == []
+    for batch_id, k in ((0, 1), (1, 2), (1, 2)):
+        log.append(spark.createDataFrame([(k,)], "k bigint"), batch_id)
+    assert sorted(r["k"] for r in log.read(spark).collect()) == [1, 2]
