@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.near_dedup import _groups
 from panelcast.llm.suffix_sort import suffix_array
-from panelcast.llm.tables import document_key, lacks_ids, read_table, stored
+from panelcast.llm.tables import bound_batches, document_key, lacks_ids, read_table, stored
 
 LENGTH = 200
 GRAM = 64
@@ -35,6 +35,8 @@ GRAM = 64
 SORT_BYTES = 1 << 11
 #: Bytes of run texts of one hash up to which their suffixes are sorted.
 MOST_SORTED = 1 << 17
+#: Windows of a text that are cut into runs at a time; each takes about 130 bytes of memory.
+MOST_WINDOWS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _RANDOM = np.random.default_rng(17).integers(1, 1 << 63, size=256, dtype=np.uint64)
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
@@ -83,6 +85,14 @@ def window_runs(text: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
     return least[first].view(np.int64), first, count, cover.view(np.int64), twice
 
 
+def text_runs(text: bytes, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The runs of a text of any size, some at a time. A run that is cut in two counts as two
+    different runs of its hash."""
+    for start in range(0, len(text) - length + 1, MOST_WINDOWS):
+        least, first, *rest = window_runs(text[start:start + MOST_WINDOWS + length - 1], length, gram)
+        yield least, first + start, *rest
+
+
 def repeated_windows(runs: list[bytes], copies: list[int], length: int) -> list[np.ndarray]:
     """For each run text, the starts of its windows that occur in another place of the
     runs; a run that stands for several copies is repeated as a whole."""
@@ -174,10 +184,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
         for b in batches:
             ids, texts = b.column(0), b.column(1)
             long = [k for k in range(len(texts)) if len(texts[k].as_buffer() or b"") >= length]
-            found = [window_runs(texts[k].as_py(), length, gram) for k in long]
+            found = [(k, f) for k in long for f in text_runs(texts[k].as_py(), length, gram)]
             if found:
-                owner = np.repeat(long, [len(f[0]) for f in found])
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), *(pa.array(np.concatenate(c)) for c in zip(*found, strict=True))],
+                owner = np.repeat([k for k, _ in found], [len(f[0]) for _, f in found])
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), *(pa.array(np.concatenate(c)) for c in zip(*(f for _, f in found), strict=True))],
                                                  names=["id", "gram", "at", "windows", "cover", "twice"])
 
     runs = stored(docs.mapInArrow(cut, f"id {id_type}, gram long, at long, windows long, cover long, twice boolean")
@@ -217,6 +227,7 @@ def without_repeats(docs: DataFrame, id_col: str, text_col: str, length: int = L
     if lacks_ids(docs, id_col):
         keyed = docs.select(document_key(docs, id_col, text_col).alias("id"), F.col(text_col).alias("text"))
         return without_repeats(keyed, "id", "text", length).withColumn("id", F.col("id.id"))
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     spans = repeated_spans(docs, length)
 

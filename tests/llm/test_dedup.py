@@ -81,7 +81,9 @@ def test_suffix_array_equals_sorted_suffixes(text):
     assert suffix_array(symbols) == sorted(range(len(symbols)), key=lambda i: symbols[i:])
 
 
-def test_repeated_strings_are_removed_as_by_brute_force(documents):
+@pytest.mark.parametrize("windows", [repeated_passages.MOST_WINDOWS, 17])
+def test_repeated_strings_are_removed_as_by_brute_force(documents, monkeypatch, windows):
+    monkeypatch.setattr(repeated_passages, "MOST_WINDOWS", windows)  # few windows: texts are cut up
     n = 80
     passage = "".join(chr(97 + i * i % 23) for i in range(130))
     texts = ["start " + passage + " end", passage + "tail", "ab" * 90, "z" * n, "y" * (n - 1), None, "", "é" * 60, "lone" + passage[:n - 1]]
