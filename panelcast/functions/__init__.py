@@ -2,12 +2,12 @@
 
 from panelcast.functions.columns import (
     all_present,
+    canonical_key,
     clamp,
-    nan_to_null,
     null_as_text,
     safe_div,
     series_label,
     utc_day,
 )
 
-__all__ = ["all_present", "clamp", "nan_to_null", "null_as_text", "safe_div", "series_label", "utc_day"]
+__all__ = ["all_present", "canonical_key", "clamp", "null_as_text", "safe_div", "series_label", "utc_day"]

@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 NULL_TEXT = "None"
 
 
-def nan_to_null(col: str | Column) -> Column:
-    """NaN becomes NULL, so aggregates skip it the way the panel's owners expect."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.nanvl(c, F.lit(None).cast("double"))
-
-
 def null_as_text(col: str | Column) -> Column:
     """A key as text, with NULL printed as 'None'."""
     c = F.col(col) if isinstance(col, str) else col

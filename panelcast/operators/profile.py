@@ -7,11 +7,10 @@ column.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType, StructField, StructType
 
 from panelcast.operators.running import with_global_position
 from panelcast.spec import DEFAULT_SPEC, PanelSpec

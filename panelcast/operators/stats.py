@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, IntegerType
+from pyspark.sql.types import DoubleType, StructField, StructType, IntegerType
 
 from panelcast.functions.columns import safe_div
 from panelcast.operators.profile import rows_from_struct_list

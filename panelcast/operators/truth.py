@@ -18,11 +18,6 @@ from panelcast.functions.columns import safe_div
 TRUTH_COLUMNS = ["id", "seq", "ts_index", "y_target", "weight", "revision", "published_at", "n_messages"]
 
 
-def winner_key() -> Column:
-    """Ordering key of a message: revision, then publication time, then sequence number."""
-    return F.struct(F.col("revision"), F.col("published_at"), F.col("seq"))
-
-
 def latest_truth(feed: DataFrame) -> DataFrame:
     """One row per id: its winning message and the number of distinct messages."""
     msg = F.struct(F.col("revision"), F.col("published_at"), F.col("seq"), F.col("ts_index"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import truth as TR
 from panelcast.operators.panel import distinct_ids
-from panelcast.plans.feature_job import TEST_TABLE, TRAIN_TABLE, build_feature_tables
+from panelcast.plans.feature_job import TEST_TABLE, TRAIN_TABLE
 from panelcast.plans.forecast_job import run_forecast
 from panelcast.session import fresh_dir, stored
 from panelcast.sources.panel_io import read_feed, read_panel

@@ -18,7 +18,7 @@ from panelcast.operators.panel import distinct_ids
 from panelcast.plans.feature_job import OUTPUT_COLUMNS, TEST_TABLE, TRAIN_TABLE, load_panels, stacked_features
 from panelcast.plans.forecast_job import Forecaster, run_forecast
 from panelcast.session import fresh_dir
-from panelcast.sources.panel_io import nan_as_null, read_raw
+from panelcast.sources.panel_io import nan_as_null
 from panelcast.sources.store import BatchLog, VersionedTable, exists
 from panelcast.spec import DEFAULT_SPEC
 from panelcast.streaming.feed_stream import feed_stream, run_to_end, table_stream
