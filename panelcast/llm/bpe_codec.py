@@ -14,7 +14,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -200,7 +200,8 @@ def tokenized_documents(docs: DataFrame, text_col: str = "text", path: str | Non
     and an empty text. Strings of special tokens in a text become the special tokens.
 
     One function encodes and decodes, so a task needs one worker that holds the vocabulary,
-    and rows leave it in blocks of bounded size."""
+    and rows leave it in blocks of bounded size. Equal texts in neighbouring rows, such as the
+    copies that a source mix takes, are encoded once."""
     bound_batches(docs.sparkSession)
     contents = tokenizer_file(path)
     docs = docs.drop("token_ids", "decoded_text")
@@ -212,17 +213,21 @@ def tokenized_documents(docs: DataFrame, text_col: str = "text", path: str | Non
         def coded(rows: pa.RecordBatch, ids: list[np.ndarray]) -> pa.RecordBatch:
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
-            texts = pa.array([codec.decode(x.tolist()) for x in ids], pa.string())
-            return pa.RecordBatch.from_arrays([*rows.columns, tokens, texts], names=names)
+            texts: list[str] = []
+            for k, x in enumerate(ids):
+                texts.append(texts[-1] if k and x is ids[k - 1] else codec.decode(x.tolist()))
+            return pa.RecordBatch.from_arrays([*rows.columns, tokens, pa.array(texts, pa.string())], names=names)
 
         for b in batches:
             done, size, block = 0, 0, []
-            for ids in codec.encode(t.as_py() for t in b.column(at)):
-                block.append(ids)
-                size += len(ids)
-                if size > BLOCK_CHARS:
-                    yield coded(b.slice(done, len(block)), block)
-                    done, size, block = done + len(block), 0, []
+            runs = [(text, len(list(same))) for text, same in groupby(b.column(at).to_pylist())]
+            for (_, copies), ids in zip(runs, codec.encode(text for text, _ in runs), strict=True):
+                for _ in range(copies):
+                    block.append(ids)
+                    size += len(ids)
+                    if size > BLOCK_CHARS:
+                        yield coded(b.slice(done, len(block)), block)
+                        done, size, block = done + len(block), 0, []
             yield coded(b.slice(done), block)
 
     schema = T.StructType([*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())),

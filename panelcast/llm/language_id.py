@@ -125,7 +125,7 @@ def predicted_language(text: Column, profiles: dict[str, list[int]], size: int =
         return pa.StructArray.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.float64(), pa.bool_()))],
                                           names=["lang", "score", "letters"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # or Spark runs it again for a filter on its result
 
 
 def held_out(id_col: str) -> Column:
@@ -135,7 +135,7 @@ def held_out(id_col: str) -> Column:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, from profiles of the documents that are not
-    held out."""
+    held out. A repeated row counts as often in the profiles as it is there."""
     docs = read_table(spark, data_dir, "documents")
     profiles = language_profiles(docs.where(~held_out("doc_id")), "text", "lang")
     found = docs.select("doc_id", held_out("doc_id").alias("held_out"), predicted_language(F.col("text"), profiles).alias("p"))

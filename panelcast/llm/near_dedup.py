@@ -6,9 +6,11 @@
    that agree in one whole band of it meet in a bucket.
 3. Inside a bucket the signatures rule out pairs that are clearly apart. A pair counts only
    in the first band that it shares.
-4. What is left brings its full sets. Exact intersection sizes decide the links, and a
+4. A bucket too large for that is compared with one centre first; only members that are not
+   linked to it go on to be compared with the others.
+5. What is left brings its full sets. Exact intersection sizes decide the links, and a
    bucket gives only the links that join its parts.
-5. Links are joined to components; the smallest id of each stays.
+6. Links are joined to components; the smallest id of each stays.
 
 With 32 bands of 5 values a pair at similarity 0.8 is missed once in 300,000 cases, and
 less often the closer the two are.
@@ -31,7 +33,7 @@ PERMUTATIONS = 80
 BANDS = 32
 #: A pair at similarity 0.8 agrees in fewer of its 160 values once in ten billion cases.
 LEAST_AGREEMENT = 96
-#: Members of a bucket that are compared in one piece; larger buckets are compared block by block.
+#: Members of a bucket that are compared in one piece; larger buckets are compared with a centre first.
 BLOCK = 4000
 
 
@@ -135,33 +137,80 @@ def _joining_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return link
 
 
+def _confirmed_pairs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of a centre and a member whose full sets are similar enough."""
+        for b in batches:
+            keep = []
+            for pair in zip(b.column("middle"), b.column("shingles"), strict=True):
+                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in pair)
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield b.filter(pa.array(keep, pa.bool_())).select(["centre", "id"])
+
+    return confirm
+
+
+def _crowded_parts(crowded: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Parts in which the members of crowded buckets (``bucket, band, id``) are compared, and
+    the links ``a, b`` that are known before.
+
+    The member that most crowded buckets hold is the centre of a bucket. Members linked to it
+    are joined already and need no comparison with each other: only blocks with members that
+    are not linked to the centre are compared, with each other and with all the rest. A bucket
+    of near copies of one text so takes time that grows with its size, not with its square.
+    """
+    id_type = crowded.schema["id"].dataType.simpleString()
+    held = crowded.groupBy("id").agg(F.count(F.lit(1)).alias("held"))
+    centres = crowded.join(held, "id").groupBy("bucket").agg(F.max_by("id", F.struct("held", "id")).alias("centre"))
+    centres = stored(centres, "bucket-centres")
+    members = stored(crowded.join(centres, "bucket"), "crowded-members")
+    middles = centres.select(F.col("centre").alias("id")).distinct().join(sets, "id").select(F.col("id").alias("centre"), F.col("shingles").alias("middle"))
+    pairs = members.select("centre", "id").distinct().join(sets, "id").join(stored(middles, "centre-sets"), "centre")
+    links = stored(pairs.select("centre", "id", "middle", "shingles").mapInArrow(_confirmed_pairs(percent), f"centre {id_type}, id {id_type}"), "centre-links")
+    members = members.join(links.withColumn("linked", F.lit(True)), ["centre", "id"], "left").withColumn("linked", F.col("linked").isNotNull())
+    members = stored(members, "linked-members")
+    blocks = members.groupBy("bucket").agg(F.ceil(F.count_if("linked") / BLOCK).alias("joined"), F.ceil(F.count_if(~F.col("linked")) / BLOCK).alias("open"))
+    mix = F.xxhash64("id")
+    own = F.when(F.col("linked"), F.pmod(mix, F.col("joined"))).otherwise(F.col("joined") + F.pmod(mix, F.col("open")))
+    # The joined blocks come first; a part holds two blocks, one of them open.
+    parts = F.expr("transform(filter(sequence(0L, joined + open - 1), x -> not linked or x >= joined), "
+                   "x -> least(own, x) * (joined + open) + greatest(own, x))")
+    parts = members.join(blocks, "bucket").withColumn("own", own).select("bucket", F.explode(parts).alias("part"), "band", "id")
+    return parts, links.toDF("a", "b")
+
+
 def near_links(docs: DataFrame, signed: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
     """``a, b``: enough links between documents of similar sets to join every component.
     ``signed`` holds the signatures of the documents to compare, one for each set."""
     id_type = signed.schema["id"].dataType.simpleString()
-    met = signed.select("id", F.posexplode("bands").alias("band", "bucket"))
-    sizes = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK)
-    # A bucket of several blocks is compared in parts: one for each two blocks.
-    met = met.join(sizes.hint("merge"), "bucket").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    met = met.withColumn("part", F.explode(F.expr(
-        "transform(sequence(0L, blocks - 1), x -> least(own, x) * blocks + greatest(own, x))")))
-    # Only now, with the lone members gone, the rows take their signatures along.
-    met = met.join(signed.select("id", "marks").hint("merge"), "id")
-    met = met.select("bucket", "part", "band", "id", "marks").repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id")
-    close = stored(met.mapInArrow(_close_members, f"bucket long, part long, id {id_type}"), "close-members")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             yield pa.RecordBatch.from_arrays([b.column(0), _binary([shingle_set(t.as_py(), width).tobytes() for t in b.column(1)])],
                                              names=["id", "shingles"])
 
-    needed = stored(close.select("id").distinct(), "close-documents")
-    texts = docs.select(F.col(id_col).alias("id"), text_col).join(needed.hint("merge"), "id", "left_semi")
-    sets = stored(texts.mapInArrow(shingled, f"id {id_type}, shingles binary"), "shingle-sets")
-    full = close.join(sets, "id").select("bucket", "part", "id", "shingles")
+    def full_sets(members: DataFrame) -> DataFrame:
+        needed = stored(members.select("id").distinct(), "close-documents")
+        texts = docs.select(F.col(id_col).alias("id"), text_col).join(needed.hint("merge"), "id", "left_semi")
+        return stored(texts.mapInArrow(shingled, f"id {id_type}, shingles binary"), "shingle-sets")
+
+    met = signed.select("id", F.posexplode("bands").alias("band", "bucket"))
+    sizes = stored(met.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "bucket-sizes")
+    parts = met.join(sizes.where(F.col("size") <= BLOCK).hint("merge"), "bucket").select("bucket", F.lit(0).cast("long").alias("part"), "band", "id")
+    large, known = sizes.where(F.col("size") > BLOCK), None
+    if not large.isEmpty():
+        crowded = stored(met.join(large, "bucket").select("bucket", "band", "id"), "crowded-buckets")
+        more, known = _crowded_parts(crowded, full_sets(crowded), percent)
+        parts = parts.union(more)
+    # Only now, with the lone members gone, the rows take their signatures along.
+    met = parts.join(signed.select("id", "marks").hint("merge"), "id")
+    met = met.select("bucket", "part", "band", "id", "marks").repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id")
+    close = stored(met.mapInArrow(_close_members, f"bucket long, part long, id {id_type}"), "close-members")
+    full = close.join(full_sets(close), "id").select("bucket", "part", "id", "shingles")
     full = full.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id")
-    return full.mapInArrow(_joining_links(percent), f"a {id_type}, b {id_type}")
+    links = full.mapInArrow(_joining_links(percent), f"a {id_type}, b {id_type}")
+    return links if known is None else links.union(known)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80) -> DataFrame:

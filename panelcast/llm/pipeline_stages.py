@@ -23,6 +23,7 @@ def drop_unreadable_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each text; null counts as an empty text, and repeated rows as one."""
     return without_copies(docs, "doc_id", "text")
 
 
@@ -32,12 +33,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take the documents of each source as often as its weight asks for."""
+    """Take the documents of each source as often as its weight asks for. Rows without a
+    source form one; texts without a word, null ones too, are taken at their source's rate."""
     return mixed_documents(docs, "doc_id", "text", "source")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text again."""
+    """Token ids of each document, and whether they decode to its text again. A null or empty
+    text has no ids; repeated rows stay repeated."""
     coded = tokenized_documents(docs)
     same = F.col("decoded_text") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", "source", "lang", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("decodes"))

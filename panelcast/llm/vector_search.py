@@ -21,7 +21,9 @@ from panelcast.llm.tables import read_table, stored
 
 #: Queries that a cell holds on average, up to the largest number of pivots.
 CELL_QUERIES, MOST_PIVOTS = 500, 256
-QUERY_BLOCK, DATA_BLOCK = 1000, 50_000
+QUERY_BLOCK, DATA_BLOCK = 16_000, 50_000
+#: Scores that a task holds at a time.
+MOST_SCORES = 1 << 23
 
 
 def _matrix(rows: pa.Array | pd.Series, width: int) -> np.ndarray:
@@ -136,21 +138,31 @@ def top_inner_products(vectors: DataFrame, id_col: str, vector_col: str, is_quer
         asks, data = rows[rows["asks"]], rows[~rows["asks"]].sort_values("id")
         if asks.empty or data.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        score = _matrix(asks["v"], width) @ _matrix(data["v"], width).T
-        ids, own = data["id"].to_numpy(), asks["id"].to_numpy()
+        x, own, ids = _matrix(asks["v"], width), asks["id"].to_numpy(), data["id"].to_numpy()
         _, first = _same_ids(pa.array(data["id"], from_pandas=True))
-        if len(first) < len(ids):
-            score, ids = np.maximum.reduceat(score, first, axis=1), ids[first]
-        score[own[:, None] == ids] = -np.inf
-        out = []
-        for _ in range(min(k, len(ids))):  # the first of equal scores has the smallest id
-            best = score.argmax(axis=1)
-            out.append(pd.DataFrame({"query_id": own, "id": ids[best], "score": score[np.arange(len(own)), best]}))
-            score[np.arange(len(own)), best] = -np.inf
-        found = pd.concat(out)
+        ends, step = np.append(first, len(ids)), max(1, MOST_SCORES // len(own))
+        best, best_ids = np.empty((len(own), 0)), np.empty((len(own), 0), dtype=ids.dtype)
+        at = 0
+        while at < len(first):  # some ids at a time, each with all of its rows
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + step, side="right")) - 1)
+            score = x @ _matrix(data["v"].iloc[ends[at]:ends[to]], width).T
+            score = np.maximum.reduceat(score, first[at:to] - first[at], axis=1)
+            score[own[:, None] == ids[first[at:to]]] = -np.inf
+            # The best so far stand before the new ones: the first of equal scores has the smallest id.
+            score = np.concatenate([best, score], axis=1)
+            names = np.concatenate([best_ids, np.broadcast_to(ids[first[at:to]], (len(own), to - at))], axis=1)
+            top = []
+            for _ in range(min(k, score.shape[1])):
+                top.append(score.argmax(axis=1))
+                found = score[np.arange(len(own)), top[-1]]
+                best = found[:, None] if len(top) == 1 else np.column_stack([best, found])
+                score[np.arange(len(own)), top[-1]] = -np.inf
+            best_ids = np.take_along_axis(names, np.column_stack(top), axis=1)
+            at = to
+        found = pd.DataFrame({"query_id": np.repeat(own, best.shape[1]), "id": best_ids.ravel(), "score": best.ravel()})
         return found[np.isfinite(found["score"])]
 
-    dealt = v.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(1 << 40))).mapInArrow(deal, f"part long, asks boolean, id {id_type}, v array<double>")
+    dealt = v.withColumn("salt", F.pmod(F.xxhash64("id", "v"), F.lit(1 << 40))).mapInArrow(deal, f"part long, asks boolean, id {id_type}, v array<double>")
     best = dealt.groupBy("part").applyInPandas(solve, answer).groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("id")))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", F.col("score").cast("long"))

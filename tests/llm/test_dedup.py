@@ -3,9 +3,10 @@
 import hashlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from panelcast.llm import repeated_passages
+from panelcast.llm import near_dedup, repeated_passages
 from panelcast.llm.components import connected_components
 from panelcast.llm.exact_dedup import duplicate_groups, without_copies
 from panelcast.llm.near_dedup import near_duplicate_groups, without_near_copies
@@ -63,6 +64,59 @@ def test_near_copies_link_at_exactly_four_fifths(documents):
     assert {r["id"]: r["component_id"] for r in found.collect()} == {5: 3, 3: 3, 4: 3, 9: 3, 10: 10, 11: 11, 12: 12, 13: 12, 14: 14}
 
 
+def _linked_groups(texts, width, percent):
+    """Least id that each text reaches over links, from all pairs of shingle sets."""
+    sets = []
+    for t in texts:
+        w = (t or "").lower().split()
+        sets.append({tuple(w[k:k + width]) for k in range(max(len(w) - width + 1, 1))} if w else set())
+    root = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    return dict(enumerate(root)), [len(s) for s in sets]
+
+
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 6])  # with small blocks most buckets are crowded
+def test_near_copies_equal_all_pairs(documents, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    rng = np.random.default_rng(3)
+    texts = [None, "", "one", "ONE", "one two"]
+    for family in range(4):  # made-up texts: each family drifts away from its first text, word by word
+        words = [f"f{family}w{i}" for i in range(90)]
+        for n in range(40):
+            own = list(words)
+            for k in rng.choice(90, size=rng.integers(0, 9), replace=False):
+                own[k] = f"new{n}x{k}"
+            texts.append(" ".join(own))
+            if n % 10 == 9:
+                words = own
+    found = {r["id"]: r for r in near_duplicate_groups(documents([(i, t, None, None) for i, t in enumerate(texts)]), "doc_id", "text", width=2).collect()}
+    roots, sizes = _linked_groups(texts, 2, 80)
+    assert {i: r["component_id"] for i, r in found.items()} == roots
+    assert [found[i]["n_shingles"] for i in range(len(texts))] == sizes
+
+
+def test_a_crowded_bucket_is_compared_with_its_centre_only(documents, monkeypatch):
+    compared = []
+    parts = near_dedup._crowded_parts
+
+    def counted(*args):
+        found, known = parts(*args)
+        compared.append(found.count())
+        return found, known
+
+    monkeypatch.setattr(near_dedup, "BLOCK", 10)
+    monkeypatch.setattr(near_dedup, "_crowded_parts", counted)
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join([*words[:i], "new", *words[i + 1:]]) for i in range(150)]
+    found = near_duplicate_groups(documents([(i, t, None, None) for i, t in enumerate(texts)]), "doc_id", "text")
+    assert {r["component_id"] for r in found.collect()} == {0}
+    assert compared == [0]
+
+
 def test_near_copies_of_an_empty_table_and_a_clashing_column(documents, spark):
     assert without_near_copies(documents([]), "doc_id", "text").count() == 0
     docs = spark.createDataFrame([(1, "a b c d e f", 7), (2, "a b c d e f", 8)], "doc_id long, text string, id long")

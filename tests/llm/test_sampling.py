@@ -1,10 +1,11 @@
 """Shuffled shards and source mixing."""
 
+import zlib
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from panelcast.llm.sharding import record_bytes, shuffled_shards
+from panelcast.llm.sharding import record_bytes, shuffled_document_shards, shuffled_shards
 from panelcast.llm.source_mix import mixed_documents, sampled_copies
 
 
@@ -24,6 +25,26 @@ def test_shards_are_even_gapless_and_repeatable(documents):
     assert order != sorted(order)
 
 
+def test_rows_that_share_an_id_are_scattered(documents):
+    docs = documents([(None if i % 2 else 1, f"text {i}", None, "s") for i in range(400)]).withColumn("shard", F.lit("old"))
+    rows = _shards(docs, bucket_bytes=200).collect()
+    assert sorted(r["text"] for r in rows) == sorted(f"text {i}" for i in range(400))
+    assert all(20 < sum(r["doc_id"] == 1 for r in rows if r["shard"] == s) < 80 for s in range(4))
+    # Many buckets share a task.
+    assert _shards(docs, bucket_bytes=20).rdd.getNumPartitions() < 60
+
+
+def test_stored_documents_give_shard_rows(documents, spark, tmp_path):
+    texts = ["", None, "é", "plain"] * 20
+    documents([(i, t, None, None) for i, t in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = shuffled_document_shards(spark, str(tmp_path)).collect()
+    for r in rows:
+        data = (texts[r["doc_id"]] or "").encode()
+        assert (r["size"], r["text_crc32"], r["law"], r["grown_shard"]) == (len(data) + 8, zlib.crc32(data), "rows", None)
+    per_shard = Counter(r["shard"] for r in rows)
+    assert sorted(r["doc_id"] for r in rows) == list(range(80)) and set(per_shard) == set(range(24)) and set(per_shard.values()) == {3, 4}
+
+
 def test_shards_of_an_empty_table(documents):
     assert _shards(documents([])).collect() == []
 
