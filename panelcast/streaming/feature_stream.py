@@ -18,11 +18,11 @@ from panelcast.operators.panel import distinct_ids
 from panelcast.plans.feature_job import OUTPUT_COLUMNS, TEST_TABLE, TRAIN_TABLE, load_panels, stacked_features
 from panelcast.plans.forecast_job import Forecaster, run_forecast
 from panelcast.session import fresh_dir
-from panelcast.sources.panel_io import nan_as_null
+from panelcast.sources.panel_io import nan_as_null, read_panel
 from panelcast.sources.store import BatchLog, VersionedTable, exists
 from panelcast.spec import DEFAULT_SPEC
 from panelcast.streaming.feed_stream import feed_stream, run_to_end, table_stream
-from panelcast.streaming.incremental import IncrementalFeatures
+from panelcast.streaming.incremental import IncrementalFeatures, recorded_rows
 from panelcast.streaming.truth_store import TruthStore
 
 SPEC = DEFAULT_SPEC
@@ -43,7 +43,7 @@ def panel_stream_features(spark: SparkSession, data_dir: str, root: str | None =
     def handler(name):
         def apply(batch: DataFrame, batch_id: int) -> None:
             logs[name].append(batch, batch_id)
-            train, test = (distinct_ids(nan_as_null(logs[t].read(spark)), SPEC) for t in (TRAIN_TABLE, TEST_TABLE))
+            train, test = (recorded_rows(nan_as_null(logs[t].read(spark)), SPEC) for t in (TRAIN_TABLE, TEST_TABLE))
             features.update(train, test, batch.select(*SPEC.keys).distinct())
         return apply
 
@@ -63,8 +63,8 @@ def revealed_stacked(train: DataFrame, test: DataFrame, truth: DataFrame) -> Dat
 def _revealed_features(spark: SparkSession, data_dir: str, root: str,
                        after: Callable[[IncrementalFeatures], None] = lambda features: None) -> IncrementalFeatures:
     """Features kept current with the feed; ``after`` is called whenever they changed."""
-    train, test = load_panels(spark, data_dir)
-    train, test = distinct_ids(train, SPEC), distinct_ids(test, SPEC).drop(SPEC.target, SPEC.weight)
+    train, test = (recorded_rows(panel, SPEC) for panel in load_panels(spark, data_dir))
+    test = test.drop(SPEC.target, SPEC.weight)
     truth = TruthStore(f"{root}/truth")
     features = IncrementalFeatures(f"{root}/features")
 
@@ -89,9 +89,11 @@ def revealed_lag_features(spark: SparkSession, data_dir: str, root: str | None =
     return _revealed_features(spark, data_dir, root).read_clean(spark).select(*OUTPUT_COLUMNS)
 
 
-def refresh_predictions(spark: SparkSession, model: Forecaster, features: IncrementalFeatures, predictions: VersionedTable) -> None:
+def refresh_predictions(spark: SparkSession, model: Forecaster, features: IncrementalFeatures, inputs: DataFrame,
+                        predictions: VersionedTable) -> None:
     """Predict the test rows whose features changed since the version of ``features`` that the
-    prediction table was made from, and keep the other predictions."""
+    prediction table was made from, and keep the other predictions. ``inputs`` holds the raw
+    inputs of each test id."""
     version, done = features.rows.latest(spark), predictions.latest(spark)
     if done == version:
         return
@@ -100,7 +102,7 @@ def refresh_predictions(spark: SparkSession, model: Forecaster, features: Increm
         row = F.struct(*[c for c in rows.columns if c != SPEC.id])
         before = features.read_test(spark, done).select(SPEC.id, row.alias("_before"))
         rows = rows.join(before, SPEC.id, "left").where(~row.eqNullSafe(F.col("_before"))).drop("_before")
-    fresh = model.predict(rows)
+    fresh = model.predict(rows.join(inputs, SPEC.id))
     if done is not None:
         kept = predictions.read(spark, done).withColumnRenamed("prediction", "_kept")
         fresh = kept.join(fresh, SPEC.id, "full").select(SPEC.id, F.coalesce("prediction", "_kept").alias("prediction"))
@@ -114,5 +116,7 @@ def live_one_step_forecast(spark: SparkSession, data_dir: str, root: str | None
     if not exists(spark, f"{root}/model/meta/_SUCCESS"):
         run_forecast(spark, data_dir).forecaster.save(f"{root}/model")
     model, predictions = Forecaster.load(spark, f"{root}/model"), VersionedTable(f"{root}/predictions")
-    _revealed_features(spark, data_dir, root, lambda features: refresh_predictions(spark, model, features, predictions))
+    test = read_panel(spark, data_dir, TEST_TABLE)
+    inputs = distinct_ids(test.select(SPEC.id, *SPEC.feature_columns(test.columns)), SPEC)
+    _revealed_features(spark, data_dir, root, lambda features: refresh_predictions(spark, model, features, inputs, predictions))
     return predictions.read(spark)

@@ -11,6 +11,7 @@ import pytest
 from panelcast.operators.truth import latest_truth
 from panelcast.streaming import feed_stream as feed_streams
 from panelcast.streaming.feed_stream import daily_counts, daily_scores, feed_stream, logged_messages, stream_truth
+from panelcast.streaming.incremental import IncrementalFeatures
 from panelcast.streaming.truth_store import TruthStore
 
 
@@ -181,3 +182,12 @@ def test_a_replayed_batch_is_logged_once(spark, tmp_path):
     for batch_id, k in ((0, 1), (1, 2), (1, 2)):
         log.append(spark.createDataFrame([(k,)], "k bigint"), batch_id)
     assert sorted(r["k"] for r in log.read(spark).collect()) == [1, 2]
+
+
+def test_raw_inputs_are_not_copied_with_the_features(spark, sf001, tmp_path):
+    from panelcast.spec import DEFAULT_SPEC as spec
+    from panelcast.streaming.feature_stream import revealed_lag_features
+    revealed_lag_features(spark, sf001, f"{tmp_path}/state")
+    raw = spec.feature_columns(spark.read.parquet(os.path.join(sf001, "test_panel.parquet")).columns)
+    rows = IncrementalFeatures(f"{tmp_path}/state/features").rows.read(spark)
+    assert raw and not set(raw) & set(rows.columns)
