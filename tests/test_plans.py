@@ -27,12 +27,19 @@ def test_raw_inputs_are_exchanged_once(spark, sf001):
     assert sum(width > 86 for width in _exchange_widths(plan)) == 1
 
 
-def _exchange_widths(node) -> list[int]:
-    """The number of columns that each exchange of a plan passes on."""
+def test_copies_of_wide_rows_are_dropped_without_sorting(spark, sf001):
+    train, test = load_panels(spark, sf001)
+    plan = stacked_features(train, test)._jdf.queryExecution().executedPlan()
+    assert not any(width > 86 for width in _exchange_widths(plan, "SortAggregate"))
+    assert any(width > 86 for width in _exchange_widths(plan, "HashAggregate"))
+
+
+def _exchange_widths(node, kind: str = "Exchange") -> list[int]:
+    """The number of columns that each exchange, or other step, of a plan passes on."""
     plan = node.initialPlan() if node.nodeName() == "AdaptiveSparkPlan" else node
     children = plan.children()
-    below = [w for i in range(children.size()) for w in _exchange_widths(children.apply(i))]
-    return below + ([plan.output().size()] if plan.nodeName() == "Exchange" else [])
+    below = [w for i in range(children.size()) for w in _exchange_widths(children.apply(i), kind)]
+    return below + ([plan.output().size()] if plan.nodeName() == kind else [])
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
