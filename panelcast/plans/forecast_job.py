@@ -66,12 +66,13 @@ class Forecaster:
     def x_columns(self) -> list[str]:
         return [f"x{s.position}" for s in self.state.inputs]
 
-    def predict(self, df: DataFrame, id_col: str = "id") -> DataFrame:
-        x = self.scaled(df, keep=[id_col])
+    def predict(self, df: DataFrame, id_col: str = "id", keep: tuple[str, ...] = ()) -> DataFrame:
+        """The prediction of each row beside its id and the columns ``keep``."""
+        x = self.scaled(df, keep=[id_col, *keep])
         pred = self.model.predict(self.x_columns)
         if self.y_min is not None and self.y_max is not None:
             pred = clamp(pred, F.lit(self.y_min), F.lit(self.y_max))
-        return x.select(id_col, pred.alias("prediction"))
+        return x.select(id_col, *keep, pred.alias("prediction"))
 
     def save(self, path: str) -> None:
         """Write all that ``load`` needs; the table ``meta`` comes last and completes it."""

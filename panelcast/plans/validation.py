@@ -21,7 +21,7 @@ from panelcast.operators.features import add_series_features, add_series_label
 from panelcast.operators.panel import distinct_ids
 from panelcast.operators.quantiles import exact_quantiles, group_quantiles
 from panelcast.operators.ridge import fitted_ridge
-from panelcast.plans.feature_job import TRAIN_TABLE, build_feature_tables, series_columns
+from panelcast.plans.feature_job import TRAIN_TABLE, FeatureTables, build_feature_tables, load_panels, series_columns
 from panelcast.plans.forecast_job import ALPHA, Forecaster, fit_forecaster, run_forecast
 from panelcast.session import stored
 from panelcast.sources.panel_io import read_panel
@@ -76,14 +76,17 @@ def held_features(panel: DataFrame, cutoffs, span: int, gap: int) -> DataFrame:
     return add_series_label(out, SPEC).select(CUTOFF, SPEC.id, *SPEC.derived_columns())
 
 
-def walk_forward_folds(spark: SparkSession, data_dir: str, cutoffs=CUTOFFS, span: int = SPAN, gap: int = 0) -> Folds:
-    """Fit on steps up to each cutoff, score the ``span`` steps that follow after ``gap``."""
+def walk_forward_folds(spark: SparkSession, data_dir: str, cutoffs=CUTOFFS, span: int = SPAN, gap: int = 0,
+                       tables: FeatureTables | None = None) -> Folds:
+    """Fit on steps up to each cutoff, score the ``span`` steps that follow after ``gap``.
+    ``tables`` may hold the features that train rows have without any test row."""
     train = read_panel(spark, data_dir, TRAIN_TABLE)
-    clean, _ = build_feature_tables(spark, data_dir, train=train, test=train.limit(0)).read(spark)
-    panel = distinct_ids(train, SPEC)
+    tables = tables or build_feature_tables(spark, data_dir, train=train, test=train.limit(0))
+    clean, _ = tables.read(spark)
     t = F.col(SPEC.time)
     scored = reduce(Column.__or__, [(t > c + gap) & (t <= c + gap + span) for c in cutoffs])
-    held = panel.where(scored).join(held_features(panel, cutoffs, span, gap), SPEC.id)
+    series = distinct_ids(train.select(*series_columns(SPEC)), SPEC)
+    held = distinct_ids(train.where(scored), SPEC).join(held_features(series, cutoffs, span, gap), SPEC.id)
     return Folds(tuple(cutoffs), clean, stored(held, "held-features"))
 
 
@@ -138,18 +141,24 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(sum(_per_fold(folds, fold), []), "cutoff bigint, dropped string, n_inputs int, n_scored bigint, wrmse double")
 
 
-def walk_forward_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def steps_follow_train(spark: SparkSession, data_dir: str) -> bool:
+    """Whether no test row comes before a train row. Then train rows have the same features
+    with and without the test rows, as features look back only."""
+    last, first = (p.agg(f(SPEC.time)).first()[0] for p, f in zip(load_panels(spark, data_dir), (F.max, F.min)))
+    return last is None or first is None or last <= first
+
+
+def walk_forward_residuals(spark: SparkSession, data_dir: str, tables: FeatureTables | None = None) -> DataFrame:
     """``horizon, residual`` (target minus prediction) of every scored row of every fold. A
     fold without clean train rows has none."""
-    folds = walk_forward_folds(spark, data_dir)
+    folds = walk_forward_folds(spark, data_dir, tables=tables)
 
     def fold(c: int) -> DataFrame | None:
         model, _ = fit_forecaster(folds.train(c))
-        rows = folds.scored(c)
         if model.y_min is None:
             return None
-        return model.predict(rows).join(rows.select(SPEC.id, "horizon", SPEC.target), SPEC.id).select(
-            "horizon", (F.col(SPEC.target) - F.col("prediction")).alias("residual"))
+        rows = model.predict(folds.scored(c), keep=("horizon", SPEC.target))
+        return rows.select("horizon", (F.col(SPEC.target) - F.col("prediction")).alias("residual"))
 
     nothing = spark.createDataFrame([], "horizon bigint, residual double")
     return stored(reduce(DataFrame.unionByName, filter(None, _per_fold(folds, fold)), nothing), "residuals")
@@ -157,12 +166,14 @@ def walk_forward_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_intervals(spark: SparkSession, data_dir: str, low: float = 0.05, high: float = 0.95) -> DataFrame:
     """The submission with an interval around each prediction, from the exact quantiles of the
-    walk-forward errors at its horizon, or of all errors for a horizon without any."""
-    residuals = walk_forward_residuals(spark, data_dir)
+    walk-forward errors at its horizon, or of all errors for a horizon without any. One pair of
+    feature tables serves the folds and the submission, unless test rows change train features."""
+    tables = build_feature_tables(spark, data_dir)
+    residuals = walk_forward_residuals(spark, data_dir, tables if steps_follow_train(spark, data_dir) else None)
     of_all, n = exact_quantiles(residuals, ["residual"], [low, high])["residual"], residuals.count()
     per_horizon = group_quantiles(residuals, "horizon", "residual", [low, high])
-    run = run_forecast(spark, data_dir)
-    rows = run.predictions().join(run.test.select(SPEC.id, "horizon"), SPEC.id).join(per_horizon, "horizon", "left")
+    run = run_forecast(spark, data_dir, tables=tables)
+    rows = run.forecaster.predict(run.test, keep=("horizon",)).join(per_horizon, "horizon", "left")
     bound = lambda k: F.col("prediction") + F.coalesce(F.get("quantiles", F.lit(k)), F.lit(of_all[k]).cast("double"))
     return rows.select(SPEC.id, "horizon", "prediction", bound(0).alias("lower"), bound(1).alias("upper"),
                        F.coalesce("n", F.lit(n)).cast("long").alias("n_residuals"))

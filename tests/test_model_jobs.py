@@ -79,6 +79,21 @@ def test_intervals_are_quantiles_of_walk_forward_errors(spark, sf001, panels, fo
         assert np.allclose(rows.upper - rows.prediction, np.quantile(e, 0.95), rtol=1e-7, atol=1e-10)
 
 
+def test_intervals_share_feature_tables_unless_test_rows_come_early(spark, sf001, monkeypatch, tmp_path):
+    build, calls = validation.build_feature_tables, []
+    monkeypatch.setattr(validation, "build_feature_tables", lambda *a, **k: calls.append(1) or build(*a, **k))
+    test = spark.read.parquet(f"{sf001}/test_panel.parquet")
+    spark.read.parquet(f"{sf001}/train_panel.parquet").write.parquet(f"{tmp_path}/train_panel.parquet")
+    # Made-up steps: the test rows come before most train rows of their series.
+    test.withColumn("ts_index", test.ts_index - 900).write.parquet(f"{tmp_path}/test_panel.parquet")
+    widths = []
+    for folder, builds in ((sf001, 1), (str(tmp_path), 3)):
+        got = validation.prediction_intervals(spark, folder).toPandas().set_index("id").sort_index()
+        assert len(calls) == builds
+        widths.append(got.upper - got.lower)
+    assert np.allclose(*widths, rtol=1e-7)
+
+
 def test_every_step_of_the_recursive_forecast(spark, sf001, panels):
     clean, test = ref.features(*panels)
     _same(sequential.sequential_forecast(spark, sf001).toPandas(), ref.recursive(ref.fit(clean), panels[0], test))
