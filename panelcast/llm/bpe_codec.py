@@ -26,10 +26,10 @@ from pyspark.sql import types as T
 from panelcast.llm.tables import bound_batches, read_table
 
 #: How byte-level BPE cuts a text into words.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORDS = r""" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 #: Characters of text whose new words are put into one trie.
 BLOCK_CHARS = 1 << 18
-#: Words whose encodings a worker remembers.
+#: Words after which a worker forgets the encodings that it has not used since it last did so.
 KNOWN_WORDS = 200_000
 
 
@@ -72,6 +72,7 @@ class BpeCodec:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.apart = lru_cache(KNOWN_WORDS)(self._apart)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _apart(self, before: int, token: int, until: float = float("inf")) -> bool:
         """Whether two tokens side by side stay two, up to the merge of rank ``until``.
@@ -153,9 +154,12 @@ class BpeCodec:
                 found.append(special)
                 found.extend(self.words.findall(part))
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.earlier, self.known = self.known, {}
         self.known.update({t: array("i", [i]).tobytes() for t, i in self.special.items()})
-        self.learn(set(chain.from_iterable(words)).difference(self.known))
+        new = set(chain.from_iterable(words)).difference(self.known)
+        again = new & self.earlier.keys()
+        self.known.update({w: self.earlier[w] for w in again})
+        self.learn(new - again)
         look = self.known.__getitem__
         return [np.frombuffer(b"".join(map(look, w)), dtype=np.int32) for w in words]
 
